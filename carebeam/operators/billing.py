@@ -159,7 +159,8 @@ def invoice_net_totals_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invoice_financial_summary_job(spark: SparkSession, base: str) -> DataFrame:
-    return invoice_financial_summary(read_table(spark, base, "invoices"))
+    return invoice_financial_summary(read_table(spark, base, "invoices")).select(
+        "Id", "PatientId", "Status", "Total", "AdjustmentsTotal", "PaidAmount", "NetTotal", "Outstanding")
 
 
 def reconcile_payments_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -177,3 +178,56 @@ def reconcile_adjustments_job(spark: SparkSession, base: str, as_of: str = AS_OF
 def reconcile_claims_job(spark: SparkSession, base: str) -> DataFrame:
     out = reconcile_claims(read_table(spark, base, "insurance_claims"), read_table(spark, base, "claim_line_items"))
     return out.select("Id", "ApprovedAmount", "PaidAmount", "BilledAmount")
+
+
+# ---- the same results stated in SQL (DuckDB dialect), used to test the jobs --------------------
+
+CLAIM_LINE_CHARGES_SQL = """
+SELECT Id, ClaimId, CAST(round(coalesce(Quantity, 0) * coalesce(UnitCharge, 0), 2) AS DECIMAL(12,2)) AS LineCharge
+FROM claim_line_items
+"""
+
+INVOICE_NET_TOTALS_SQL = """
+SELECT Id, coalesce(Total, 0) + coalesce(AdjustmentsTotal, 0) AS NetTotal FROM invoices
+"""
+
+INVOICE_FINANCIAL_SUMMARY_SQL = """
+SELECT Id, PatientId, AppointmentId, Status, Currency, SubTotal, Tax, Total, AdjustmentsTotal, PaidAmount,
+       coalesce(Total, 0) + coalesce(AdjustmentsTotal, 0) AS NetTotal,
+       coalesce(Total, 0) + coalesce(AdjustmentsTotal, 0) - coalesce(PaidAmount, 0) AS Outstanding,
+       DueDate, IssuedAt, PaidAt, CreatedAt, UpdatedAt
+FROM invoices WHERE DeletedAt IS NULL
+"""
+
+RECONCILE_PAYMENTS_SQL = """
+WITH p AS (
+  SELECT InvoiceId, sum(CASE WHEN Type = 'charge' AND Status IN ('captured', 'settled') THEN Amount
+                             WHEN Type = 'refund' AND Status IN ('settled', 'refunded') THEN -Amount
+                             ELSE 0 END) AS paid
+  FROM payment_transactions WHERE InvoiceId IS NOT NULL GROUP BY 1)
+SELECT i.Id, i.Total, CAST(coalesce(p.paid, 0) AS DECIMAL(22,2)) AS PaidAmount,
+       CASE WHEN coalesce(p.paid, 0) >= i.Total AND i.Total > 0 THEN TIMESTAMPTZ '2026-01-01 00:00:00+00'
+            ELSE i.PaidAt END AS PaidAt,
+       i.Status
+FROM invoices i LEFT JOIN p ON p.InvoiceId = i.Id
+"""
+
+RECONCILE_ADJUSTMENTS_SQL = """
+WITH a AS (SELECT InvoiceId, sum(Amount) AS adj FROM invoice_adjustments WHERE InvoiceId IS NOT NULL GROUP BY 1)
+SELECT i.Id, CAST(coalesce(a.adj, 0) AS DECIMAL(22,2)) AS AdjustmentsTotal,
+       CAST(coalesce(i.Total, 0) + coalesce(a.adj, 0) AS DECIMAL(23,2)) AS NetTotal,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS UpdatedAt
+FROM invoices i LEFT JOIN a ON a.InvoiceId = i.Id
+"""
+
+RECONCILE_CLAIMS_SQL = """
+WITH l AS (
+  SELECT ClaimId, sum(coalesce(ApprovedAmount, 0)) AS approved,
+         sum(CASE WHEN Status IN ('paid', 'partial') THEN coalesce(ApprovedAmount, 0) ELSE 0 END) AS paid
+  FROM claim_line_items GROUP BY 1)
+SELECT c.Id, CAST(CASE WHEN l.ClaimId IS NULL THEN c.ApprovedAmount ELSE l.approved END AS DECIMAL(22,2))
+         AS ApprovedAmount,
+       CAST(CASE WHEN l.ClaimId IS NULL THEN c.PaidAmount ELSE l.paid END AS DECIMAL(22,2)) AS PaidAmount,
+       c.BilledAmount
+FROM insurance_claims c LEFT JOIN l ON l.ClaimId = c.Id
+"""

@@ -221,3 +221,46 @@ DELETE_TABLES = ["patients", "appointments", "invoices", "medical_records", "ins
 def delete_with_references_job(spark: SparkSession, base: str) -> DataFrame:
     tables = {t: read_table(spark, base, t) for t in DELETE_TABLES}
     return plan_hard_deletes(tables, "patients", delete_requests(read_table(spark, base, "change_feed")))
+
+
+# ---- the same snapshots stated in SQL (DuckDB dialect), used to test the jobs ------------------
+
+APPLY_UPDATES_SQL = """
+WITH u AS (
+  SELECT EntityId, arg_max(CASE WHEN json_valid(After) THEN json_extract_string(After, '$.Status') END, seq) AS s,
+         arg_max(ChangedAt, seq) AS t
+  FROM change_feed WHERE TableName = 'appointments' AND Op = 'UPDATE' GROUP BY 1)
+SELECT a.Id, CASE WHEN u.EntityId IS NULL THEN a.Status ELSE coalesce(u.s, a.Status) END AS Status,
+       CASE WHEN u.EntityId IS NULL THEN a.UpdatedAt ELSE u.t END AS UpdatedAt
+FROM appointments a LEFT JOIN u ON u.EntityId = a.Id
+"""
+
+CHANGE_FEED_MERGE_SQL = """
+WITH c AS (
+  SELECT EntityId, arg_max(Op, seq) AS op,
+         arg_max(CASE WHEN json_valid(After) THEN json_extract_string(After, '$.Status') END, seq) AS s
+  FROM change_feed WHERE TableName = 'work_items' GROUP BY 1)
+SELECT coalesce(w.Id, c.EntityId) AS Id,
+       CASE WHEN c.EntityId IS NULL THEN w.Status ELSE coalesce(c.s, w.Status) END AS Status
+FROM work_items w FULL OUTER JOIN c ON c.EntityId = w.Id
+WHERE c.op IS NULL OR c.op <> 'DELETE'
+"""
+
+APPLY_WORKITEM_STATUS_SQL = """
+WITH c AS (
+  SELECT DISTINCT seq, EntityId, ChangedAt, json_extract_string(After, '$.Status') AS st
+  FROM change_feed
+  WHERE TableName = 'work_items' AND Op = 'UPDATE' AND json_valid(After)
+    AND json_extract_string(After, '$.Status') IS NOT NULL),
+f AS (
+  SELECT EntityId, arg_max(st, seq) AS st, arg_max(ChangedAt, seq) AS upd,
+         arg_min(ChangedAt, seq) FILTER (WHERE st = 'in_progress') AS started,
+         arg_max(ChangedAt, seq) FILTER (WHERE st = 'completed') AS completed,
+         arg_max(ChangedAt, seq) FILTER (WHERE st = 'cancelled') AS cancelled,
+         arg_max(ChangedAt, seq) FILTER (WHERE st = 'blocked') AS blocked
+  FROM c GROUP BY 1)
+SELECT w.Id, f.st AS Status, coalesce(w.StartedAt, f.started) AS StartedAt,
+       coalesce(f.completed, w.CompletedAt) AS CompletedAt, coalesce(f.cancelled, w.CancelledAt) AS CancelledAt,
+       coalesce(f.blocked, w.BlockedAt) AS BlockedAt, f.upd AS UpdatedAt
+FROM work_items w JOIN f ON f.EntityId = w.Id
+"""

@@ -134,7 +134,7 @@ def workitem_status_history_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_events_job(spark: SparkSession, base: str) -> DataFrame:
-    return audit_events(_feed(spark, base))[0]
+    return audit_events(_feed(spark, base))[0].drop("ErrorCode", "CorrelationId")
 
 
 def patient_audit_job(spark: SparkSession, base: str) -> DataFrame:
@@ -142,4 +142,46 @@ def patient_audit_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outbox_enqueue_job(spark: SparkSession, base: str) -> DataFrame:
-    return outbox_enqueue(_feed(spark, base))
+    return outbox_enqueue(_feed(spark, base)).drop("CorrelationId", "CreatedAt")
+
+
+# ---- the same rows stated in SQL (DuckDB dialect), used to test the jobs -----------------------
+
+def _status_json(col: str) -> str:
+    return f"CASE WHEN json_valid({col}) THEN json_extract_string({col}, '$.Status') END"
+
+
+def status_history_sql(table: str) -> str:
+    id_col, old_col, new_col = HISTORY_LAYOUT[table]
+    return f"""
+SELECT DISTINCT seq, EntityId AS {id_col}, {_status_json('Before')} AS {old_col}, {_status_json('After')} AS {new_col},
+       UserId AS ChangedBy, ChangedAt
+FROM change_feed
+WHERE TableName = '{table}' AND Op = 'UPDATE' AND {_status_json('Before')} IS DISTINCT FROM {_status_json('After')}
+"""
+
+
+APPOINTMENT_STATUS_HISTORY_SQL = status_history_sql("appointments")
+INVOICE_STATUS_HISTORY_SQL = status_history_sql("invoices")
+CLAIM_STATUS_HISTORY_SQL = status_history_sql("insurance_claims")
+WORKITEM_STATUS_HISTORY_SQL = status_history_sql("work_items")
+
+AUDIT_EVENTS_SQL = """
+SELECT DISTINCT seq, TableName AS EntityType, EntityId, lower(Op) AS Action, UserId, ActorRole,
+       ChangedAt AS Timestamp, 'success' AS Outcome, '{}' AS Metadata
+FROM change_feed WHERE UserId IS NOT NULL
+"""
+
+PATIENT_AUDIT_SQL = """
+SELECT DISTINCT seq, 'patient' AS EntityType, EntityId, lower(Op) AS Action, UserId, ChangedAt AS Timestamp,
+       CASE WHEN Op = 'INSERT' THEN NULL ELSE Before END AS old_row,
+       CASE WHEN Op = 'DELETE' THEN NULL ELSE After END AS new_row
+FROM change_feed WHERE TableName = 'patients' AND UserId IS NOT NULL
+"""
+
+OUTBOX_ENQUEUE_SQL = """
+SELECT DISTINCT seq, TableName || '.' || lower(Op) AS EventType, TableName AS AggregateType, EntityId AS AggregateId,
+       coalesce(After, '{}') AS Payload, ChangedAt AS OccurredAt, 'pending' AS Status, 0 AS RetryCount,
+       1 AS SchemaVersion
+FROM change_feed
+"""

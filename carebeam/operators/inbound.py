@@ -63,3 +63,12 @@ def split_stored_incoming(events: DataFrame, boundary: str) -> tuple[DataFrame,
     b = ts_lit(parse_instant(boundary))
     before = F.coalesce(F.col("ReceivedAt") < b, F.lit(False))
     return events.filter(before), events.filter(~before)
+
+
+# The deduplication stated in SQL (DuckDB dialect), used to test the job.
+INBOUND_DEDUP_SQL = """
+SELECT Id, SourceSystem, DedupKey, ReceivedAt FROM (
+  SELECT *, row_number() OVER (PARTITION BY SourceSystem, DedupKey ORDER BY ReceivedAt ASC NULLS LAST, Id) AS rn
+  FROM inbound_events WHERE DedupKey IS NOT NULL) WHERE rn = 1
+UNION ALL SELECT Id, SourceSystem, DedupKey, ReceivedAt FROM inbound_events WHERE DedupKey IS NULL
+"""

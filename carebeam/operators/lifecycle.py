@@ -204,3 +204,22 @@ def partition_cutover(spark: SparkSession, source: DataFrame, target_path: str,
     if report.first()["delta"] != 0:
         raise RuntimeError("cutover aborted: counts differ after tail sync")
     return report, copied
+
+
+# ---- retention and partitioned copies stated in SQL (DuckDB dialect), used to test the jobs -----
+
+RETENTION_REPORT_SQL = """
+SELECT 'InboundEvents' AS table_name,
+       count(*) FILTER (WHERE CreatedAt < TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY) AS deleted_count,
+       TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY AS cutoff
+FROM inbound_events
+"""
+
+RETENTION_PURGE_SQL = """
+SELECT Id, CreatedAt FROM inbound_events
+WHERE CreatedAt IS NULL OR CreatedAt >= TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY
+"""
+
+MONTH_PARTITIONED_WRITE_SQL = """
+SELECT Id, ReceivedAt, strftime(ReceivedAt AT TIME ZONE 'UTC', '%Y%m') AS month FROM inbound_events
+"""

@@ -145,3 +145,65 @@ MARTS = {
     "mv_provider_utilization": provider_utilization_job,
     "mv_workitem_sla": workitem_sla_job,
 }
+
+
+# ---- the same marts stated in SQL (DuckDB dialect), used to test the jobs ----------------------
+
+DAILY_APPOINTMENTS_SQL = """
+SELECT CAST(ScheduledAt AT TIME ZONE 'UTC' AS DATE) AS Day,
+       count(*) FILTER (WHERE Status = 'scheduled') AS scheduled_count,
+       count(*) FILTER (WHERE Status = 'completed') AS completed_count,
+       count(*) FILTER (WHERE Status = 'cancelled') AS cancelled_count,
+       avg(CASE WHEN StartedAt IS NOT NULL AND CompletedAt IS NOT NULL
+                THEN (epoch_us(CompletedAt) - epoch_us(StartedAt)) / 60000000.0 END) AS avg_duration_minutes
+FROM appointments WHERE DeletedAt IS NULL GROUP BY 1
+"""
+
+DAILY_REVENUE_SQL = """
+SELECT CAST(coalesce(IssuedAt, CreatedAt) AT TIME ZONE 'UTC' AS DATE) AS Day,
+       CAST(sum(coalesce(Total, 0)) AS DECIMAL(22,2)) AS total_invoiced,
+       CAST(sum(coalesce(AdjustmentsTotal, 0)) AS DECIMAL(22,2)) AS total_adjustments,
+       CAST(sum(coalesce(Total, 0) + coalesce(AdjustmentsTotal, 0)) AS DECIMAL(22,2)) AS total_net,
+       CAST(sum(coalesce(PaidAmount, 0)) AS DECIMAL(22,2)) AS total_paid,
+       CAST(sum(greatest(coalesce(Total, 0) + coalesce(AdjustmentsTotal, 0) - coalesce(PaidAmount, 0), 0))
+            AS DECIMAL(22,2)) AS outstanding_amount
+FROM invoices WHERE DeletedAt IS NULL GROUP BY 1
+"""
+
+PROVIDER_UTILIZATION_SQL = """
+WITH s AS (
+  SELECT ProviderId, CAST(StartTime AT TIME ZONE 'UTC' AS DATE) AS Day,
+         count(*) FILTER (WHERE Status = 'available') AS slots_available,
+         count(*) FILTER (WHERE Status = 'booked') AS slots_booked
+  FROM provider_time_slots WHERE DeletedAt IS NULL GROUP BY 1, 2),
+a AS (
+  SELECT ProviderId, CAST(ScheduledAt AT TIME ZONE 'UTC' AS DATE) AS Day,
+         count(*) FILTER (WHERE Status = 'completed') AS completed_appts
+  FROM appointments WHERE DeletedAt IS NULL AND ProviderId IS NOT NULL GROUP BY 1, 2)
+SELECT s.ProviderId, s.Day, s.slots_available, s.slots_booked, a.completed_appts,
+       CASE WHEN s.slots_available > 0
+            THEN CAST(((20000 * s.slots_booked + s.slots_available) // (2 * s.slots_available)) / 100.0
+                      AS DECIMAL(10,2)) END AS utilization_pct
+FROM s LEFT JOIN a ON s.ProviderId = a.ProviderId AND s.Day = a.Day
+"""
+
+DAILY_DENIAL_RATES_SQL = """
+SELECT CAST(coalesce(ResponseAt, CreatedAt) AT TIME ZONE 'UTC' AS DATE) AS Day,
+       count(*) AS total_claims,
+       count(*) FILTER (WHERE Status = 'denied') AS denied_claims,
+       CAST(((20000 * count(*) FILTER (WHERE Status = 'denied') + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(10,2)) AS denial_rate_pct
+FROM insurance_claims GROUP BY 1
+"""
+
+WORKITEM_SLA_SQL = """
+SELECT CAST(CreatedAt AT TIME ZONE 'UTC' AS DATE) AS Day,
+       count(*) AS opened,
+       count(CompletedAt) AS completed,
+       count(*) FILTER (WHERE Status = 'expired') AS breaches,
+       CAST(((20000 * count(*) FILTER (WHERE Status = 'expired') + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(10,2)) AS breach_rate_pct,
+       quantile_cont(CAST((epoch_us(CompletedAt) - epoch_us(CreatedAt)) / 1000000.0 AS DOUBLE), 0.5)
+            AS median_time_to_complete_seconds
+FROM work_items GROUP BY 1
+"""

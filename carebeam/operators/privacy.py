@@ -168,17 +168,19 @@ def sensitivity_filter_job(spark: SparkSession, base: str, role: str | None = No
 
 def visible_patients_job(spark: SparkSession, base: str, role: str | None = None,
                          patient_id: int | None = None) -> DataFrame:
-    return visible_patients(read_table(spark, base, "patients"), role, patient_id)
+    return visible_patients(read_table(spark, base, "patients"), role, patient_id).select("Id", "FirstName",
+                                                                                         "LastName")
 
 
 def visible_medical_records_job(spark: SparkSession, base: str, role: str | None = None,
                                 patient_id: int | None = None) -> DataFrame:
-    return visible_medical_records(read_table(spark, base, "medical_records"), role, patient_id)
+    return visible_medical_records(read_table(spark, base, "medical_records"), role, patient_id).select(
+        "Id", "PatientId", "Sensitivity", "RecordType")
 
 
 def visible_invoices_job(spark: SparkSession, base: str, role: str | None = None,
                          patient_id: int | None = None) -> DataFrame:
-    return visible_invoices(read_table(spark, base, "invoices"), role, patient_id)
+    return visible_invoices(read_table(spark, base, "invoices"), role, patient_id).select("Id", "PatientId", "Total")
 
 
 def visible_claims_job(spark: SparkSession, base: str, role: str | None = None) -> DataFrame:
@@ -221,3 +223,59 @@ def mask_phones_job(spark: SparkSession, base: str) -> DataFrame:
 def mask_record_numbers_job(spark: SparkSession, base: str) -> DataFrame:
     p = read_table(spark, base, "patients")
     return p.select("Id", mask_mrn(F.col("MedicalRecordNumber")).alias("MedicalRecordNumber"))
+
+
+# ---- masks and extracts stated in SQL (DuckDB dialect), used to test the jobs ------------------
+# These state the unset context (role null, no patient id).
+
+MASK_NAME_SQL = """CASE WHEN {c} IS NULL THEN NULL WHEN length({c}) <= 1 THEN {c} || '.'
+  ELSE left({c}, 1) || repeat('*', length({c}) - 2) || right({c}, 1) END"""
+
+
+def _mask_name_sql(c: str) -> str:
+    return MASK_NAME_SQL.format(c=c)
+
+
+def _mask_email_sql(c: str) -> str:
+    local = f"split_part({c}, '@', 1)"
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN position('@' IN {c}) = 0 THEN {_mask_name_sql(c)} "
+            f"ELSE (CASE WHEN length({local}) <= 2 THEN left({local}, 1) || '*' ELSE {_mask_name_sql(local)} END)"
+            f" || substr({c}, position('@' IN {c})) END")
+
+
+def _mask_phone_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL ELSE '***-***-' || right(regexp_replace({c}, '[^0-9]', '', 'g'), 2) END"
+
+
+def _mask_mrn_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL "
+            f"ELSE left({c}, 2) || repeat('*', greatest(length({c}) - 4, 0)) || right({c}, 2) END")
+
+
+MASK_NAMES_SQL = (f"SELECT Id, {_mask_name_sql('FirstName')} AS FirstName, {_mask_name_sql('LastName')} AS LastName "
+                  "FROM patients")
+MASK_EMAILS_SQL = f"SELECT Id, {_mask_email_sql('Email')} AS Email FROM patients"
+MASK_PHONES_SQL = f"SELECT Id, {_mask_phone_sql('Phone')} AS Phone FROM patients"
+MASK_RECORD_NUMBERS_SQL = f"SELECT Id, {_mask_mrn_sql('MedicalRecordNumber')} AS MedicalRecordNumber FROM patients"
+
+PATIENTS_PROTECTED_SQL = f"""
+SELECT Id, {_mask_name_sql('FirstName')} AS FirstName, {_mask_name_sql('LastName')} AS LastName,
+       CAST(NULL AS DATE) AS DateOfBirth, CAST(date_sub('year', DateOfBirth, DATE '2026-01-01') AS INTEGER) AS AgeYears,
+       {_mask_mrn_sql('MedicalRecordNumber')} AS MedicalRecordNumber, Gender, {_mask_email_sql('Email')} AS Email,
+       {_mask_phone_sql('Phone')} AS Phone, IsActive, CreatedAt, UpdatedAt
+FROM patients WHERE DeletedAt IS NULL
+"""
+
+SENSITIVITY_FILTER_SQL = "SELECT Id, PatientId, Sensitivity FROM medical_records WHERE Sensitivity <= 1"
+
+AUTHORIZE_CHANGES_SQL = """
+SELECT DISTINCT seq, TableName, Op, coalesce(ActorRole, '') AS role,
+  CASE WHEN TableName IN ('patients', 'medical_records') THEN
+         CASE WHEN Op = 'DELETE' THEN coalesce(ActorRole, '') = 'admin'
+              WHEN Op IN ('INSERT', 'UPDATE') THEN coalesce(ActorRole, '') IN ('admin', 'clinician') ELSE false END
+       WHEN TableName IN ('invoices', 'insurance_claims', 'claim_line_items') THEN
+         CASE WHEN Op = 'DELETE' THEN coalesce(ActorRole, '') = 'admin'
+              WHEN Op IN ('INSERT', 'UPDATE') THEN coalesce(ActorRole, '') IN ('admin', 'billing') ELSE false END
+       ELSE true END AS allowed
+FROM change_feed
+"""

@@ -259,3 +259,61 @@ def data_quality_scan_job(spark: SparkSession, base: str) -> DataFrame:
 
 def slot_overlaps_job(spark: SparkSession, base: str) -> DataFrame:
     return slot_overlaps(read_table(spark, base, "provider_time_slots"))
+
+
+# ---- scans stated in SQL (DuckDB dialect), used to test the jobs -------------------------------
+
+CHECK_VIOLATIONS_SQL = """
+SELECT 'patients' AS "table", 'dob_past' AS rule, Id FROM patients WHERE NOT (DateOfBirth < DATE '2026-01-01')
+UNION ALL SELECT 'appointments', 'completed_after_started', Id FROM appointments WHERE NOT (CompletedAt >= StartedAt)
+UNION ALL SELECT 'provider_time_slots', 'end_after_start', Id FROM provider_time_slots WHERE NOT (EndTime > StartTime)
+UNION ALL SELECT 'invoices', 'total_matches', Id FROM invoices
+  WHERE NOT (coalesce(SubTotal, 0) + coalesce(Tax, 0) = coalesce(Total, 0))
+UNION ALL SELECT 'medical_records', 'sensitivity_range', Id FROM medical_records WHERE NOT (Sensitivity BETWEEN 0 AND 5)
+"""
+
+
+def _domain_sql() -> str:
+    parts = []
+    for table, cols in REQUIRED.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS \"table\", '{c}' AS \"column\", 'required' AS rule, Id "
+                         f"FROM {table} WHERE {c} IS NULL")
+    for (table, c), enum in ENUM_COLUMNS.items():
+        labels = ", ".join(f"'{x}'" for x in ENUMS[enum])
+        parts.append(f"SELECT '{table}', '{c}', 'enum', Id FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN ({labels})")
+    return "\nUNION ALL ".join(parts)
+
+
+DOMAIN_VIOLATIONS_SQL = _domain_sql()
+
+
+def _unique_sql() -> str:
+    parts = []
+    for table, cols in unique_keys():
+        nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        value = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+        parts.append(f"SELECT '{table}' AS \"table\", '{'+'.join(cols)}' AS key_name, {value} AS key_value, "
+                     f"count(*) AS count FROM {table} WHERE {nn} GROUP BY {', '.join(cols)} HAVING count(*) > 1")
+    return "\nUNION ALL ".join(parts)
+
+
+UNIQUE_VIOLATIONS_SQL = _unique_sql()
+
+
+def _orphan_sql() -> str:
+    parts = []
+    for child, col, parent, _ in FOREIGN_KEYS:
+        parts.append(f"SELECT '{child}' AS \"table\", '{col}' AS \"column\", Id, {col} AS missing FROM {child} c "
+                     f"WHERE {col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.Id = c.{col})")
+    return "\nUNION ALL ".join(parts)
+
+
+ORPHAN_ROWS_SQL = _orphan_sql()
+
+SLOT_OVERLAPS_SQL = """
+WITH s AS (SELECT * FROM provider_time_slots WHERE DeletedAt IS NULL AND EndTime > StartTime)
+SELECT a.ProviderId, a.Id AS SlotId1, b.Id AS SlotId2
+FROM s a JOIN s b ON a.ProviderId = b.ProviderId AND a.Id < b.Id
+ AND a.StartTime < b.EndTime AND b.StartTime < a.EndTime
+"""

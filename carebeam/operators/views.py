@@ -77,21 +77,53 @@ def working_sets(appointments: DataFrame, records: DataFrame, claim_lines: DataF
 # ---- jobs over a folder of landed tables -------------------------------------------------------
 
 def active_patients_job(spark: SparkSession, base: str) -> DataFrame:
-    return active_patients(read_table(spark, base, "patients"))
+    return active_patients(read_table(spark, base, "patients")).select("Id", "FirstName", "LastName", "IsActive",
+                                                                     "DeletedAt")
 
 
 def available_time_slots_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return available_time_slots(read_table(spark, base, "provider_time_slots"), as_of)
+    return available_time_slots(read_table(spark, base, "provider_time_slots"), as_of).select(
+        "Id", "ProviderId", "StartTime", "EndTime", "Status")
 
 
 def upcoming_appointments_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return upcoming_appointments(read_table(spark, base, "appointments"), as_of)
+    return upcoming_appointments(read_table(spark, base, "appointments"), as_of).select(
+        "Id", "PatientId", "ProviderId", "Status", "ScheduledAt")
 
 
 def open_work_items_job(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    return open_work_items(read_table(spark, base, "work_items"), as_of)
+    return open_work_items(read_table(spark, base, "work_items"), as_of).select("Id", "Status", "Priority", "BreachAt")
 
 
 def working_sets_job(spark: SparkSession, base: str) -> DataFrame:
     return working_sets(read_table(spark, base, "appointments"), read_table(spark, base, "medical_records"),
                         read_table(spark, base, "claim_line_items"))
+
+
+# ---- the same row sets stated in SQL (DuckDB dialect), used to test the jobs -------------------
+
+ACTIVE_PATIENTS_SQL = "SELECT * FROM patients WHERE DeletedAt IS NULL"
+
+AVAILABLE_TIME_SLOTS_SQL = """
+SELECT * FROM provider_time_slots
+WHERE DeletedAt IS NULL AND Status = 'available' AND StartTime >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+UPCOMING_APPOINTMENTS_SQL = """
+SELECT * FROM appointments
+WHERE DeletedAt IS NULL AND Status IN ('scheduled', 'in_progress')
+  AND ScheduledAt >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+ORDER BY ScheduledAt
+"""
+
+OPEN_WORK_ITEMS_SQL = """
+SELECT * FROM work_items WHERE Status IN ('open', 'in_progress', 'blocked')
+ORDER BY coalesce(BreachAt, TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+         list_position(['low', 'normal', 'high', 'urgent'], Priority) DESC
+"""
+
+WORKING_SETS_SQL = """
+SELECT 'open_appointments' AS set_name, Id FROM appointments WHERE Status IN ('scheduled', 'in_progress')
+UNION ALL SELECT 'keyed_records', Id FROM medical_records WHERE KeyVersion IS NOT NULL
+UNION ALL SELECT 'coded_lines', Id FROM claim_line_items WHERE CodeId IS NOT NULL
+"""

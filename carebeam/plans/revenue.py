@@ -76,3 +76,23 @@ def refresh_marts(spark: SparkSession, base: str, out_root: str, builders=None)
 def refresh_marts_job(spark: SparkSession, base: str) -> DataFrame:
     """Refresh all marts into a new folder under the shared checkpoint folder."""
     return refresh_marts(spark, base, scratch_path(spark, "marts"))
+
+
+# The billing refresh stated in SQL (DuckDB dialect), used to test the job.
+REVENUE_MART_REFRESH_SQL = """
+WITH p AS (
+  SELECT InvoiceId, sum(CASE WHEN Type = 'charge' AND Status IN ('captured', 'settled') THEN Amount
+                             WHEN Type = 'refund' AND Status IN ('settled', 'refunded') THEN -Amount
+                             ELSE 0 END) AS paid
+  FROM payment_transactions WHERE InvoiceId IS NOT NULL GROUP BY 1),
+a AS (SELECT InvoiceId, sum(Amount) AS adj FROM invoice_adjustments WHERE InvoiceId IS NOT NULL GROUP BY 1),
+i AS (
+  SELECT CAST(coalesce(IssuedAt, CreatedAt) AT TIME ZONE 'UTC' AS DATE) AS Day, coalesce(Total, 0) AS total,
+         coalesce(a.adj, 0) AS adj, coalesce(p.paid, 0) AS paid
+  FROM invoices LEFT JOIN p ON p.InvoiceId = invoices.Id LEFT JOIN a ON a.InvoiceId = invoices.Id
+  WHERE DeletedAt IS NULL)
+SELECT Day, CAST(sum(total) AS DECIMAL(22,2)) AS total_invoiced, CAST(sum(adj) AS DECIMAL(22,2)) AS total_adjustments,
+       CAST(sum(total + adj) AS DECIMAL(22,2)) AS total_net, CAST(sum(paid) AS DECIMAL(22,2)) AS total_paid,
+       CAST(sum(greatest(total + adj - paid, 0)) AS DECIMAL(22,2)) AS outstanding_amount
+FROM i GROUP BY Day
+"""
