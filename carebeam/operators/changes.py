@@ -227,23 +227,23 @@ def delete_with_references_job(spark: SparkSession, base: str) -> DataFrame:
 
 APPLY_UPDATES_SQL = """
 WITH u AS (
-  SELECT EntityId, arg_max(CASE WHEN json_valid(After) THEN json_extract_string(After, '$.Status') END, seq) AS s,
-         arg_max(ChangedAt, seq) AS t
+  SELECT EntityId, arg_max({'s': CASE WHEN json_valid(After) THEN json_extract_string(After, '$.Status') END,
+                            't': ChangedAt}, seq) AS u
   FROM change_feed WHERE TableName = 'appointments' AND Op = 'UPDATE' GROUP BY 1)
-SELECT a.Id, CASE WHEN u.EntityId IS NULL THEN a.Status ELSE coalesce(u.s, a.Status) END AS Status,
-       CASE WHEN u.EntityId IS NULL THEN a.UpdatedAt ELSE u.t END AS UpdatedAt
+SELECT a.Id, CASE WHEN u.EntityId IS NULL THEN a.Status ELSE coalesce(u.u.s, a.Status) END AS Status,
+       CASE WHEN u.EntityId IS NULL THEN a.UpdatedAt ELSE u.u.t END AS UpdatedAt
 FROM appointments a LEFT JOIN u ON u.EntityId = a.Id
 """
 
 CHANGE_FEED_MERGE_SQL = """
 WITH c AS (
-  SELECT EntityId, arg_max(Op, seq) AS op,
-         arg_max(CASE WHEN json_valid(After) THEN json_extract_string(After, '$.Status') END, seq) AS s
+  SELECT EntityId, arg_max({'op': Op, 's': CASE WHEN json_valid(After)
+                                           THEN json_extract_string(After, '$.Status') END}, seq) AS c
   FROM change_feed WHERE TableName = 'work_items' GROUP BY 1)
 SELECT coalesce(w.Id, c.EntityId) AS Id,
-       CASE WHEN c.EntityId IS NULL THEN w.Status ELSE coalesce(c.s, w.Status) END AS Status
+       CASE WHEN c.EntityId IS NULL THEN w.Status ELSE coalesce(c.c.s, w.Status) END AS Status
 FROM work_items w FULL OUTER JOIN c ON c.EntityId = w.Id
-WHERE c.op IS NULL OR c.op <> 'DELETE'
+WHERE c.c.op IS NULL OR c.c.op <> 'DELETE'
 """
 
 APPLY_WORKITEM_STATUS_SQL = """

@@ -75,7 +75,7 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigge
         changed.write.mode("overwrite").parquet(batch_path(f"{out_root}/paid_log", batch_id))
         log = spark.read.parquet(f"{out_root}/paid_log").filter(F.col("batch") <= batch_id)
         days = inv.join(changed.select("InvoiceId"), "InvoiceId", "left_semi").select("Day").distinct()
-        affected = inv.join(days, "Day", "left_semi")
+        affected = inv.join(days, inv["Day"].eqNullSafe(days["Day"]), "left_semi")
         paid = (log.join(affected.select("InvoiceId"), "InvoiceId", "left_semi")
                 .groupBy("InvoiceId").agg(F.max_by("paid", "batch").alias("paid")))
         day_rows(affected, paid).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
