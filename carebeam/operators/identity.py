@@ -45,34 +45,38 @@ def flag_duplicates(pairs: DataFrame, flags: DataFrame) -> tuple[DataFrame, Data
     return out, rejected
 
 
-def resolve_merge_chains(merges: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def resolve_merge_chains(merges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(PatientId, RootId, hops) for every merging patient, and rejected merges.
 
     merges is (LoserId, WinnerId).  A loser merged into two different
-    winners, a self-merge, and every member of a cycle are rejected.
+    winners, a self-merge, every member of a cycle and every patient whose
+    chain runs into a cycle are rejected.  Pointer doubling settles a chain
+    of length n in ceil(log2 n) + 1 rounds, so the loop is bounded by the
+    number of merges; whatever is unsettled after that sits on a cycle.
     """
+    import math
+
     spark = merges.sparkSession
     shared_dir(spark)
     m = merges.select("LoserId", "WinnerId").distinct()
     twice = m.groupBy("LoserId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("LoserId")
     bad = m.filter(F.col("LoserId") == F.col("WinnerId")).select("LoserId").unionByName(twice).distinct()
-    good = m.join(bad, "LoserId", "left_anti")
+    good = m.join(bad, "LoserId", "left_anti").checkpoint()
+    losers = good.select(F.col("LoserId").alias("_l"))
+    rounds = math.ceil(math.log2(good.count() + 1)) + 1
     cur = good.select(F.col("LoserId").alias("PatientId"), F.col("WinnerId").alias("RootId"),
-                      F.lit(1).alias("hops")).checkpoint()
-    for _ in range(max_rounds):
+                      F.lit(1).cast("long").alias("hops"))
+    for _ in range(rounds):
+        if cur.join(losers, cur["RootId"] == losers["_l"], "left_semi").limit(1).count() == 0:
+            break
         nxt = cur.select(F.col("PatientId").alias("_p"), F.col("RootId").alias("_r"), F.col("hops").alias("_h"))
         j = cur.join(nxt, cur["RootId"] == nxt["_p"], "left")
-        moved = j.filter(F.col("_p").isNotNull()).limit(1).count() > 0
-        if not moved:
-            break
         cur = j.select("PatientId", F.coalesce(F.col("_r"), F.col("RootId")).alias("RootId"),
                        (F.col("hops") + F.coalesce(F.col("_h"), F.lit(0))).alias("hops")).checkpoint()
-    # Whatever still points at a merging patient (or at itself) sits on a cycle.
-    cyc = cur.join(cur.select(F.col("PatientId").alias("_p")), cur["RootId"] == F.col("_p"), "left_semi")
-    cyc = cyc.unionByName(cur.filter(F.col("PatientId") == F.col("RootId")))
-    resolved = cur.join(cyc.select("PatientId"), "PatientId", "left_anti")
+    unsettled = cur.join(losers, cur["RootId"] == losers["_l"], "left_semi").select("PatientId")
+    resolved = cur.join(unsettled, "PatientId", "left_anti")
     rejected = bad.select(F.col("LoserId").alias("PatientId"), F.lit("merged twice or into itself").alias("reason")) \
-        .unionByName(cyc.select("PatientId", F.lit("merge cycle").alias("reason")))
+        .unionByName(unsettled.select("PatientId", F.lit("merge cycle").alias("reason")))
     return resolved.select("PatientId", "RootId", F.col("hops").cast("int").alias("hops")), rejected
 
 

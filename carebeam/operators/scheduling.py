@@ -27,7 +27,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LIVE = F.col("DeletedAt").isNull()
 
 RESULT = StructType([
     StructField("seq", LongType()), StructField("AppointmentId", LongType()), StructField("ProviderId", LongType()),
@@ -94,11 +93,14 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
 
     Returns (outcomes, new slot snapshot).  Outcomes: booked_existing,
     booked_new, rejected_overlap, rejected_has_slot.  Only an appointment's
-    first request in a batch is considered.  New slot ids continue after
-    the table's largest id, numbered by request rank.
+    first request in a batch is considered.  A new slot's id is the table's
+    largest id plus the request's rank by seq within the batch.
     """
     from carebeam.operators.ids import assign_ids, max_id
-    live = slots.filter(LIVE)
+    from carebeam.session import shared_dir
+    live = slots.filter(F.col("DeletedAt").isNull())
+    shared_dir(requests.sparkSession)
+    requests = assign_ids(requests, 0, ["seq"], id_col="rank").checkpoint()
     first = requests.groupBy("AppointmentId").agg(F.min("seq").alias("seq"))
     reqs = requests.join(first, ["AppointmentId", "seq"], "left_semi")
     held = live.filter(F.col("AppointmentId").isNotNull()).select("AppointmentId").distinct()
@@ -107,7 +109,7 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
         F.lit(None).cast("long").alias("SlotId"), F.lit("rejected_has_slot").alias("outcome"))
     reqs = reqs.join(held, "AppointmentId", "left_anti")
     top = max_id(slots)
-    ranked = assign_ids(reqs, 0, ["seq"], id_col="rank")
+    ranked = reqs
 
     # Candidate existing slots per request (same provider, start, end; service matches or unset).
     avail = live.filter(F.col("Status") == "available").select(
