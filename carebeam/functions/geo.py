@@ -21,12 +21,17 @@ MIN_METERS_PER_DEGREE_LAT = 110_574.0
 POLAR_RADIUS_M = 6_356_752.0
 
 
+def _clamp1(x: Column) -> Column:
+    """min(x, 1) that keeps a null null (least() would skip it)."""
+    return F.when(x > 1, F.lit(1.0)).otherwise(x)
+
+
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = SPHERE_RADIUS_M) -> Column:
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    return F.lit(2 * radius) * F.asin(_clamp1(F.sqrt(h)))
 
 
 def spheroid_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -36,7 +41,7 @@ def spheroid_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     b2 = F.atan(F.lit(1 - f) * F.tan(F.radians(lat2)))
     dl = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin((b2 - b1) / 2), 2) + F.cos(b1) * F.cos(b2) * F.pow(F.sin(dl / 2), 2)
-    sigma = F.lit(2.0) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    sigma = F.lit(2.0) * F.asin(_clamp1(F.sqrt(h)))
     p = (b1 + b2) / 2
     q = (b2 - b1) / 2
     x = (sigma - F.sin(sigma)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(sigma / 2), 2)

@@ -11,6 +11,8 @@ for the probes it could not prove.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
@@ -134,8 +136,17 @@ def primary_address_points(patient_addresses: DataFrame, addresses: DataFrame) -
         "PatientId", "Longitude", "Latitude")
 
 
+def auto_cell_size(stats, k: int) -> float:
+    """A cell edge (degrees) giving about 2k facilities in a probe's 3x3 block,
+    from the facilities' count and bounding box."""
+    n = stats["n"]
+    w = max((stats["max_lon"] - stats["min_lon"]) * (stats["max_lat"] - stats["min_lat"]), 1e-6)
+    size = math.sqrt(2.0 * k * w / (9.0 * n))
+    return float(min(10.0, max(0.01, size)))
+
+
 def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataFrame, k: int = 10,
-                       cell_size: float = 1.0, max_rounds: int = 12) -> DataFrame:
+                       cell_size: float | None = None, max_rounds: int = 16) -> DataFrame:
     """(ProbeId, rank, FacilityId, DistanceMeters): each probe's k nearest
     active facilities on the WGS84 spheroid; ties go to the lower FacilityId.
 
@@ -147,14 +158,18 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
     """
     shared_dir(spark)
     fac = (facilities.filter(F.col("IsActive") & F.col("Geom").isNotNull())
-           .select(F.col("Id").alias("FacilityId"), F.col("Geom.lon").alias("flon"), F.col("Geom.lat").alias("flat"))
-           .withColumn("cx", cell(F.col("flon"), cell_size)).withColumn("cy", cell(F.col("flat"), cell_size)))
+           .select(F.col("Id").alias("FacilityId"), F.col("Geom.lon").alias("flon"), F.col("Geom.lat").alias("flat")))
+    stats = fac.agg(F.count(F.lit(1)).alias("n"), F.min("flon").alias("min_lon"), F.max("flon").alias("max_lon"),
+                    F.min("flat").alias("min_lat"), F.max("flat").alias("max_lat")).first()
+    n_fac = stats["n"]
+    if n_fac == 0:
+        return spark.createDataFrame([], "ProbeId bigint, rank int, FacilityId bigint, DistanceMeters double")
+    if cell_size is None:
+        cell_size = auto_cell_size(stats, k)
+    fac = fac.withColumn("cx", cell(F.col("flon"), cell_size)).withColumn("cy", cell(F.col("flat"), cell_size))
     pending = (probes.filter(F.col("Longitude").isNotNull() & F.col("Latitude").isNotNull())
                .select(F.col("Id").alias("ProbeId"), F.col("Longitude").cast("double").alias("plon"),
                        F.col("Latitude").cast("double").alias("plat")))
-    n_fac = fac.count()
-    if n_fac == 0:
-        return spark.createDataFrame([], "ProbeId bigint, rank int, FacilityId bigint, DistanceMeters double")
     total_cells = int(360 / cell_size) + 1
     radius = 1
     done_parts = []
