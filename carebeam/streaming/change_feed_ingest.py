@@ -35,9 +35,10 @@ def invalid_reason():
 
 
 def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, watermark: str = "30 days",
-          trigger_available_now: bool = True):
+          trigger_available_now: bool = True,
+          max_files_per_trigger: int | None = None):
     """Start the ingest; history goes to out_root/history, rejects to out_root/quarantine."""
-    feed = stream_table(spark, base, "change_feed")
+    feed = stream_table(spark, base, "change_feed", max_files_per_trigger)
     deduped = feed.withWatermark("IngestedAt", watermark).dropDuplicates(["seq", "IngestedAt"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -22,8 +22,9 @@ TWIN_SCHEMA = StructType(TABLES["inbound_events"].fields + [StructField("batch_i
 
 
 def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, flag: str = "on",
-          trigger_available_now: bool = True):
-    inserts = stream_table(spark, base, "inbound_events")
+          trigger_available_now: bool = True,
+          max_files_per_trigger: int | None = None):
+    inserts = stream_table(spark, base, "inbound_events", max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch.cache()

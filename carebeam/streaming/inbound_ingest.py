@@ -63,8 +63,9 @@ def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
     yield row[[f.name for f in OUT.fields]]
 
 
-def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigger_available_now: bool = True):
-    events = stream_table(spark, base, "inbound_events")
+def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigger_available_now: bool = True,
+          max_files_per_trigger: int | None = None):
+    events = stream_table(spark, base, "inbound_events", max_files_per_trigger)
     tagged = events.withColumn(
         "reason", F.when(F.try_parse_json(F.col("Payload")).isNull(), F.lit("Payload is not JSON")))
     solo = F.when(F.col("reason").isNotNull() | F.col("DedupKey").isNull(), F.col("Id"))

@@ -55,14 +55,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigger_available_now: bool = True):
+def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigger_available_now: bool = True,
+          max_files_per_trigger: int | None = None):
     inv = invoice_base(read_table(spark, base, "invoices"), read_table(spark, base, "invoice_adjustments"))
     first = f"{out_root}/mart/batch_id=initial"
     if not _exists(spark, first + "/_SUCCESS"):
         day_rows(inv, spark.createDataFrame([], "InvoiceId bigint, paid decimal(22,2)")).withColumn(
             "batch", F.lit(INITIAL_BATCH).cast("long")).write.mode("overwrite").parquet(first)
 
-    pays = stream_table(spark, base, "payment_transactions")
+    pays = stream_table(spark, base, "payment_transactions", max_files_per_trigger)
     signed = (F.when((F.col("Type") == "charge") & F.col("Status").isin(CHARGE_STATUSES), F.col("Amount"))
               .when((F.col("Type") == "refund") & F.col("Status").isin(REFUND_STATUSES), -F.col("Amount"))
               .otherwise(F.lit(0).cast("decimal(12,2)")))
