@@ -50,6 +50,32 @@ def spheroid_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
     return F.when(sigma == 0, F.lit(0.0)).otherwise(d)
 
 
+def with_spheroid_m(df, lat1: str, lon1: str, lat2: str, lon2: str, out: str):
+    """df with `out` = spheroid_m of the four columns, computed in stages.
+
+    Each intermediate is its own column, so it is evaluated once per row and
+    the projection stays inside whole-stage codegen; the single nested
+    expression repeats subterms and is several times slower on large joins.
+    """
+    f = WGS84_F
+    tmp = ["_g_b1", "_g_b2", "_g_h", "_g_s", "_g_p", "_g_q"]
+    staged = (
+        df.withColumn("_g_b1", F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat1)))))
+        .withColumn("_g_b2", F.atan(F.lit(1 - f) * F.tan(F.radians(F.col(lat2)))))
+        .withColumn("_g_h", F.pow(F.sin((F.col("_g_b2") - F.col("_g_b1")) / 2), 2)
+                    + F.cos("_g_b1") * F.cos("_g_b2")
+                    * F.pow(F.sin((F.radians(F.col(lon2)) - F.radians(F.col(lon1))) / 2), 2))
+        .withColumn("_g_s", F.lit(2.0) * F.asin(_clamp1(F.sqrt("_g_h"))))
+        .withColumn("_g_p", (F.col("_g_b1") + F.col("_g_b2")) / 2)
+        .withColumn("_g_q", (F.col("_g_b2") - F.col("_g_b1")) / 2)
+    )
+    sg = F.col("_g_s")
+    x = (sg - F.sin(sg)) * F.pow(F.sin("_g_p"), 2) * F.pow(F.cos("_g_q"), 2) / F.pow(F.cos(sg / 2), 2)
+    y = (sg + F.sin(sg)) * F.pow(F.cos("_g_p"), 2) * F.pow(F.sin("_g_q"), 2) / F.pow(F.sin(sg / 2), 2)
+    d = F.when(sg == 0, F.lit(0.0)).otherwise(F.lit(WGS84_A) * (sg - F.lit(f / 2) * (x + y)))
+    return staged.withColumn(out, d).drop(*tmp)
+
+
 def _edges(ring: Column) -> Column:
     return F.sequence(F.lit(0), F.size(ring) - 2)
 

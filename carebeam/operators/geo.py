@@ -23,10 +23,10 @@ from carebeam.functions.geo import (
     cell,
     haversine_m,
     meters_lower_bound,
-    spheroid_m,
     strictly_inside,
+    with_spheroid_m,
 )
-from carebeam.session import shared_dir
+from carebeam.session import materialize, shared_dir
 
 AREA_GEOM = ArrayType(ArrayType(ArrayType(ArrayType(DoubleType()))))
 MAX_BROADCAST_AREAS = 200_000
@@ -137,11 +137,12 @@ def primary_address_points(patient_addresses: DataFrame, addresses: DataFrame) -
 
 
 def auto_cell_size(stats, k: int) -> float:
-    """A cell edge (degrees) giving about 2k facilities in a probe's 3x3 block,
-    from the facilities' count and bounding box."""
+    """A cell edge (degrees) about twice the expected distance to a probe's
+    k-th nearest facility, from the facilities' count and bounding box, so
+    that a 3x3 block usually proves the answer in the first round."""
     n = stats["n"]
     w = max((stats["max_lon"] - stats["min_lon"]) * (stats["max_lat"] - stats["min_lat"]), 1e-6)
-    size = math.sqrt(2.0 * k * w / (9.0 * n))
+    size = 2.0 * math.sqrt(k * w / (math.pi * n))
     return float(min(10.0, max(0.01, size)))
 
 
@@ -185,32 +186,36 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
                      .withColumn("cx", F.col("pcx") + F.col("dx")).withColumn("cy", F.col("pcy") + F.col("dy"))
                      .drop("dx", "dy"))
             cand = cells.join(fac, ["cx", "cy"])
-        d = cand.withColumn("DistanceMeters", spheroid_m(F.col("plat"), F.col("plon"), F.col("flat"), F.col("flon")))
-        w = Window.partitionBy("ProbeId").orderBy(F.col("DistanceMeters"), F.col("FacilityId"))
-        ranked = d.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        d = with_spheroid_m(cand, "plat", "plon", "flat", "flon", "DistanceMeters")
         if full:
+            w = Window.partitionBy("ProbeId").orderBy(F.col("DistanceMeters"), F.col("FacilityId"))
+            ranked = d.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             done_parts.append(ranked.select("ProbeId", "rank", "FacilityId", "DistanceMeters"))
-            pending = None
             break
-        # Degrees from the probe to the edge of the searched square.
+        # Lower bound for anything outside the searched square, from the probe's
+        # distance (degrees) to the square's edges; computed before the shuffle so
+        # only narrow rows cross it.
         west = (F.col("pcx") - radius) * F.lit(cell_size)
         east = (F.col("pcx") + radius + 1) * F.lit(cell_size)
         south = (F.col("pcy") - radius) * F.lit(cell_size)
         north = (F.col("pcy") + radius + 1) * F.lit(cell_size)
         dlon = F.least(F.col("plon") - west, east - F.col("plon"))
         dlat = F.least(F.col("plat") - south, north - F.col("plat"))
-        stats = ranked.groupBy("ProbeId", "plat", "pcx", "pcy", "plon").agg(
-            F.count(F.lit(1)).alias("n"), F.max("DistanceMeters").alias("dk"))
-        proven = stats.filter((F.col("n") >= F.lit(min(k, n_fac)))
-                              & (F.col("dk") <= meters_lower_bound(F.col("plat"), dlat, dlon))
-                              | (F.col("n") >= F.lit(n_fac)))
-        proven = proven.select("ProbeId")
-        ranked = ranked.checkpoint()
-        done_parts.append(ranked.join(proven, "ProbeId", "left_semi").select(
-            "ProbeId", "rank", "FacilityId", "DistanceMeters"))
-        pending = pending.join(proven, "ProbeId", "left_anti").checkpoint()
+        narrow = d.select("ProbeId", "FacilityId", "DistanceMeters",
+                          meters_lower_bound(F.col("plat"), dlat, dlon).alias("lb"))
+        w = Window.partitionBy("ProbeId").orderBy(F.col("DistanceMeters"), F.col("FacilityId"))
+        ranked = narrow.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        whole = Window.partitionBy("ProbeId")
+        n = F.count(F.lit(1)).over(whole)
+        dk = F.max("DistanceMeters").over(whole)
+        proven = ((n >= F.lit(min(k, n_fac))) & (dk <= F.col("lb"))) | (n >= F.lit(n_fac))
+        ranked = ranked.withColumn("proven", proven).select(
+            "ProbeId", "rank", "FacilityId", "DistanceMeters", "proven")
+        ranked = materialize(ranked, "nearest-round")
+        done_parts.append(ranked.filter("proven").select("ProbeId", "rank", "FacilityId", "DistanceMeters"))
+        # Everything not proven goes on, including probes that had no candidate at all.
+        pending = pending.join(ranked.filter("proven").select("ProbeId"), "ProbeId", "left_anti")
         if pending.limit(1).count() == 0:
-            pending = None
             break
         radius *= 2
     out = done_parts[0]

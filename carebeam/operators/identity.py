@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.timeutil import ts_lit
-from carebeam.session import shared_dir
+from carebeam.session import materialize, shared_dir
 
 AS_OF = "2026-01-01T00:00:00Z"
 PAIR = ["PatientId1", "PatientId2"]
@@ -61,7 +61,7 @@ def resolve_merge_chains(merges: DataFrame) -> tuple[DataFrame, DataFrame]:
     m = merges.select("LoserId", "WinnerId").distinct()
     twice = m.groupBy("LoserId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("LoserId")
     bad = m.filter(F.col("LoserId") == F.col("WinnerId")).select("LoserId").unionByName(twice).distinct()
-    good = m.join(bad, "LoserId", "left_anti").checkpoint()
+    good = materialize(m.join(bad, "LoserId", "left_anti"), "merge-map")
     losers = good.select(F.col("LoserId").alias("_l"))
     rounds = math.ceil(math.log2(good.count() + 1)) + 1
     cur = good.select(F.col("LoserId").alias("PatientId"), F.col("WinnerId").alias("RootId"),
@@ -72,7 +72,8 @@ def resolve_merge_chains(merges: DataFrame) -> tuple[DataFrame, DataFrame]:
         nxt = cur.select(F.col("PatientId").alias("_p"), F.col("RootId").alias("_r"), F.col("hops").alias("_h"))
         j = cur.join(nxt, cur["RootId"] == nxt["_p"], "left")
         cur = j.select("PatientId", F.coalesce(F.col("_r"), F.col("RootId")).alias("RootId"),
-                       (F.col("hops") + F.coalesce(F.col("_h"), F.lit(0))).alias("hops")).checkpoint()
+                       (F.col("hops") + F.coalesce(F.col("_h"), F.lit(0))).alias("hops"))
+        cur = materialize(cur, "merge-chains")
     unsettled = cur.join(losers, cur["RootId"] == losers["_l"], "left_semi").select("PatientId")
     resolved = cur.join(unsettled, "PatientId", "left_anti")
     rejected = bad.select(F.col("LoserId").alias("PatientId"), F.lit("merged twice or into itself").alias("reason")) \

@@ -97,10 +97,10 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     largest id plus the request's rank by seq within the batch.
     """
     from carebeam.operators.ids import assign_ids, max_id
-    from carebeam.session import shared_dir
+    from carebeam.session import materialize, shared_dir
     live = slots.filter(F.col("DeletedAt").isNull())
     shared_dir(requests.sparkSession)
-    requests = assign_ids(requests, 0, ["seq"], id_col="rank").checkpoint()
+    requests = materialize(assign_ids(requests, 0, ["seq"], id_col="rank"), "reservation-requests")
     first = requests.groupBy("AppointmentId").agg(F.min("seq").alias("seq"))
     reqs = requests.join(first, ["AppointmentId", "seq"], "left_semi")
     held = live.filter(F.col("AppointmentId").isNotNull()).select("AppointmentId").distinct()
@@ -115,13 +115,13 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     avail = live.filter(F.col("Status") == "available").select(
         F.col("Id").alias("SlotId"), "ProviderId", "StartTime", "EndTime", F.col("ServiceTypeId").alias("svc"))
     cand = ranked.join(avail, ["ProviderId", "StartTime", "EndTime"]).filter(
-        F.col("svc").isNull() | (F.col("svc") == F.col("ServiceTypeId")))
+        F.col("svc").isNull() | (F.col("svc") == F.col("ServiceTypeId"))).cache()
     # Contended: two requests want one slot, or two requests' ranges overlap.
     shared = cand.groupBy("SlotId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     c1 = cand.join(shared, "SlotId", "left_semi").select("seq")
     ov = _overlap_pairs(ranked, ranked, "seq", "seq").filter(F.col("lk") != F.col("rk"))
     c2 = ov.select(F.col("lk").alias("seq"))
-    contended = c1.unionByName(c2).distinct()
+    contended = c1.unionByName(c2).distinct().cache()
     calm = ranked.join(contended, "seq", "left_anti")
     busy = ranked.join(contended, "seq", "left_semi")
 
@@ -154,7 +154,10 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     cols = [f.name for f in RESULT.fields]
     outcomes = (calm_b.select(*cols).unionByName(rej.select(*cols)).unionByName(new.select(*cols))
                 .unionByName(replayed.select(*cols)).unionByName(has_slot.select(*cols)))
-    outcomes = outcomes.cache()
+    # Store the outcomes once; every later use reads them instead of replaying the plan.
+    outcomes = materialize(outcomes, "reservation-outcomes")
+    cand.unpersist()
+    contended.unpersist()
     booked_ids = outcomes.filter(F.col("outcome") == "booked_existing").select(
         F.col("SlotId").alias("_sid"), F.col("AppointmentId").alias("_aid"))
     upd = slots.join(booked_ids, slots["Id"] == booked_ids["_sid"], "left")

@@ -57,3 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write df as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives the loss of
+    executors, and computes the plan once (an eager checkpoint runs it twice:
+    once to count and once to write).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -1,11 +1,13 @@
 """Streaming ingest of the row change feed.
 
 Rows are validated (known operation, JSON columns that parse); invalid
-rows go to a quarantine with their reason.  Repeated deliveries are
-identical, IngestedAt included, so `dropDuplicates(seq, IngestedAt)` under
-an IngestedAt watermark removes them with bounded state.  Each micro-batch
-appends the status changes of appointments, invoices, claims and work
-items to the history table.
+rows go to a quarantine with their reason.  Each micro-batch appends the
+status changes of appointments, invoices, claims and work items to the
+history table.  Repeated deliveries share a `seq`: they are dropped within
+the batch, and against earlier batches by an anti-join with the seqs the
+history table already holds.  No watermark is involved, so a row is never
+dropped for arriving late or out of order, and the history table itself
+is the de-duplication state.
 """
 
 from __future__ import annotations
@@ -34,29 +36,43 @@ def invalid_reason():
             .when(~valid_json(F.col("After")), F.lit("After is not JSON")))
 
 
-def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, watermark: str = "30 days",
+def earlier_seqs(spark: SparkSession, history_root: str, batch_id: int) -> DataFrame | None:
+    """The seqs written by batches before batch_id (a replayed batch ignores its own output)."""
+    from carebeam.sources.snapshots import _fs
+    fs, p = _fs(spark, history_root)
+    if not fs.exists(p):
+        return None
+    schema = StructType(HISTORY_SCHEMA.fields + [StructField("batch_id", StringType())])
+    done = spark.read.schema(schema).parquet(history_root)
+    return done.filter(F.col("batch_id") < f"{batch_id:012d}").select("seq")
+
+
+def start(spark: SparkSession, base: str, out_root: str, checkpoint: str,
           trigger_available_now: bool = True,
           max_files_per_trigger: int | None = None):
     """Start the ingest; history goes to out_root/history, rejects to out_root/quarantine."""
     feed = stream_table(spark, base, "change_feed", max_files_per_trigger)
-    deduped = feed.withWatermark("IngestedAt", watermark).dropDuplicates(["seq", "IngestedAt"])
+    history_root = f"{out_root}/history"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", invalid_reason()).cache()
         write_batch(tagged.filter(F.col("reason").isNotNull()), f"{out_root}/quarantine", batch_id)
         valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-        write_batch(all_status_histories(valid, HISTORY_TABLES), f"{out_root}/history", batch_id)
+        rows = all_status_histories(valid, HISTORY_TABLES)
+        earlier = earlier_seqs(spark, history_root, batch_id)
+        if earlier is not None:
+            rows = rows.join(earlier, "seq", "left_anti")
+        write_batch(rows, history_root, batch_id)
         tagged.unpersist()
 
-    w = deduped.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    w = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger_available_now else w
     return w.start()
 
 
 def history_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """The history table; a change met in two batches is kept once."""
-    return read_batches(spark, f"{out_root}/history").select(*[f.name for f in HISTORY_SCHEMA]).dropDuplicates(
-        ["seq"])
+    """The history table: one row per status-changing update."""
+    return read_batches(spark, f"{out_root}/history").select(*[f.name for f in HISTORY_SCHEMA])
 
 
 def change_feed_ingest_job(spark: SparkSession, base: str) -> DataFrame:

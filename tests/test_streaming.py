@@ -22,7 +22,13 @@ def split_copy(spark, src_base, name, dst_base, parts, order_col):
 
 def test_change_feed_stream_equals_batch_and_restarts(spark, odd):
     base = scratch_path(spark, "cf-src")
-    split_copy(spark, odd, "change_feed", base, 3, "IngestedAt")
+    feed = read_table(spark, odd, "change_feed")
+    path = os.path.join(base, "change_feed.parquet")
+    # Newest rows are written (and so streamed) first: arrival order must not matter.
+    us = F.unix_micros("IngestedAt")
+    lo, hi = feed.select(F.percentile(us, 0.33), F.percentile(us, 0.66)).first()
+    for cond in (us >= hi, (us >= lo) & (us < hi), us < lo):
+        feed.filter(cond).coalesce(1).write.mode("append").parquet(path)
     root = scratch_path(spark, "cf-out")
     ck = f"{root}/_checkpoint"
     run_available(change_feed_ingest.start(spark, base, root, ck, max_files_per_trigger=1))
