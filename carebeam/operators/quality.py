@@ -131,42 +131,52 @@ SCAN_UNIQUE_KEYS = [
 ]
 
 
-def tag_table(tables: dict[str, DataFrame], table: str, as_of: str | date = AS_OF_DATE) -> DataFrame:
-    """The table with `rejected_rules`: names of every rule the row breaks.
+def table_violations(tables: dict[str, DataFrame], table: str, as_of: str | date = AS_OF_DATE) -> DataFrame:
+    """(Id, rule) for every violation of one table, from narrow key-only sets.
 
-    Row-local rules (checks, required, enum) are evaluated in one
-    projection; unique and orphan rules each add one join against an
-    aggregated or projected key set.
+    Row-local rules are one projection; repeated values are an aggregate
+    joined back on the key; orphans are an anti-join per foreign key.  Only
+    ids and keys are shuffled, never whole rows.
     """
     df = tables[table]
+    parts = []
     local = list(check_rules(as_of).get(table, []))
-    for c, kind, cond in domain_rules(table):
-        local.append((f"{kind}_{c}", cond))
-    tagged = df.withColumn("rejected_rules", _broken(local) if local else F.array().cast("array<string>"))
+    local += [(f"{kind}_{c}", cond) for c, kind, cond in domain_rules(table)]
+    if local:
+        parts.append(df.select("Id", F.explode(_broken(local)).alias("rule")))
     for t, cols in SCAN_UNIQUE_KEYS:
         if t != table:
             continue
-        name = "unique_" + "_".join(cols)
-        dups = (df.dropna(subset=cols).groupBy(*cols).count().filter(F.col("count") > 1)
-                .select(*[F.col(c).alias(f"_k_{c}") for c in cols]).withColumn("_dup", F.lit(True)))
-        cond = None
-        for c in cols:
-            e = tagged[c] == dups[f"_k_{c}"]
-            cond = e if cond is None else cond & e
-        tagged = tagged.join(dups, cond, "left").withColumn(
-            "rejected_rules",
-            F.when(F.col("_dup"), F.array_append("rejected_rules", F.lit(name))).otherwise(F.col("rejected_rules")),
-        ).drop("_dup", *[f"_k_{c}" for c in cols])
+        keyed = df.dropna(subset=cols)
+        dups = keyed.groupBy(*cols).count().filter(F.col("count") > 1).drop("count")
+        parts.append(keyed.join(dups, cols, "left_semi").select("Id", F.lit("unique_" + "_".join(cols)).alias("rule")))
     for child, column, parent, _ in FOREIGN_KEYS:
         if child != table or parent not in tables:
             continue
-        pid = tables[parent].select(F.col("Id").alias("_pid")).distinct().withColumn("_present", F.lit(True))
-        tagged = tagged.join(pid, tagged[column] == pid["_pid"], "left").withColumn(
-            "rejected_rules",
-            F.when(F.col(column).isNotNull() & F.col("_present").isNull(),
-                   F.array_append("rejected_rules", F.lit(f"orphan_{column}"))).otherwise(F.col("rejected_rules")),
-        ).drop("_pid", "_present")
-    return tagged
+        pid = tables[parent].select(F.col("Id").alias("_pid"))
+        refs = df.filter(F.col(column).isNotNull())
+        parts.append(refs.join(pid, refs[column] == pid["_pid"], "left_anti").select(
+            "Id", F.lit(f"orphan_{column}").alias("rule")))
+    if not parts:
+        return df.select("Id", F.lit(None).cast("string").alias("rule")).filter(F.lit(False))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def tag_table(tables: dict[str, DataFrame], table: str, as_of: str | date = AS_OF_DATE) -> DataFrame:
+    """The table with `rejected_rules`: names of every rule the row breaks.
+
+    The per-id rule lists are small (violating ids only); each table row is
+    joined to them once.
+    """
+    rules = table_violations(tables, table, as_of).groupBy(F.col("Id").alias("_vid")).agg(
+        F.array_sort(F.collect_set("rule")).alias("_rules"))
+    df = tables[table]
+    j = df.join(rules, df["Id"] == rules["_vid"], "left")
+    return j.withColumn("rejected_rules", F.coalesce(F.col("_rules"), F.array().cast("array<string>"))).drop(
+        "_vid", "_rules")
 
 
 def split_table(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,14 +187,12 @@ def split_table(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def data_quality_scan(tables: dict[str, DataFrame], as_of: str | date = AS_OF_DATE) -> DataFrame:
     """(table, rule, key) for every violation across all tables; key is the row's Id as text."""
-    out = None
-    for table in QUALITY_TABLES:
-        if table not in tables:
-            continue
-        v = tag_table(tables, table, as_of).select(
-            F.lit(table).alias("table"), F.explode("rejected_rules").alias("rule"),
-            F.col("Id").cast("string").alias("key"))
-        out = v if out is None else out.unionByName(v)
+    parts = [table_violations(tables, t, as_of).select(F.lit(t).alias("table"), "rule",
+                                                      F.col("Id").cast("string").alias("key"))
+             for t in QUALITY_TABLES if t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.dropDuplicates(["table", "rule", "key"])
 
 

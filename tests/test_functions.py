@@ -122,3 +122,14 @@ def test_strict_containment_edges_vertices_holes(spark):
         assert r["i"] == probes[(r["x"], r["y"])], (r["x"], r["y"])
     nulls = spark.createDataFrame([(1.0, 1.0, None)], "x double, y double, g array<array<array<array<double>>>>")
     assert nulls.select(geo.strictly_inside(F.col("g"), F.col("x"), F.col("y")).alias("i")).first()["i"] is False
+
+
+def test_quality_split_is_whole(spark, odd):
+    from carebeam.operators import quality
+    tables = quality.load_quality_tables(spark, odd)
+    for t in ("patients", "invoices", "inbound_events", "claim_line_items"):
+        tagged = quality.tag_table(tables, t)
+        clean, rejected = quality.split_table(tagged)
+        assert clean.count() + rejected.count() == tables[t].count()
+        scan = quality.data_quality_scan({k: v for k, v in tables.items()}).filter(f"`table` = '{t}'")
+        assert rejected.select("Id").distinct().count() == scan.select("key").distinct().count()
