@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carebeam.functions.numeric import percent_2dp
 from carebeam.functions.timeutil import seconds_between, utc_date
+from carebeam.operators.stats import exact_median
 from carebeam.sources.tables import read_table
 
 MONEY_SUM = "decimal(22,2)"
@@ -99,14 +100,17 @@ def daily_denial_rates(claims: DataFrame) -> DataFrame:
 
 def workitem_sla(work_items: DataFrame) -> DataFrame:
     """Per UTC creation day: opened, completed, breached (expired) items, breach
-    percent, and the exact interpolated median seconds to completion."""
+    percent, and the exact interpolated median seconds to completion (a
+    distributed exact median, so a crowded day is not held in one task)."""
     ttc = F.when(F.col("CompletedAt").isNotNull(), seconds_between(F.col("CompletedAt"), F.col("CreatedAt")))
-    agg = work_items.groupBy(utc_date(F.col("CreatedAt")).alias("Day")).agg(
+    items = work_items.select(utc_date(F.col("CreatedAt")).alias("Day"), "CompletedAt", "Status", ttc.alias("_ttc"))
+    agg = items.groupBy("Day").agg(
         F.count(F.lit(1)).alias("opened"),
         F.count("CompletedAt").alias("completed"),
         F.count_if(F.col("Status") == "expired").alias("breaches"),
-        F.percentile(ttc, F.lit(0.5)).alias("median_time_to_complete_seconds"),
     )
+    med = exact_median(items, ["Day"], "_ttc", "median_time_to_complete_seconds").withColumnRenamed("Day", "_mday")
+    agg = agg.join(med, agg["Day"].eqNullSafe(med["_mday"]), "left").drop("_mday")
     return agg.select(
         "Day", "opened", "completed", "breaches",
         percent_2dp(F.col("breaches"), F.col("opened")).alias("breach_rate_pct"),

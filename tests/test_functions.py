@@ -133,3 +133,15 @@ def test_quality_split_is_whole(spark, odd):
         assert clean.count() + rejected.count() == tables[t].count()
         scan = quality.data_quality_scan({k: v for k, v in tables.items()}).filter(f"`table` = '{t}'")
         assert rejected.select("Id").distinct().count() == scan.select("key").distinct().count()
+
+
+def test_exact_median_matches_numpy(spark):
+    from carebeam.operators.stats import exact_median
+    rng = np.random.default_rng(1)
+    rows = [("hot", float(x)) for x in rng.normal(size=5001)] + [("a", 60.0), ("a", 121.0), ("b", 5.0),
+                                                                 ("c", None)]
+    rows += [("d", float(x)) for x in [3, 1, 2, 2, 7, 7]]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in exact_median(df, ["g"], "v", partitions=7).collect()}
+    assert got["a"] == 90.5 and got["b"] == 5.0 and "c" not in got and got["d"] == 2.5
+    assert abs(got["hot"] - float(np.median([v for g, v in rows if g == "hot"]))) < 1e-12
