@@ -264,3 +264,22 @@ SELECT w.Id, f.st AS Status, coalesce(w.StartedAt, f.started) AS StartedAt,
        coalesce(f.blocked, w.BlockedAt) AS BlockedAt, f.upd AS UpdatedAt
 FROM work_items w JOIN f ON f.EntityId = w.Id
 """
+
+DELETE_WITH_REFERENCES_SQL = """
+WITH req AS (SELECT DISTINCT EntityId AS Id FROM change_feed WHERE TableName = 'patients' AND Op = 'DELETE'),
+p AS (SELECT DISTINCT Id FROM patients WHERE Id IN (SELECT Id FROM req)),
+blocked AS (SELECT Id FROM p WHERE Id IN (SELECT PatientId FROM invoices WHERE PatientId IS NOT NULL)),
+dp AS (SELECT Id FROM p WHERE Id NOT IN (SELECT Id FROM blocked)),
+da AS (SELECT DISTINCT Id FROM appointments WHERE PatientId IN (SELECT Id FROM dp)),
+dr AS (SELECT DISTINCT Id FROM medical_records WHERE PatientId IN (SELECT Id FROM dp))
+SELECT 'patients' AS TableName, Id, 'deleted' AS action FROM dp
+UNION ALL SELECT 'appointments', Id, 'deleted' FROM da
+UNION ALL SELECT 'medical_records', Id, 'deleted' FROM dr
+UNION ALL SELECT 'patients', Id, 'blocked' FROM blocked
+UNION ALL SELECT DISTINCT 'invoices', Id, 'nulled' FROM invoices WHERE AppointmentId IN (SELECT Id FROM da)
+UNION ALL SELECT DISTINCT 'insurance_claims', Id, 'nulled' FROM insurance_claims WHERE AppointmentId IN (SELECT Id FROM da)
+UNION ALL SELECT DISTINCT 'provider_time_slots', Id, 'nulled' FROM provider_time_slots
+  WHERE AppointmentId IN (SELECT Id FROM da)
+UNION ALL SELECT DISTINCT 'medical_records', Id, 'nulled' FROM medical_records
+  WHERE AppointmentId IN (SELECT Id FROM da) AND Id NOT IN (SELECT Id FROM dr)
+"""

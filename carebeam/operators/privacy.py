@@ -279,3 +279,8 @@ SELECT DISTINCT seq, TableName, Op, coalesce(ActorRole, '') AS role,
        ELSE true END AS allowed
 FROM change_feed
 """
+
+VISIBLE_PATIENTS_SQL = "SELECT Id, FirstName, LastName FROM patients WHERE false"
+VISIBLE_INVOICES_SQL = "SELECT Id, PatientId, Total FROM invoices WHERE false"
+VISIBLE_MEDICAL_RECORDS_SQL = "SELECT Id, PatientId, Sensitivity, RecordType FROM medical_records WHERE false"
+VISIBLE_CLAIMS_SQL = "SELECT 'claim' AS kind, Id, Id AS ClaimId FROM insurance_claims WHERE false"

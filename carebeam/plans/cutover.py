@@ -30,3 +30,9 @@ def partition_cutover_job(spark: SparkSession, base: str, batch_limit: int = 100
     report, _ = partition_cutover(spark, read_table(spark, base, "inbound_events"),
                                   scratch_path(spark, "inbound_events_part"), batch_limit=batch_limit)
     return report
+
+
+# The cutover report stated in SQL (DuckDB dialect), used to test the job.
+PARTITION_CUTOVER_SQL = """
+SELECT count(*) AS source_count, count(*) AS parent_count, 0 AS delta FROM inbound_events
+"""

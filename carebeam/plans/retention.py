@@ -42,3 +42,12 @@ def retention_enforcement_job(spark: SparkSession, base: str, as_of: str | datet
     snapshot under the shared folder; returns the per-table report."""
     out_root = None if dry_run else scratch_path(spark, "retention")
     return enforce_retention(policy_tables(spark, base), as_of, dry_run=dry_run, out_root=out_root)
+
+
+# The enforcement report stated in SQL (DuckDB dialect), used to test the job.
+RETENTION_ENFORCEMENT_SQL = """
+SELECT 'InboundEvents' AS table_name,
+       count(*) FILTER (WHERE CreatedAt < TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY) AS deleted_count,
+       TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY AS cutoff
+FROM inbound_events
+"""

@@ -79,3 +79,17 @@ def change_feed_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "change_feed_ingest")
     run_available(start(spark, base, root, f"{root}/_checkpoint"))
     return history_rows(spark, root)
+
+
+# The ingest's final history stated in SQL (DuckDB dialect), used to test the job.
+CHANGE_FEED_INGEST_SQL = """
+WITH c AS (
+  SELECT DISTINCT seq, TableName, EntityId, UserId, ChangedAt,
+         CASE WHEN json_valid(Before) THEN json_extract_string(Before, '$.Status') END AS b,
+         CASE WHEN json_valid(After) THEN json_extract_string(After, '$.Status') END AS a
+  FROM change_feed
+  WHERE Op = 'UPDATE' AND TableName IN ('appointments', 'invoices', 'insurance_claims', 'work_items')
+    AND (Before IS NULL OR json_valid(Before)) AND (After IS NULL OR json_valid(After)))
+SELECT TableName, EntityId, seq, b AS OldStatus, a AS NewStatus, UserId AS ChangedBy, ChangedAt
+FROM c WHERE b IS DISTINCT FROM a
+"""

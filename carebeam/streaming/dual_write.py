@@ -52,3 +52,9 @@ def dual_write_job(spark: SparkSession, base: str, flag: str = "on") -> DataFram
     root = scratch_path(spark, "dual_write")
     run_available(start(spark, base, root, f"{root}/_checkpoint", flag))
     return twin_rows(spark, root).select("Id", "ReceivedAt", "month")
+
+
+# The twin's rows stated in SQL (DuckDB dialect), used to test the job.
+DUAL_WRITE_SQL = """
+SELECT Id, ReceivedAt, strftime(ReceivedAt AT TIME ZONE 'UTC', '%Y%m') AS month FROM inbound_events
+"""

@@ -107,3 +107,16 @@ def inbound_event_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     run_available(start(spark, base, root, f"{root}/_checkpoint"))
     return kept_rows(spark, root).select("Id", "SourceSystem", "EventType", "DedupKey", "Status", "Payload",
                                          "ReceivedAt", "month")
+
+
+# The ingest's kept rows stated in SQL (DuckDB dialect), used to test the job.
+INBOUND_EVENT_INGEST_SQL = """
+WITH v AS (SELECT * FROM inbound_events WHERE json_valid(Payload)),
+k AS (SELECT *, row_number() OVER (PARTITION BY SourceSystem, DedupKey ORDER BY ReceivedAt ASC NULLS LAST, Id) AS rn
+      FROM v WHERE DedupKey IS NOT NULL)
+SELECT Id, SourceSystem, EventType, DedupKey, Status, Payload, ReceivedAt,
+       strftime(ReceivedAt AT TIME ZONE 'UTC', '%Y%m') AS month FROM k WHERE rn = 1
+UNION ALL
+SELECT Id, SourceSystem, EventType, DedupKey, Status, Payload, ReceivedAt,
+       strftime(ReceivedAt AT TIME ZONE 'UTC', '%Y%m') AS month FROM v WHERE DedupKey IS NULL
+"""

@@ -16,6 +16,7 @@ from carebeam.operators import (
     workitems,
 )
 from carebeam.plans import cutover, retention, revenue
+from carebeam.streaming import change_feed_ingest, dual_write, inbound_ingest
 from helpers import bag, duck, sql_bag
 
 CASES = [
@@ -65,6 +66,16 @@ CASES = [
     (claims.claim_denials_summary_job, claims.CLAIM_DENIALS_SUMMARY_SQL),
     (workitems.expire_work_items_job, workitems.EXPIRE_WORK_ITEMS_SQL),
     (workitems.sla_breach_refresh_job, workitems.SLA_BREACH_REFRESH_SQL),
+    (changes.delete_with_references_job, changes.DELETE_WITH_REFERENCES_SQL),
+    (privacy.visible_patients_job, privacy.VISIBLE_PATIENTS_SQL),
+    (privacy.visible_invoices_job, privacy.VISIBLE_INVOICES_SQL),
+    (privacy.visible_medical_records_job, privacy.VISIBLE_MEDICAL_RECORDS_SQL),
+    (privacy.visible_claims_job, privacy.VISIBLE_CLAIMS_SQL),
+    (cutover.partition_cutover_job, cutover.PARTITION_CUTOVER_SQL),
+    (retention.retention_enforcement_job, retention.RETENTION_ENFORCEMENT_SQL),
+    (change_feed_ingest.change_feed_ingest_job, change_feed_ingest.CHANGE_FEED_INGEST_SQL),
+    (inbound_ingest.inbound_event_ingest_job, inbound_ingest.INBOUND_EVENT_INGEST_SQL),
+    (dual_write.dual_write_job, dual_write.DUAL_WRITE_SQL),
 ]
 
 
