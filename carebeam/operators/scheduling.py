@@ -8,9 +8,10 @@ an appointment that already holds a slot is rejected.
 
 Requests interact only when they share a provider and their ranges meet
 (the same slot, or overlapping new slots).  Requests without such a
-neighbour are settled by joins; the rest are replayed in `seq` order per
-provider with `applyInPandas`, which sees only the contended requests and
-the live slots that overlap them, never a provider's whole calendar.
+neighbour are settled by joins; the rest are split into clusters of
+overlapping ranges per provider and each cluster is replayed in `seq` order
+with `applyInPandas`, which sees only that cluster's requests and the live
+slots that overlap them, never a provider's whole calendar.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -137,19 +138,31 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     new = unmatched.join(clash.unionByName(bad_range), "seq", "left_anti").withColumn(
         "SlotId", (F.lit(top) + F.col("rank")).cast("long")).withColumn("outcome", F.lit("booked_new"))
 
-    # Contended requests: replay per provider with the live slots that overlap them.
-    near = _overlap_pairs(busy, live, "seq", "Id").select(F.col("rk").alias("Id")).distinct()
-    exact = busy.join(avail.withColumnRenamed("SlotId", "Id"), ["ProviderId", "StartTime", "EndTime"]).select("Id")
-    ctx = live.join(near.unionByName(exact).distinct(), "Id", "left_semi")
+    # Contended requests: split each provider's into clusters of overlapping ranges
+    # (a sweep in start order; requests in different clusters cannot affect each
+    # other), then replay each cluster with the live slots that overlap it.
+    order = Window.partitionBy("ProviderId").orderBy("StartTime", "seq")
+    # An empty or reversed range still reaches one microsecond past its start, so
+    # requests naming the same malformed slot fall in one cluster.
+    end = F.greatest(F.col("EndTime"), F.timestamp_micros(F.unix_micros("StartTime") + 1))
+    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.when(reach.isNull() | (F.col("StartTime") >= reach), 1).otherwise(0)
+    busy = busy.withColumn("_new", fresh).withColumn(
+        "cluster", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+    near = _overlap_pairs(busy, live, "seq", "Id").select(F.col("lk").alias("seq"), F.col("rk").alias("Id"))
+    exact = busy.join(avail.withColumnRenamed("SlotId", "Id"), ["ProviderId", "StartTime", "EndTime"]).select(
+        "seq", "Id")
+    slot_cluster = near.unionByName(exact).join(busy.select("seq", "cluster"), "seq").select("Id", "cluster").distinct()
+    ctx = live.join(slot_cluster, "Id")
     both = (busy.select(F.lit("req").alias("kind"), "seq", "rank", "AppointmentId", "ProviderId", "StartTime",
                         "EndTime", "ServiceTypeId", F.lit(None).cast("long").alias("SlotId"),
-                        F.lit(None).cast("string").alias("Status"))
+                        F.lit(None).cast("string").alias("Status"), "cluster")
             .unionByName(ctx.select(F.lit("slot").alias("kind"), F.lit(None).cast("long").alias("seq"),
-                                    F.lit(None).cast("int").alias("rank"),
+                                    F.lit(None).cast("long").alias("rank"),
                                     F.lit(None).cast("long").alias("AppointmentId"), "ProviderId", "StartTime",
-                                    "EndTime", "ServiceTypeId", F.col("Id").alias("SlotId"), "Status"))
+                                    "EndTime", "ServiceTypeId", F.col("Id").alias("SlotId"), "Status", "cluster"))
             .withColumn("next_id", F.lit(top).cast("long")))
-    replayed = both.groupBy("ProviderId").applyInPandas(_replay, RESULT)
+    replayed = both.groupBy("ProviderId", "cluster").applyInPandas(_replay, RESULT)
 
     cols = [f.name for f in RESULT.fields]
     outcomes = (calm_b.select(*cols).unionByName(rej.select(*cols)).unionByName(new.select(*cols))
