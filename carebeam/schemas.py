@@ -206,3 +206,12 @@ WRITE_ROLES: dict[str, list[str]] = {
     "claim_line_items": ["admin", "billing"],
 }
 DELETE_ROLES = ["admin"]
+
+# Source-system table names of the landed datasets.
+SOURCE_TABLE_NAMES = {
+    "Patients": "patients", "Appointments": "appointments", "ProviderTimeSlots": "provider_time_slots",
+    "Invoices": "invoices", "PaymentTransactions": "payment_transactions",
+    "InvoiceAdjustments": "invoice_adjustments", "InsuranceClaims": "insurance_claims",
+    "ClaimLineItems": "claim_line_items", "WorkItems": "work_items", "InboundEvents": "inbound_events",
+    "MedicalRecords": "medical_records",
+}

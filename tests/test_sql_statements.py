@@ -6,6 +6,7 @@ from carebeam.operators import (
     billing,
     changes,
     claims,
+    governance,
     history,
     inbound,
     lifecycle,
@@ -76,6 +77,7 @@ CASES = [
     (change_feed_ingest.change_feed_ingest_job, change_feed_ingest.CHANGE_FEED_INGEST_SQL),
     (inbound_ingest.inbound_event_ingest_job, inbound_ingest.INBOUND_EVENT_INGEST_SQL),
     (dual_write.dual_write_job, dual_write.DUAL_WRITE_SQL),
+    (governance.sensitive_field_coverage_job, governance.SENSITIVE_FIELD_COVERAGE_SQL),
 ]
 
 
