@@ -14,6 +14,9 @@ def one(spark, col, value, dtype="string"):
     return df.select(col(F.col("v")).alias("o")).first()["o"]
 
 
+# The names, e-mails, phone numbers and record numbers below are made up for the test.
+
+
 def test_mask_name_examples(spark):
     cases = {"": ".", "A": "A.", "Al": "Al", "Alice": "A***e", "Zoë": "Z*ë", None: None, "Bo ": "B* "}
     for src, want in cases.items():
@@ -64,7 +67,7 @@ def test_haversine_one_degree(spark):
 
 
 def vincenty(lat1, lon1, lat2, lon2, a=6378137.0, f=1 / 298.257223563):
-    """Reference inverse geodesic by Vincenty's iteration (for the test only)."""
+    """Independent inverse geodesic by Vincenty's iteration (for the test only)."""
     b = (1 - f) * a
     L = math.radians(lon2 - lon1)
     U1, U2 = math.atan((1 - f) * math.tan(math.radians(lat1))), math.atan((1 - f) * math.tan(math.radians(lat2)))
