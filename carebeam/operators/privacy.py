@@ -284,3 +284,11 @@ VISIBLE_PATIENTS_SQL = "SELECT Id, FirstName, LastName FROM patients WHERE false
 VISIBLE_INVOICES_SQL = "SELECT Id, PatientId, Total FROM invoices WHERE false"
 VISIBLE_MEDICAL_RECORDS_SQL = "SELECT Id, PatientId, Sensitivity, RecordType FROM medical_records WHERE false"
 VISIBLE_CLAIMS_SQL = "SELECT 'claim' AS kind, Id, Id AS ClaimId FROM insurance_claims WHERE false"
+MASKED_PATIENT_EXTRACT_SQL = """
+SELECT Id, FirstName, LastName, DateOfBirth, CAST(NULL AS INTEGER) AS AgeYears, MedicalRecordNumber, Gender, Email,
+       Phone, IsActive, CreatedAt, UpdatedAt FROM patients WHERE false
+"""
+ROLE_SCOPED_INVOICE_SUMMARY_SQL = """
+SELECT Id, PatientId, Status, Total, AdjustmentsTotal, PaidAmount, Total AS NetTotal, Total AS Outstanding
+FROM invoices WHERE false
+"""
