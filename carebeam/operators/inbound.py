@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebeam.functions.timeutil import parse_instant, ts_lit
 from carebeam.sources.tables import read_table
 
 KEY = ["SourceSystem", "DedupKey"]
@@ -48,7 +47,7 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: list[str] | No
     key = key or KEY
     fresh = first_per_key(incoming, key)
     has_key = reduce_and([F.col(k).isNotNull() for k in key])
-    keyed_new = fresh.filter(has_key).join(stored.select(*key).filter(has_key).distinct(), key, "left_anti")
+    keyed_new = fresh.filter(has_key).join(stored.select(*key).filter(has_key), key, "left_anti")
     return stored.unionByName(keyed_new.select(*stored.columns)).unionByName(
         fresh.filter(~has_key).select(*stored.columns))
 
@@ -58,13 +57,6 @@ def inbound_dedup_job(spark: SparkSession, base: str) -> DataFrame:
                                                                            "ReceivedAt")
 
 
-def split_stored_incoming(events: DataFrame, boundary: str) -> tuple[DataFrame, DataFrame]:
-    """Rows received before the boundary, and the rest (including null times)."""
-    b = ts_lit(parse_instant(boundary))
-    before = F.coalesce(F.col("ReceivedAt") < b, F.lit(False))
-    return events.filter(before), events.filter(~before)
-
-
 # The deduplication stated in SQL (DuckDB dialect), used to test the job.
 INBOUND_DEDUP_SQL = """
 SELECT Id, SourceSystem, DedupKey, ReceivedAt FROM (

@@ -177,13 +177,13 @@ def partition_cutover(spark: SparkSession, source: DataFrame, target_path: str,
     Returns (one-row report source_count, parent_count, delta; rows copied
     per batch).  Aborts with an error unless delta is 0.
     """
-    from carebeam.sources.snapshots import _fs
+    from carebeam.sources.snapshots import filesystem
     copied = []
 
     schema = StructType(source.schema.fields + [StructField("month", StringType())])
 
     def target() -> DataFrame:
-        fs, p = _fs(spark, target_path)
+        fs, p = filesystem(spark, target_path)
         if fs.exists(p):
             return spark.read.schema(schema).parquet(target_path)
         return spark.createDataFrame([], schema)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for a path on any supported store."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -41,7 +42,7 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Newest committed version folder under root, or None."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return None
     names = sorted(
@@ -57,6 +58,11 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     path = current_version(spark, root)
     if path is None:

@@ -38,8 +38,8 @@ def invalid_reason():
 
 def earlier_seqs(spark: SparkSession, history_root: str, batch_id: int) -> DataFrame | None:
     """The seqs written by batches before batch_id (a replayed batch ignores its own output)."""
-    from carebeam.sources.snapshots import _fs
-    fs, p = _fs(spark, history_root)
+    from carebeam.sources.snapshots import filesystem
+    fs, p = filesystem(spark, history_root)
     if not fs.exists(p):
         return None
     schema = StructType(HISTORY_SCHEMA.fields + [StructField("batch_id", StringType())])

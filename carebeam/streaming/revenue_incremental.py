@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carebeam.functions.timeutil import utc_date
 from carebeam.operators.billing import CHARGE_STATUSES, REFUND_STATUSES, adjustments_per_invoice
 from carebeam.session import scratch_path
-from carebeam.sources.snapshots import _fs
+from carebeam.sources.snapshots import filesystem
 from carebeam.sources.streams import stream_table
 from carebeam.sources.tables import read_table
 from carebeam.streaming.common import batch_path, run_available
@@ -51,7 +51,7 @@ def day_rows(base: DataFrame, paid: DataFrame) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return fs.exists(p)
 
 
