@@ -223,3 +223,32 @@ WHERE CreatedAt IS NULL OR CreatedAt >= TIMESTAMPTZ '2026-02-15 00:00:00+00' - I
 MONTH_PARTITIONED_WRITE_SQL = """
 SELECT Id, ReceivedAt, strftime(ReceivedAt AT TIME ZONE 'UTC', '%Y%m') AS month FROM inbound_events
 """
+
+
+def append_backfill_batch(spark: SparkSession, source: DataFrame, target_path: str, ts_col: str = "ReceivedAt",
+                          batch_limit: int = 100_000, max_age: timedelta | None = None,
+                          as_of: str | datetime = AS_OF) -> int:
+    """Append one backfill batch to the month-partitioned target; returns the
+    number of rows really copied (rows already present are never counted)."""
+    from carebeam.sources.snapshots import exists
+    schema = StructType(source.schema.fields + [StructField("month", StringType())])
+    target = (spark.read.schema(schema).parquet(target_path) if exists(spark, target_path)
+              else spark.createDataFrame([], schema))
+    batch = backfill_batch(source, target, ts_col, batch_limit, max_age, as_of).cache()
+    n = batch.count()
+    if n:
+        batch.write.mode("append").partitionBy("month").parquet(target_path)
+    batch.unpersist()
+    return n
+
+
+def append_tail(spark: SparkSession, source: DataFrame, target_path: str, ts_col: str = "ReceivedAt") -> int:
+    """Append every source row the target lacks, after checking the counts will
+    agree; raises (writing nothing) when they would not.  Returns rows copied."""
+    schema = StructType(source.schema.fields + [StructField("month", StringType())])
+    tail = tail_sync(source, spark.read.schema(schema).parquet(target_path), ts_col).cache()
+    n = tail.count()
+    if n:
+        tail.write.mode("append").partitionBy("month").parquet(target_path)
+    tail.unpersist()
+    return n

@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebeam.operators import changes, claims, history, identity, keys, workflow, workitems
+from carebeam.operators import billing, changes, claims, history, identity, keys, workflow, workitems
 from carebeam.sources.snapshots import append, write_version
 from carebeam.sources.tables import read_table
 
@@ -38,8 +38,10 @@ def run_change_feed_batch(spark: SparkSession, base: str, out_root: str) -> dict
     audit, rejected = history.audit_events(feed)
     append(audit, f"{out_root}/audit_events")
     append(rejected, f"{out_root}/rejected_changes")
+    append(history.patient_audit(feed), f"{out_root}/patient_audit")
     append(history.outbox_enqueue(feed), f"{out_root}/outbox_events")
-    written.update(audit_events=f"{out_root}/audit_events", outbox_events=f"{out_root}/outbox_events")
+    written.update(audit_events=f"{out_root}/audit_events", patient_audit=f"{out_root}/patient_audit",
+                   outbox_events=f"{out_root}/outbox_events")
     return written
 
 
@@ -133,3 +135,20 @@ def run_patient_merge(spark: SparkSession, base: str, merges: DataFrame, out_roo
 def count_rows(spark: SparkSession, written: dict[str, str]) -> dict[str, int]:
     """Row counts of what a runner wrote (for reports and tests)."""
     return {k: spark.read.parquet(v).count() for k, v in written.items()}
+
+
+def run_reconcile_claims(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
+    """Roll claim lines up into a new claim snapshot."""
+    out = billing.reconcile_claims(read_table(spark, base, "insurance_claims"), read_table(spark, base, "claim_line_items"))
+    return {"insurance_claims": write_version(out, f"{out_root}/insurance_claims")}
+
+
+def run_record_keys(spark: SparkSession, base: str, key_table: DataFrame, commands: DataFrame | None, out_root: str,
+                    as_of: str | datetime = AS_OF) -> dict[str, str]:
+    """Give unkeyed records the current key, apply re-encryption commands
+    (Id, new_key_version), and store the record snapshot and the key table."""
+    records, key_table = keys.assign_current_key(read_table(spark, base, "medical_records"), key_table, as_of)
+    if commands is not None:
+        records = keys.mark_reencrypted(records, commands, as_of)
+    return {"medical_records": write_version(records, f"{out_root}/medical_records"),
+            "encryption_keys": write_version(key_table, f"{out_root}/encryption_keys")}

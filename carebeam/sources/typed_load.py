@@ -77,3 +77,25 @@ def migrate_snapshot(old: DataFrame, table: str, as_of: str | datetime = AS_OF)
         return conformed, bad_types
     rejected = conformed.filter(~cond).withColumn("reason", F.lit("unknown enum label"))
     return conformed.filter(cond), rejected
+
+
+def load_typed(spark, path: str, table: str, fmt: str = "parquet", options: dict[str, str] | None = None,
+               as_of: str | datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Read a landed file and conform it to the table's declared layout.
+
+    Text formats are read as text, never with inferred types, so every value
+    reaches `typed_load` and a bad value is quarantined rather than silently
+    nulled: JSON with a declared all-text schema of the table's columns
+    (matched by name), CSV by its header's names with type inference off.
+    Parquet carries its own column types and is read as written.
+    """
+    from pyspark.sql.types import StringType as _S, StructField as _F, StructType as _T
+    reader = spark.read.options(**(options or {}))
+    if fmt == "parquet":
+        raw = reader.parquet(path)
+    elif fmt == "csv":
+        raw = reader.option("inferSchema", "false").csv(path)
+    else:
+        text = _T([_F(f.name, _S()) for f in TABLES[table].fields])
+        raw = reader.schema(text).format(fmt).load(path)
+    return typed_load(raw, table, as_of=as_of)

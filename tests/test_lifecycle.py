@@ -117,3 +117,22 @@ def test_migrate_snapshot_drops_legacy_and_splits_labels(spark):
                                                            "InsuranceInfo string")
     ok2, _ = tl.migrate_snapshot(pat, "patients")
     assert "Address" not in ok2.columns and ok2.first()["IsActive"] is True
+
+
+def test_append_batches_and_tail_count_real_copies(spark, sf001):
+    ev = read_table(spark, sf001, "inbound_events")
+    path = scratch_path(spark, "append-backfill")
+    first = lifecycle.append_backfill_batch(spark, ev, path, batch_limit=500)
+    second = lifecycle.append_backfill_batch(spark, ev, path, batch_limit=500)
+    tail = lifecycle.append_tail(spark, ev, path)
+    assert first == 500 and second == 500 and first + second + tail == ev.count()
+    assert lifecycle.append_tail(spark, ev, path) == 0
+
+
+def test_load_typed_csv_quarantines_bad_values(spark):
+    path = scratch_path(spark, "csv-landing")
+    spark.createDataFrame([("1", "5", "scheduled", "2025-01-01 10:00:00"), ("2", "five", None, "2025-01-01 10:00:00")],
+                          "Id string, PatientId string, Status string, ScheduledAt string").write.option(
+        "header", True).csv(path)
+    ok, bad = tl.load_typed(spark, path, "appointments", fmt="csv", options={"header": "true"})
+    assert [r["Id"] for r in ok.collect()] == [1] and [r["Id"] for r in bad.collect()] == ["2"]
