@@ -120,3 +120,13 @@ UNION ALL
 SELECT Id, SourceSystem, EventType, DedupKey, Status, Payload, ReceivedAt,
        strftime(ReceivedAt AT TIME ZONE 'UTC', '%Y%m') AS month FROM v WHERE DedupKey IS NULL
 """
+
+
+def watermarked_dedup(events: DataFrame, delay: str = "90 days") -> DataFrame:
+    """A bounded-state alternative: keep the first copy per key seen within the
+    watermark delay (`dropDuplicatesWithinWatermark`), keyless rows passing
+    through untouched.  State lives only as long as the delay, and the copy
+    kept is the first one the stream meets, not necessarily the earliest."""
+    keyed = events.filter(F.col("DedupKey").isNotNull()).withWatermark("ReceivedAt", delay) \
+        .dropDuplicatesWithinWatermark(["SourceSystem", "DedupKey"])
+    return keyed.unionByName(events.filter(F.col("DedupKey").isNull()))

@@ -102,3 +102,36 @@ def test_incremental_revenue_equals_full_refresh(spark, odd):
     got = revenue_incremental.current_mart(spark, root)
     want = revenue_mart_refresh_job(spark, odd)
     assert bag(got.select(*want.columns)) == bag(want)
+
+
+def test_dead_letter_route_stream(spark):
+    from carebeam.streaming import dead_letters
+    src = scratch_path(spark, "outbox-src")
+    rows = [(i, "e", "Patient", 1, "{}", ["pending", "failed"][i % 2], i % 13, None, None) for i in range(40)]
+    spark.createDataFrame(rows, "Id long, EventType string, AggregateType string, AggregateId long, Payload string, "
+                                "Status string, RetryCount int, ErrorMessage string, CorrelationId string") \
+        .repartition(4).write.parquet(src)
+    updates = spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(src)
+    root = scratch_path(spark, "outbox-out")
+    run_available(dead_letters.start(updates, root, f"{root}/_checkpoint"))
+    letters = {r["OriginalEventId"] for r in spark.read.parquet(f"{root}/dead_letters").collect()}
+    assert letters == {i for i in range(40) if i % 2 == 1 and i % 13 >= 10}
+    assert spark.read.parquet(f"{root}/outbox").count() == 40 - len(letters)
+
+
+def test_watermarked_dedup_keeps_one_per_key(spark, sf001):
+    ev = read_table(spark, sf001, "inbound_events")
+    src = scratch_path(spark, "wm-src")
+    ev.write.parquet(os.path.join(src, "inbound_events.parquet"))
+    from carebeam.sources.streams import stream_table
+    stream = inbound_ingest.watermarked_dedup(stream_table(spark, src, "inbound_events"), "3650 days")
+    root = scratch_path(spark, "wm-out")
+    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/_ck").trigger(
+        availableNow=True).start(f"{root}/out")
+    run_available(q)
+    out = spark.read.parquet(f"{root}/out")
+    keyed = out.filter("DedupKey IS NOT NULL")
+    assert keyed.count() == keyed.select("SourceSystem", "DedupKey").distinct().count()
+    assert keyed.select("SourceSystem", "DedupKey").distinct().count() == ev.filter(
+        "DedupKey IS NOT NULL").select("SourceSystem", "DedupKey").distinct().count()
+    assert out.filter("DedupKey IS NULL").count() == ev.filter("DedupKey IS NULL").count()
