@@ -180,6 +180,8 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
         base = pending.withColumn("pcx", cell(F.col("plon"), cell_size)).withColumn(
             "pcy", cell(F.col("plat"), cell_size))
         if full:
+            # Exact fallback for the few probes no square could prove: every
+            # facility is a candidate (reached only after the rings cover the globe).
             cand = base.crossJoin(fac)
         else:
             cells = (base.withColumn("dx", F.explode(offs)).withColumn("dy", F.explode(offs))

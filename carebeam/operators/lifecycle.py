@@ -135,11 +135,18 @@ def backfill_batch(source: DataFrame, target: DataFrame, ts_col: str = "Received
     return with_month(batch, ts_col)
 
 
+def _side_counts(**sides: DataFrame) -> DataFrame:
+    """One row with the row count of each named input, from one aggregate over a tagged union."""
+    tagged = None
+    for name, df in sides.items():
+        t = df.select(F.lit(name).alias("_side"))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    return tagged.agg(*[F.count_if(F.col("_side") == name).alias(name) for name in sides])
+
+
 def backfill_progress(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row: total source rows and rows copied to the target."""
-    s = source.agg(F.count(F.lit(1)).alias("total"))
-    t = target.agg(F.count(F.lit(1)).alias("copied"))
-    return s.join(t, how="cross")
+    return _side_counts(total=source, copied=target)
 
 
 def verify_sync(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -161,9 +168,7 @@ def tail_sync(source: DataFrame, target: DataFrame, ts_col: str = "ReceivedAt")
     the target holds rows the source lacks, or repeats an Id).
     """
     tail = tail_rows(source, target, ts_col)
-    counts = source.agg(F.count(F.lit(1)).alias("s")).join(
-        target.agg(F.count(F.lit(1)).alias("t")), how="cross").join(
-        tail.agg(F.count(F.lit(1)).alias("m")), how="cross").first()
+    counts = _side_counts(s=source, t=target, m=tail.drop("month")).first()
     if counts["t"] + counts["m"] != counts["s"]:
         raise RuntimeError(f"cutover aborted: source {counts['s']} != target {counts['t']} + tail {counts['m']}")
     return tail
