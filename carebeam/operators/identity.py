@@ -111,6 +111,8 @@ def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str =
     for name, df in tables.items():
         if name != "patients" and "PatientId" in df.columns:
             out[name] = repoint(df, "PatientId", roots)
+    if "medical_records" in tables:
+        out["record_audit"] = moved_record_audit(tables["medical_records"], roots, user, as_of)
     now = ts_lit(as_of)
     lose = roots.select(F.col("PatientId").alias("_l")).withColumn("_hit", F.lit(True))
     pj = patients.join(lose, patients["Id"] == lose["_l"], "left")
@@ -133,3 +135,16 @@ def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str =
     out["rejected"] = rejected.unionByName(not_live)
     out["roots"] = roots
     return out
+
+
+def moved_record_audit(records: DataFrame, roots: DataFrame, user: str, as_of: str | datetime = AS_OF) -> DataFrame:
+    """One medical-record audit row (an update) per record moved to a winner."""
+    from carebeam.operators.history import medical_record_audit
+    r = roots.select(F.col("PatientId").alias("_loser"), F.col("RootId").alias("_root"))
+    moved = records.join(r, records["PatientId"] == r["_loser"])
+    img = ["Id", "RecordType", "KeyVersion", "Sensitivity", "ContentHash"]
+    old = F.struct(*[F.col(c) for c in img], F.col("PatientId"))
+    new = F.struct(*[F.col(c) for c in img], F.col("_root").alias("PatientId"))
+    changes = moved.select(F.lit("UPDATE").alias("op"), F.lit(user).alias("user_id"), ts_lit(as_of).alias("changed_at"),
+                           old.alias("old"), new.alias("new"))
+    return medical_record_audit(changes)

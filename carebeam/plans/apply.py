@@ -124,7 +124,7 @@ def run_patient_merge(spark: SparkSession, base: str, merges: DataFrame, out_roo
     out = identity.merge_patients(tables, merges, user=user, as_of=as_of, pairs=pairs)
     written = {}
     for name, df in out.items():
-        if name in ("audit", "rejected"):
+        if name in ("audit", "record_audit", "rejected"):
             append(df, f"{out_root}/{name}")
             written[name] = f"{out_root}/{name}"
         else:

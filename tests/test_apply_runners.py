@@ -36,3 +36,15 @@ def test_workitem_commands_keep_every_item(spark, odd):
     root = scratch_path(spark, "apply-wi")
     written = apply.run_workitem_commands(spark, odd, root)
     assert spark.read.parquet(written["work_items"]).count() == read_table(spark, odd, "work_items").count()
+
+
+def test_patient_merge_runner(spark, odd):
+    root = scratch_path(spark, "apply-merge")
+    pats = read_table(spark, odd, "patients").filter("DeletedAt IS NULL").orderBy("Id").limit(4).collect()
+    merges = spark.createDataFrame([(pats[0]["Id"], pats[1]["Id"]), (pats[2]["Id"], pats[3]["Id"])],
+                                   "LoserId long, WinnerId long")
+    written = apply.run_patient_merge(spark, odd, merges, root, user="merge-test")
+    patients = spark.read.parquet(written["patients"])
+    gone = {r["Id"] for r in patients.filter("DeletedBy = 'merge-test'").collect()}
+    assert gone == {pats[0]["Id"], pats[2]["Id"]}
+    assert spark.read.parquet(written["audit"]).count() == 4

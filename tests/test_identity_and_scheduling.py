@@ -132,3 +132,14 @@ def test_slot_overlaps_example(spark):
     ])
     got = {(r["SlotId1"], r["SlotId2"]) for r in quality.slot_overlaps(s).collect()}
     assert got == {(1, 3), (2, 3), (4, 5)}
+
+
+def test_merge_audits_moved_records(spark):
+    tables = {
+        "patients": make(spark, "patients", [{"Id": 1}, {"Id": 2}]),
+        "medical_records": make(spark, "medical_records", [{"Id": 7, "PatientId": 1, "KeyVersion": 3},
+                                                           {"Id": 8, "PatientId": 2}]),
+    }
+    out = identity.merge_patients(tables, spark.createDataFrame([(1, 2)], "LoserId long, WinnerId long"), user="t")
+    rows = out["record_audit"].collect()
+    assert [(r["EntityId"], r["Action"], r["patient_id"], r["key_version_old"]) for r in rows] == [(7, "update", 2, 3)]
