@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from carebeam.functions.geo import (
+    MIN_METERS_PER_DEGREE_LAT,
     bbox_columns,
     bbox_strict,
     cell,
@@ -152,10 +153,11 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
     active facilities on the WGS84 spheroid; ties go to the lower FacilityId.
 
     probes is (Id, Longitude, Latitude); facilities is (Id, Geom, IsActive).
-    Round r searches the (2r+1)^2 cells around each probe.  A probe is done
-    when it has k candidates and its k-th distance is within the lower bound
-    for any facility outside the searched square; the rest go to the next
-    round with r doubled, on a checkpointed (lineage-cut) probe set.
+    Round r searches the (2r+1)^2 cells around each probe (longitude cells
+    wrap around the antimeridian).  A probe is done when it has k candidates
+    and its k-th distance is within the lower bound for any facility outside
+    the searched square; the rest go to the next round with r doubled.  Each
+    round's ranking is written to the shared folder, cutting the lineage.
     """
     shared_dir(spark)
     fac = (facilities.filter(F.col("IsActive") & F.col("Geom").isNotNull())
@@ -167,26 +169,37 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
         return spark.createDataFrame([], "ProbeId bigint, rank int, FacilityId bigint, DistanceMeters double")
     if cell_size is None:
         cell_size = auto_cell_size(stats, k)
-    fac = fac.withColumn("cx", cell(F.col("flon"), cell_size)).withColumn("cy", cell(F.col("flat"), cell_size))
+    # Longitude cells wrap around the antimeridian, so their width divides 360 exactly.
+    n_lon = max(1, int(360 // cell_size))
+    lon_w, lat_h = 360.0 / n_lon, float(cell_size)
+    n_lat = int(180 // lat_h) + 2
+
+    def lon_cell(c):
+        return F.pmod(F.floor((c + F.lit(180.0)) / F.lit(lon_w)).cast("long"), F.lit(n_lon))
+
+    def lat_cell(c):
+        return F.floor(c / F.lit(lat_h)).cast("long")
+
+    fac = fac.withColumn("cx", lon_cell(F.col("flon"))).withColumn("cy", lat_cell(F.col("flat")))
     pending = (probes.filter(F.col("Longitude").isNotNull() & F.col("Latitude").isNotNull())
                .select(F.col("Id").alias("ProbeId"), F.col("Longitude").cast("double").alias("plon"),
                        F.col("Latitude").cast("double").alias("plat")))
-    total_cells = int(360 / cell_size) + 1
     radius = 1
     done_parts = []
     for _ in range(max_rounds):
-        full = radius >= total_cells
-        offs = F.sequence(F.lit(-radius), F.lit(radius))
-        base = pending.withColumn("pcx", cell(F.col("plon"), cell_size)).withColumn(
-            "pcy", cell(F.col("plat"), cell_size))
+        all_lon = 2 * radius + 1 >= n_lon
+        full = all_lon and 2 * radius + 1 >= n_lat
+        base = pending.withColumn("pcx", lon_cell(F.col("plon"))).withColumn("pcy", lat_cell(F.col("plat")))
         if full:
             # Exact fallback for the few probes no square could prove: every
             # facility is a candidate (reached only after the rings cover the globe).
             cand = base.crossJoin(fac)
         else:
-            cells = (base.withColumn("dx", F.explode(offs)).withColumn("dy", F.explode(offs))
-                     .withColumn("cx", F.col("pcx") + F.col("dx")).withColumn("cy", F.col("pcy") + F.col("dy"))
-                     .drop("dx", "dy"))
+            offs = F.sequence(F.lit(-radius), F.lit(radius))
+            lon_cells = (F.sequence(F.lit(0), F.lit(n_lon - 1)) if all_lon
+                         else F.transform(offs, lambda o: F.pmod(F.col("pcx") + o, F.lit(n_lon))))
+            cells = (base.withColumn("cx", F.explode(lon_cells))
+                     .withColumn("cy", F.explode(F.transform(offs, lambda o: F.col("pcy") + o))))
             cand = cells.join(fac, ["cx", "cy"])
         d = with_spheroid_m(cand, "plat", "plon", "flat", "flon", "DistanceMeters")
         if full:
@@ -196,15 +209,18 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
             break
         # Lower bound for anything outside the searched square, from the probe's
         # distance (degrees) to the square's edges; computed before the shuffle so
-        # only narrow rows cross it.
-        west = (F.col("pcx") - radius) * F.lit(cell_size)
-        east = (F.col("pcx") + radius + 1) * F.lit(cell_size)
-        south = (F.col("pcy") - radius) * F.lit(cell_size)
-        north = (F.col("pcy") + radius + 1) * F.lit(cell_size)
-        dlon = F.least(F.col("plon") - west, east - F.col("plon"))
+        # only narrow rows cross it.  When the square spans every longitude, only
+        # its north and south edges bound the search.
+        south = (F.col("pcy") - radius) * F.lit(lat_h)
+        north = (F.col("pcy") + radius + 1) * F.lit(lat_h)
         dlat = F.least(F.col("plat") - south, north - F.col("plat"))
-        narrow = d.select("ProbeId", "FacilityId", "DistanceMeters",
-                          meters_lower_bound(F.col("plat"), dlat, dlon).alias("lb"))
+        if all_lon:
+            lb = F.lit(0.99) * dlat * F.lit(MIN_METERS_PER_DEGREE_LAT)
+        else:
+            into = (F.col("plon") + F.lit(180.0)) - F.floor((F.col("plon") + F.lit(180.0)) / F.lit(lon_w)) * F.lit(lon_w)
+            dlon = F.least(into, F.lit(lon_w) - into) + F.lit(radius * lon_w)
+            lb = meters_lower_bound(F.col("plat"), dlat, dlon)
+        narrow = d.select("ProbeId", "FacilityId", "DistanceMeters", lb.alias("lb"))
         w = Window.partitionBy("ProbeId").orderBy(F.col("DistanceMeters"), F.col("FacilityId"))
         ranked = narrow.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         whole = Window.partitionBy("ProbeId")

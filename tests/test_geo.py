@@ -87,3 +87,22 @@ def test_patient_distance_and_missing_points(spark):
     pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4)], "patient_a long, patient_b long")
     got = {(r["patient_a"], r["patient_b"]): r["distance_km"] for r in geo.patient_distances(pairs, pts).collect()}
     assert round(got[(1, 2)], 3) == 111.195 and got[(1, 3)] is None and got[(1, 4)] is None
+
+
+def test_nearest_facilities_across_the_antimeridian(spark):
+    rnd = random.Random(9)
+    fac = [(i, rnd.choice([rnd.uniform(170, 180), rnd.uniform(-180, -170)]), rnd.uniform(-10, 10), True)
+           for i in range(1, 60)]
+    fac += [(100, 179.99, 0.0, True), (101, -10.0, 0.0, True)]
+    probes = [(1, -179.99, 0.0), (2, 179.5, 5.0), (3, -170.5, -9.0), (4, 0.0, 80.0)]
+    fdf = spark.createDataFrame(fac, "Id long, lon double, lat double, IsActive boolean").select(
+        "Id", "IsActive", F.struct("lon", "lat").alias("Geom"))
+    pdf = spark.createDataFrame(probes, "Id long, Longitude double, Latitude double")
+    got = {}
+    for r in geo.nearest_facilities(spark, pdf, fdf, k=3, cell_size=0.5).collect():
+        got.setdefault(r["ProbeId"], []).append((r["rank"], r["FacilityId"], r["DistanceMeters"]))
+    for pid, lon, lat in probes:
+        truth = sorted((vincenty(lat, lon, f[2], f[1]), f[0]) for f in fac)[:3]
+        mine = sorted(got[pid])
+        assert [m[1] for m in mine] == [t[1] for t in truth], (pid, mine, truth)
+    assert sorted(got[1])[0][1] == 100
