@@ -215,14 +215,14 @@ def partition_cutover(spark: SparkSession, source: DataFrame, target_path: str,
 
 RETENTION_REPORT_SQL = """
 SELECT 'InboundEvents' AS table_name,
-       count(*) FILTER (WHERE CreatedAt < TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY) AS deleted_count,
-       TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY AS cutoff
+       count(*) FILTER (WHERE CreatedAt < TIMESTAMPTZ '2025-11-17 00:00:00+00') AS deleted_count,
+       TIMESTAMPTZ '2025-11-17 00:00:00+00' AS cutoff
 FROM inbound_events
 """
 
 RETENTION_PURGE_SQL = """
 SELECT Id, CreatedAt FROM inbound_events
-WHERE CreatedAt IS NULL OR CreatedAt >= TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY
+WHERE CreatedAt IS NULL OR CreatedAt >= TIMESTAMPTZ '2025-11-17 00:00:00+00'
 """
 
 MONTH_PARTITIONED_WRITE_SQL = """

@@ -47,7 +47,7 @@ def retention_enforcement_job(spark: SparkSession, base: str, as_of: str | datet
 # The enforcement report stated in SQL (DuckDB dialect), used to test the job.
 RETENTION_ENFORCEMENT_SQL = """
 SELECT 'InboundEvents' AS table_name,
-       count(*) FILTER (WHERE CreatedAt < TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY) AS deleted_count,
-       TIMESTAMPTZ '2026-02-15 00:00:00+00' - INTERVAL 90 DAY AS cutoff
+       count(*) FILTER (WHERE CreatedAt < TIMESTAMPTZ '2025-11-17 00:00:00+00') AS deleted_count,
+       TIMESTAMPTZ '2025-11-17 00:00:00+00' AS cutoff
 FROM inbound_events
 """
