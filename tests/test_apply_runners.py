@@ -48,3 +48,45 @@ def test_patient_merge_runner(spark, odd):
     gone = {r["Id"] for r in patients.filter("DeletedBy = 'merge-test'").collect()}
     assert gone == {pats[0]["Id"], pats[2]["Id"]}
     assert spark.read.parquet(written["audit"]).count() == 4
+
+
+def test_remaining_runners_write_their_outputs(spark, odd):
+    import datetime as dt
+
+    from carebeam.operators import keys
+    root = scratch_path(spark, "apply-rest")
+    defs = spark.createDataFrame([(1, "d", "appointment", True)], "Id int, Name string, EntityType string, IsDefault boolean")
+    wf = apply.run_workflows(spark, odd, defs, f"{root}/wf")
+    assert spark.read.parquet(wf["workflow_instances"]).count() > 0
+    assert spark.read.parquet(f"{root}/wf/workflow_state_history").count() > 0
+
+    claims_df = read_table(spark, odd, "insurance_claims")
+    cmds = claims_df.filter("Id % 7 = 0").select(
+        F.col("Id").alias("seq"), F.col("Id").alias("ClaimId"), F.lit("CO-97").alias("code"),
+        F.lit(None).cast("string").alias("free_text"), F.lit("u").alias("user_id"),
+        F.lit(None).cast("timestamp").alias("changed_at"))
+    den = apply.run_claim_denials(spark, odd, cmds, f"{root}/den")
+    snap = spark.read.parquet(den["insurance_claims"])
+    assert snap.count() == claims_df.count()
+    assert snap.filter("Id % 7 = 0").filter("Status <> 'denied'").count() == 0
+
+    utc = dt.timezone.utc
+    key_rows = keys.key_table(spark, [(1, "a", "retired", None, dt.datetime(2023, 1, 1, tzinfo=utc), None, None),
+                                      (4, "b", "active", None, dt.datetime(2025, 1, 1, tzinfo=utc), None, None),
+                                      (5, "c", "pending", None, None, None, None)])
+    rot = apply.run_key_rotation(spark, odd, key_rows, 5, f"{root}/keys")
+    st = {r["KeyVersion"]: r["Status"] for r in spark.read.parquet(rot["encryption_keys"]).collect()}
+    assert st == {1: "retired", 4: "retiring", 5: "active"}
+    rk = apply.run_record_keys(spark, odd, key_rows, None, f"{root}/rk")
+    assert spark.read.parquet(rk["medical_records"]).filter("KeyVersion IS NULL").count() == 0
+
+    rc = apply.run_reconcile_claims(spark, odd, f"{root}/rc")
+    assert spark.read.parquet(rc["insurance_claims"]).count() == claims_df.count()
+
+    denied = claims_df.filter("Status = 'denied'").select(
+        F.col("Id").alias("seq"), F.lit("insurance_claim").alias("EntityType"), F.col("Id").alias("EntityId"),
+        F.lit("denial_review").alias("Type"), F.lit("high").alias("priority"), F.lit(86400).alias("sla_seconds"),
+        F.lit(None).cast("string").alias("assigned_to"), F.lit(None).cast("string").alias("metadata"))
+    wi = apply.run_work_item_upsert(spark, odd, denied, f"{root}/wi")
+    items = spark.read.parquet(wi["work_items"])
+    assert items.select("Id").distinct().count() == items.count()
