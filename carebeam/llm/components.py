@@ -1,0 +1,44 @@
+"""Connected components of a link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carebeam.session import materialize
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    """Every link from both ends."""
+    return links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """node and component (its smallest node) for every node of the links (a, b: numbers).
+
+    Alternates two steps until nothing changes: each node hands its smallest
+    neighbour to the larger ones, then to the smaller ones.  That ends after
+    about the logarithm of the longest chain.  Smallest neighbours are
+    aggregated before they are joined back, so a node with very many links
+    needs no task of its own.  Each round is written to the shared folder.
+    """
+    links = materialize(links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        both = _ends(links)
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = (both.join(least, "a").where(F.col("b") > F.col("a"))
+                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a")
+                 .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
+                                           F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
+                 .select("l.*").where(F.col("a") != F.col("b")).distinct())
+        links = materialize(small, "links")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
