@@ -209,3 +209,9 @@ def find_contamination_job(spark: SparkSession, folder: str) -> DataFrame:
                                spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """docs without the rows whose doc_id is contaminated; all columns stay."""
+    found = materialize(find_contamination(docs, benchmark).where("contaminated").select("doc_id").distinct(), "contaminated")
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

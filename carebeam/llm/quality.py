@@ -134,3 +134,15 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(spark.read.parquet(f"{folder}/documents.parquet"), training_labels(spark, folder))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """The rows of docs that score_quality would predict to be good, with all their columns."""
+    model = fit_discriminant(with_statistics(docs), labels, shrinkage)
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        stats = np.array([text_statistics(t) for t in texts]).reshape(-1, len(STATISTICS))
+        return pd.Series(model.scores(stats) >= threshold)
+
+    return docs.where(good(F.coalesce("text", F.lit(""))))

@@ -26,8 +26,11 @@ from carebeam.session import materialize
 THRESHOLD = 0.7
 #: Labelled documents that the classifier is fitted on, at most.
 TRAINING_ROWS = 20_000
-#: Learned insults, at most: those that tell most.
-LEXICON_WORDS = 5000
+#: Words that are weighed as insults, at most: the most frequent of those that toxic documents favour.
+LEXICON_WORDS = 20_000
+#: Evidence that a word needs, and what a document still counts for once one of its words is chosen.
+LEAST_GAIN = 14.0
+EXPLAINED = 0.5
 #: Words after which a negation or an address no longer counts.
 REACH = 3
 
@@ -119,8 +122,36 @@ def word_classes(insults: list[str]) -> dict[str, str]:
     return {w: "insult" for w in insults} | {w: k for k, words in WORD_CLASSES.items() for w in words.split()}
 
 
+def choose_insults(toxic: list[list[str]], clean: dict[str, int], clean_rows: int, toxic_rows: int) -> list[str]:
+    """Words that best tell toxic documents apart, by a likelihood ratio, one after the other.
+
+    toxic holds each toxic document's candidates, clean the number of clean
+    documents with each.  A document counts for less once a chosen word
+    explains it.  Else all words of a toxic text with many copies would pass
+    for insults.
+    """
+    words = sorted(clean)
+    number = {w: i for i, w in enumerate(words)}
+    word = np.array([number[w] for found in toxic for w in found], dtype=np.int64)
+    doc = np.repeat(np.arange(len(toxic)), [len(found) for found in toxic])
+    c, share = np.array([clean[w] for w in words], dtype=float), toxic_rows / (clean_rows + toxic_rows)
+    weight, chosen = np.ones(len(toxic)), []
+    open_ = np.ones(len(words), dtype=bool)
+    while open_.any():
+        t = np.bincount(word, weights=weight[doc], minlength=len(words)) + 1e-9
+        gain = 2 * (t * np.log(t / ((t + c) * share)) + c * np.log(np.maximum(c, 1e-9) / ((t + c) * (1 - share))))
+        gain[~open_ | (t / toxic_rows < 8 * (c + 0.2) / clean_rows)] = 0
+        best = int(gain.argmax())
+        if gain[best] < LEAST_GAIN:
+            break
+        chosen.append(words[best])
+        open_[best] = False
+        weight[doc[word == best]] *= EXPLAINED
+    return chosen
+
+
 def learn_insults(sample: DataFrame) -> list[str]:
-    """Words that toxic documents have far more often than others, by a likelihood ratio; sample has text and label."""
+    """Words that mark toxic documents; sample has text and label."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,23 +161,26 @@ def learn_insults(sample: DataFrame) -> list[str]:
             words = list(seen[0].keys() | seen[1].keys())
             yield pd.DataFrame({"word": words, "clean": [seen[0][w] for w in words], "toxic": [seen[1][w] for w in words]})
 
+    sample = sample.select("text", "label").dropDuplicates()
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     clean, toxic = totals.get(0, 0), totals.get(1, 0)
     if not clean or not toxic:
         return []
-    words = (sample.select("text", "label").mapInPandas(count, "word string, clean long, toxic long")
-             .groupBy("word").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t")))
-    share = F.lit(toxic / (clean + toxic))
-    both = F.col("c") + F.col("t")
-    # Twice the log-likelihood ratio of the word's own toxic share against the overall one.
-    gain = 2 * (F.col("t") * F.log(F.col("t") / (both * share))
-                + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (both * (1 - share)))).otherwise(0))
-    found = (words.where((F.col("t") >= 4) & (F.col("t") / toxic > 8 * (F.col("c") + 0.2) / clean)).withColumn("gain", gain)
-             .where("gain > 16").orderBy(F.desc("gain"), "word").limit(LEXICON_WORDS))
-    return [r["word"] for r in found.collect()]
-
-
-def fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 30) -> np.ndarray:
+    ratio = (F.col("t") / toxic) / ((F.col("c") + 0.2) / clean)
+    words = (sample.mapInPandas(count, "word string, clean long, toxic long")
+             .groupBy("word").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
+             .where((F.col("t") >= 4) & (ratio > 8)).orderBy(F.desc("t"), "word").limit(LEXICON_WORDS))
+    candidates = {r["word"]: r["c"] for r in words.collect()}
+
+    @F.pandas_udf("array<string>")
+    def present(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: sorted(candidates.keys() & set(TOKENS.findall(t.lower()))))
+
+    found = sample.where("label = 1").select(present("text").alias("words")).collect()  # a part of the sample's words
+    return choose_insults([r["words"] for r in found], candidates, clean, toxic)
+
+
+def fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
     """Logistic regression by Newton steps; the last weight is the constant."""
     x = np.column_stack([x, np.ones(len(x))])
     penalty = ridge * np.eye(x.shape[1])
