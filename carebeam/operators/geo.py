@@ -30,7 +30,6 @@ from carebeam.functions.geo import (
 from carebeam.session import materialize, shared_dir
 
 AREA_GEOM = ArrayType(ArrayType(ArrayType(ArrayType(DoubleType()))))
-MAX_BROADCAST_AREAS = 200_000
 
 
 def facility_geometry(facilities: DataFrame) -> DataFrame:
@@ -91,8 +90,7 @@ def facility_coverage(facilities: DataFrame, areas: DataFrame, inside_only: bool
                       cell_size: float = 1.0) -> DataFrame:
     """Every (facility, area) pair where both have geometry, with names and Inside.
 
-    The full listing is facilities x areas by definition; the area side is
-    a dimension and is broadcast only after its row count is checked.  With
+    The full listing is facilities x areas by definition.  With
     inside_only the grid join returns just the containing pairs.
     """
     f = facilities.filter(F.col("Geom").isNotNull()).select(
@@ -107,8 +105,7 @@ def facility_coverage(facilities: DataFrame, areas: DataFrame, inside_only: bool
         return hits.join(f.select("FacilityId", "FacilityName"), hits["AddressId"] == f["FacilityId"]).select(
             "FacilityId", "FacilityName", "ServiceAreaId", F.col("Name").alias("ServiceAreaName"),
             F.lit(True).alias("Inside"))
-    small = a.count() <= MAX_BROADCAST_AREAS
-    j = f.crossJoin(F.broadcast(a) if small else a)
+    j = f.crossJoin(a)
     x, y = F.col("pt.lon"), F.col("pt.lat")
     inside = bbox_strict(x, y) & strictly_inside(F.col("area"), x, y)
     return j.select("FacilityId", "FacilityName", "ServiceAreaId", "ServiceAreaName", inside.alias("Inside"))
@@ -148,16 +145,17 @@ def auto_cell_size(stats, k: int) -> float:
 
 
 def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataFrame, k: int = 10,
-                       cell_size: float | None = None, max_rounds: int = 16) -> DataFrame:
+                       cell_size: float | None = None) -> DataFrame:
     """(ProbeId, rank, FacilityId, DistanceMeters): each probe's k nearest
     active facilities on the WGS84 spheroid; ties go to the lower FacilityId.
 
     probes is (Id, Longitude, Latitude); facilities is (Id, Geom, IsActive).
-    Round r searches the (2r+1)^2 cells around each probe (longitude cells
-    wrap around the antimeridian).  A probe is done when it has k candidates
-    and its k-th distance is within the lower bound for any facility outside
-    the searched square; the rest go to the next round with r doubled.  Each
-    round's ranking is written to the shared folder, cutting the lineage.
+    Each round searches the 3x3 cells around each probe (longitude cells wrap
+    around the antimeridian).  A probe is done when it has k candidates and its
+    k-th distance is within the lower bound for any facility outside those
+    cells; the rest go to the next round with cells twice as wide, at last so
+    wide that they hold every facility.  Each round's ranking is written to the
+    shared folder, cutting the lineage.
     """
     shared_dir(spark)
     fac = (facilities.filter(F.col("IsActive") & F.col("Geom").isNotNull())
@@ -169,56 +167,38 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
         return spark.createDataFrame([], "ProbeId bigint, rank int, FacilityId bigint, DistanceMeters double")
     if cell_size is None:
         cell_size = auto_cell_size(stats, k)
-    # Longitude cells wrap around the antimeridian, so their width divides 360 exactly.
-    n_lon = max(1, int(360 // cell_size))
-    lon_w, lat_h = 360.0 / n_lon, float(cell_size)
-    n_lat = int(180 // lat_h) + 2
-
-    def lon_cell(c):
-        return F.pmod(F.floor((c + F.lit(180.0)) / F.lit(lon_w)).cast("long"), F.lit(n_lon))
-
-    def lat_cell(c):
-        return F.floor(c / F.lit(lat_h)).cast("long")
-
-    fac = fac.withColumn("cx", lon_cell(F.col("flon"))).withColumn("cy", lat_cell(F.col("flat")))
     pending = (probes.filter(F.col("Longitude").isNotNull() & F.col("Latitude").isNotNull())
                .select(F.col("Id").alias("ProbeId"), F.col("Longitude").cast("double").alias("plon"),
                        F.col("Latitude").cast("double").alias("plat")))
-    radius = 1
     done_parts = []
-    for _ in range(max_rounds):
-        all_lon = 2 * radius + 1 >= n_lon
-        full = all_lon and 2 * radius + 1 >= n_lat
-        base = pending.withColumn("pcx", lon_cell(F.col("plon"))).withColumn("pcy", lat_cell(F.col("plat")))
-        if full:
-            # Exact fallback for the few probes no square could prove: every
-            # facility is a candidate (reached only after the rings cover the globe).
-            cand = base.crossJoin(fac)
-        else:
-            offs = F.sequence(F.lit(-radius), F.lit(radius))
-            lon_cells = (F.sequence(F.lit(0), F.lit(n_lon - 1)) if all_lon
-                         else F.transform(offs, lambda o: F.pmod(F.col("pcx") + o, F.lit(n_lon))))
-            cells = (base.withColumn("cx", F.explode(lon_cells))
-                     .withColumn("cy", F.explode(F.transform(offs, lambda o: F.col("pcy") + o))))
-            cand = cells.join(fac, ["cx", "cy"])
+    while True:
+        # Longitude cells wrap around the antimeridian, so their width divides 360 exactly.
+        n_lon = max(1, int(360 // cell_size))
+        lon_w, lat_h = 360.0 / n_lon, float(cell_size)
+        all_lon = n_lon <= 3
+        everything = all_lon and lat_h >= 90
+        lon_cell = lambda c: F.pmod(F.floor((c + F.lit(180.0)) / F.lit(lon_w)).cast("long"), F.lit(n_lon))
+        lat_cell = lambda c: F.floor(c / F.lit(lat_h)).cast("long")
+        around = F.sequence(F.lit(-1), F.lit(1))
+        lon_cells = (F.sequence(F.lit(0), F.lit(n_lon - 1)) if all_lon
+                     else F.transform(around, lambda o: F.pmod(F.col("pcx") + o, F.lit(n_lon))))
+        cells = (pending.withColumn("pcx", lon_cell(F.col("plon"))).withColumn("pcy", lat_cell(F.col("plat")))
+                 .withColumn("cx", F.explode(lon_cells))
+                 .withColumn("cy", F.explode(F.transform(around, lambda o: F.col("pcy") + o))))
+        cand = cells.join(fac.withColumn("cx", lon_cell(F.col("flon"))).withColumn("cy", lat_cell(F.col("flat"))), ["cx", "cy"])
         d = with_spheroid_m(cand, "plat", "plon", "flat", "flon", "DistanceMeters")
-        if full:
-            w = Window.partitionBy("ProbeId").orderBy(F.col("DistanceMeters"), F.col("FacilityId"))
-            ranked = d.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            done_parts.append(ranked.select("ProbeId", "rank", "FacilityId", "DistanceMeters"))
-            break
         # Lower bound for anything outside the searched square, from the probe's
         # distance (degrees) to the square's edges; computed before the shuffle so
         # only narrow rows cross it.  When the square spans every longitude, only
         # its north and south edges bound the search.
-        south = (F.col("pcy") - radius) * F.lit(lat_h)
-        north = (F.col("pcy") + radius + 1) * F.lit(lat_h)
+        south = (F.col("pcy") - 1) * F.lit(lat_h)
+        north = (F.col("pcy") + 2) * F.lit(lat_h)
         dlat = F.least(F.col("plat") - south, north - F.col("plat"))
         if all_lon:
             lb = F.lit(0.99) * dlat * F.lit(MIN_METERS_PER_DEGREE_LAT)
         else:
             into = (F.col("plon") + F.lit(180.0)) - F.floor((F.col("plon") + F.lit(180.0)) / F.lit(lon_w)) * F.lit(lon_w)
-            dlon = F.least(into, F.lit(lon_w) - into) + F.lit(radius * lon_w)
+            dlon = F.least(into, F.lit(lon_w) - into) + F.lit(lon_w)
             lb = meters_lower_bound(F.col("plat"), dlat, dlon)
         narrow = d.select("ProbeId", "FacilityId", "DistanceMeters", lb.alias("lb"))
         w = Window.partitionBy("ProbeId").orderBy(F.col("DistanceMeters"), F.col("FacilityId"))
@@ -226,16 +206,16 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
         whole = Window.partitionBy("ProbeId")
         n = F.count(F.lit(1)).over(whole)
         dk = F.max("DistanceMeters").over(whole)
-        proven = ((n >= F.lit(min(k, n_fac))) & (dk <= F.col("lb"))) | (n >= F.lit(n_fac))
+        proven = F.lit(everything) | ((n >= F.lit(min(k, n_fac))) & (dk <= F.col("lb"))) | (n >= F.lit(n_fac))
         ranked = ranked.withColumn("proven", proven).select(
             "ProbeId", "rank", "FacilityId", "DistanceMeters", "proven")
         ranked = materialize(ranked, "nearest-round")
         done_parts.append(ranked.filter("proven").select("ProbeId", "rank", "FacilityId", "DistanceMeters"))
         # Everything not proven goes on, including probes that had no candidate at all.
         pending = pending.join(ranked.filter("proven").select("ProbeId"), "ProbeId", "left_anti")
-        if pending.limit(1).count() == 0:
+        if everything or pending.limit(1).count() == 0:
             break
-        radius *= 2
+        cell_size *= 2
     out = done_parts[0]
     for p in done_parts[1:]:
         out = out.unionByName(p)

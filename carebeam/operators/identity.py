@@ -96,7 +96,8 @@ def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str =
     Both patients must be live and distinct, or the merge is rejected.
     Children (appointments, medical records, invoices and any other table
     with PatientId) move to the winner and keep their ids; the loser is
-    soft-deleted; the pair, when given, is marked merged; audit rows record
+    soft-deleted; each accepted pair, where pairs are given, is marked merged,
+    and other pairs keep their status; audit rows record
     merge_winner and merge_loser.  Returns new tables plus `audit`,
     `rejected` and `roots`.
     """
@@ -121,8 +122,9 @@ def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str =
                        .withColumn("UpdatedAt", F.when(F.col("_hit"), now).otherwise(F.col("UpdatedAt")))
                        .select(*patients.columns))
     if pairs is not None:
-        rp = roots.select(F.least("PatientId", "RootId").alias("PatientId1"),
-                          F.greatest("PatientId", "RootId").alias("PatientId2")).withColumn("_m", F.lit(True))
+        done = ok.join(roots.select(F.col("PatientId").alias("LoserId")), "LoserId", "left_semi")
+        rp = done.select(F.least("LoserId", "WinnerId").alias("PatientId1"),
+                         F.greatest("LoserId", "WinnerId").alias("PatientId2")).distinct().withColumn("_m", F.lit(True))
         out["duplicate_candidates"] = pairs.join(rp, PAIR, "left").withColumn(
             "Status", F.when(F.col("_m"), F.lit("merged")).otherwise(F.col("Status"))).drop("_m")
     audit_w = roots.select(F.lit("patient").alias("EntityType"), F.col("RootId").alias("EntityId"),

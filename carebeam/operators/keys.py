@@ -18,7 +18,6 @@ from carebeam.operators.ids import assign_ids
 
 AS_OF = "2026-01-01T00:00:00Z"
 STALE_KEY_STATUSES = ["retiring", "retired", "compromised"]
-MAX_BROADCAST_KEYS = 100_000
 
 KEY_SCHEMA = StructType([
     StructField("KeyVersion", IntegerType()), StructField("KMSAlias", StringType()),
@@ -38,14 +37,6 @@ ITEM_SCHEMA = StructType([
 ])
 
 
-def small_keys(keys: DataFrame) -> DataFrame:
-    """The key table, broadcast once its row count is known to be small."""
-    n = keys.count()
-    if n > MAX_BROADCAST_KEYS:
-        return keys
-    return F.broadcast(keys)
-
-
 def current_key(keys: DataFrame) -> int | None:
     """The active key with the latest ActivatedAt (nulls last; ties: highest version)."""
     row = (keys.filter(F.col("Status") == "active")
@@ -86,7 +77,7 @@ def reencrypt_backlog(records: DataFrame, keys: DataFrame) -> DataFrame:
         return records.filter(F.lit(False)).select("Id", "PatientId", "KeyVersion",
                                                     F.lit(None).cast("string").alias("key_status"),
                                                     F.lit(None).cast("int").alias("active_key"))
-    k = small_keys(keys.select("KeyVersion", F.col("Status").alias("key_status")))
+    k = keys.select("KeyVersion", F.col("Status").alias("key_status"))
     live = records.filter(F.col("DeletedAt").isNull() & F.col("KeyVersion").isNotNull()
                           & (F.col("KeyVersion") != F.lit(cur)))
     j = live.join(k, "KeyVersion", "left")
@@ -129,13 +120,14 @@ def key_rotation_backlog(records: DataFrame, keys: DataFrame, activate: int, as_
 
 
 def plan_reencryption_batch(records: DataFrame, keys: DataFrame, to_key_version: int | None = None,
-                            limit: int = 500, batch_id: int = 1, as_of: str | datetime = AS_OF
+                            limit: int = 500, batch_id: int = 1, as_of: str | datetime = AS_OF, last_item: int = 0
                             ) -> tuple[DataFrame | None, DataFrame]:
     """(batch row or None, item rows) for one re-encryption batch.
 
     The source version is the lowest non-null KeyVersion other than the
     target among live records; items are its first `limit` live records by
-    Id.  Records already planned are not skipped.
+    Id.  Records already planned are not skipped.  Item ids continue after
+    last_item, the largest one stored.
     """
     target = to_key_version if to_key_version is not None else current_key(keys)
     if target is None:
@@ -154,7 +146,7 @@ def plan_reencryption_batch(records: DataFrame, keys: DataFrame, to_key_version:
                      F.lit("pending").alias("Status"), F.lit(0).alias("Attempts"),
                      F.lit(None).cast("string").alias("LastError"),
                      F.lit(None).cast("timestamp").alias("ProcessedAt")))
-    items = assign_ids(items, 0, ["MedicalRecordId"])
+    items = assign_ids(items, last_item, ["MedicalRecordId"])
     total = items.count()
     batch = spark.range(1).select(
         F.lit(batch_id).cast("long").alias("Id"), F.lit(int(src)).cast("int").alias("FromKeyVersion"),

@@ -36,7 +36,8 @@ def dead_letter_move(outbox: DataFrame, moves: DataFrame) -> tuple[DataFrame, Da
 
 
 def should_dead_letter(threshold: int = DEAD_LETTER_THRESHOLD):
-    return (F.col("Status") == "failed") & (F.col("RetryCount") >= threshold)
+    """False, never null, for an event without a status or a count."""
+    return F.coalesce((F.col("Status") == "failed") & (F.col("RetryCount") >= threshold), F.lit(False))
 
 
 def dead_letter_route(updated: DataFrame, threshold: int = DEAD_LETTER_THRESHOLD) -> tuple[DataFrame, DataFrame]:

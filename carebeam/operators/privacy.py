@@ -159,31 +159,31 @@ def split_authorized(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.filter("allowed"), marked.filter(~F.col("allowed"))
 
 
-# ---- jobs over a folder of landed tables (context unset unless given) ---------------------------
+# ---- jobs over a folder of landed tables (for billing, or clinicians' records, unless given) ---------------------------
 
 def sensitivity_filter_job(spark: SparkSession, base: str, role: str | None = None) -> DataFrame:
     return sensitivity_filter(read_table(spark, base, "medical_records"), role).select("Id", "PatientId",
                                                                                        "Sensitivity")
 
 
-def visible_patients_job(spark: SparkSession, base: str, role: str | None = None,
+def visible_patients_job(spark: SparkSession, base: str, role: str | None = "billing",
                          patient_id: int | None = None) -> DataFrame:
     return visible_patients(read_table(spark, base, "patients"), role, patient_id).select("Id", "FirstName",
                                                                                          "LastName")
 
 
-def visible_medical_records_job(spark: SparkSession, base: str, role: str | None = None,
+def visible_medical_records_job(spark: SparkSession, base: str, role: str | None = "clinician",
                                 patient_id: int | None = None) -> DataFrame:
     return visible_medical_records(read_table(spark, base, "medical_records"), role, patient_id).select(
         "Id", "PatientId", "Sensitivity", "RecordType")
 
 
-def visible_invoices_job(spark: SparkSession, base: str, role: str | None = None,
+def visible_invoices_job(spark: SparkSession, base: str, role: str | None = "billing",
                          patient_id: int | None = None) -> DataFrame:
     return visible_invoices(read_table(spark, base, "invoices"), role, patient_id).select("Id", "PatientId", "Total")
 
 
-def visible_claims_job(spark: SparkSession, base: str, role: str | None = None) -> DataFrame:
+def visible_claims_job(spark: SparkSession, base: str, role: str | None = "billing") -> DataFrame:
     return visible_claims(read_table(spark, base, "insurance_claims"), read_table(spark, base, "claim_line_items"),
                           role)
 
@@ -192,12 +192,12 @@ def patients_protected_job(spark: SparkSession, base: str, role: str | None = No
     return patients_protected(read_table(spark, base, "patients"), role)
 
 
-def masked_patient_extract_job(spark: SparkSession, base: str, role: str | None = None,
+def masked_patient_extract_job(spark: SparkSession, base: str, role: str | None = "billing",
                                patient_id: int | None = None) -> DataFrame:
     return masked_patient_extract(read_table(spark, base, "patients"), role, patient_id)
 
 
-def role_scoped_invoice_summary_job(spark: SparkSession, base: str, role: str | None = None,
+def role_scoped_invoice_summary_job(spark: SparkSession, base: str, role: str | None = "billing",
                                     patient_id: int | None = None) -> DataFrame:
     return role_scoped_invoice_summary(read_table(spark, base, "invoices"), role, patient_id)
 
@@ -226,7 +226,7 @@ def mask_record_numbers_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- masks and extracts stated in SQL (DuckDB dialect), used to test the jobs ------------------
-# These state the unset context (role null, no patient id).
+# The visible_ and role-scoped ones state the jobs' default roles, the others an unset role.
 
 MASK_NAME_SQL = """CASE WHEN {c} IS NULL THEN NULL WHEN length({c}) <= 1 THEN {c} || '.'
   ELSE left({c}, 1) || repeat('*', length({c}) - 2) || right({c}, 1) END"""
@@ -280,15 +280,22 @@ SELECT DISTINCT seq, TableName, Op, coalesce(ActorRole, '') AS role,
 FROM change_feed
 """
 
-VISIBLE_PATIENTS_SQL = "SELECT Id, FirstName, LastName FROM patients WHERE false"
-VISIBLE_INVOICES_SQL = "SELECT Id, PatientId, Total FROM invoices WHERE false"
-VISIBLE_MEDICAL_RECORDS_SQL = "SELECT Id, PatientId, Sensitivity, RecordType FROM medical_records WHERE false"
-VISIBLE_CLAIMS_SQL = "SELECT 'claim' AS kind, Id, Id AS ClaimId FROM insurance_claims WHERE false"
-MASKED_PATIENT_EXTRACT_SQL = """
-SELECT Id, FirstName, LastName, DateOfBirth, CAST(NULL AS INTEGER) AS AgeYears, MedicalRecordNumber, Gender, Email,
-       Phone, IsActive, CreatedAt, UpdatedAt FROM patients WHERE false
+VISIBLE_PATIENTS_SQL = "SELECT Id, FirstName, LastName FROM patients"
+VISIBLE_INVOICES_SQL = "SELECT Id, PatientId, Total FROM invoices"
+VISIBLE_MEDICAL_RECORDS_SQL = "SELECT Id, PatientId, Sensitivity, RecordType FROM medical_records"
+VISIBLE_CLAIMS_SQL = """
+SELECT 'claim' AS kind, Id, Id AS ClaimId FROM insurance_claims
+UNION ALL SELECT 'line' AS kind, Id, ClaimId FROM claim_line_items
+"""
+MASKED_PATIENT_EXTRACT_SQL = f"""
+SELECT Id, {_mask_name_sql('FirstName')} AS FirstName, {_mask_name_sql('LastName')} AS LastName,
+       CAST(NULL AS DATE) AS DateOfBirth, CAST(date_sub('year', DateOfBirth, DATE '2026-01-01') AS INTEGER) AS AgeYears,
+       MedicalRecordNumber, Gender, Email, Phone, IsActive, CreatedAt, UpdatedAt
+FROM patients WHERE DeletedAt IS NULL
 """
 ROLE_SCOPED_INVOICE_SUMMARY_SQL = """
-SELECT Id, PatientId, Status, Total, AdjustmentsTotal, PaidAmount, Total AS NetTotal, Total AS Outstanding
-FROM invoices WHERE false
+SELECT Id, PatientId, Status, Total, AdjustmentsTotal, PaidAmount,
+       coalesce(Total, 0) + coalesce(AdjustmentsTotal, 0) AS NetTotal,
+       coalesce(Total, 0) + coalesce(AdjustmentsTotal, 0) - coalesce(PaidAmount, 0) AS Outstanding
+FROM invoices WHERE DeletedAt IS NULL
 """

@@ -55,37 +55,34 @@ def _overlap_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, buck
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential reservation for one provider's contended requests.
+    """Settles the contended requests of one group in order.
 
     Rows with kind 'slot' are live slots; rows with kind 'req' are requests.
+    Times are microseconds, which no session time zone touches.
     """
-    slots = pdf[pdf["kind"] == "slot"]
-    live = [dict(Id=r.SlotId, s=r.StartTime, e=r.EndTime, st=r.Status, svc=r.ServiceTypeId)
-            for r in slots.itertuples()]
-    next_id = int(pdf["next_id"].iloc[0])
-    out = []
+    live: dict[int, list[dict]] = {}
+    for r in pdf[pdf["kind"] == "slot"].sort_values("SlotId").itertuples():
+        live.setdefault(r.ProviderId, []).append(dict(Id=r.SlotId, s=r.start, e=r.end, st=r.Status, svc=r.ServiceTypeId))
+    placed, out = set(), []
     for r in pdf[pdf["kind"] == "req"].sort_values("seq").itertuples():
-        match = None
-        for s in sorted(live, key=lambda x: x["Id"]):
-            if (s["st"] == "available" and s["s"] == r.StartTime and s["e"] == r.EndTime
-                    and (pd.isna(s["svc"]) or s["svc"] == r.ServiceTypeId)):
-                match = s
-                break
+        slots = live.setdefault(r.ProviderId, [])
+        match = next((s for s in slots if s["st"] == "available" and s["s"] == r.start and s["e"] == r.end
+                      and (pd.isna(s["svc"]) or s["svc"] == r.ServiceTypeId)), None)
+        if r.AppointmentId in placed:
+            out.append((r.seq, None, "rejected_has_slot"))
+            continue
         if match is not None:
             match["st"] = "booked"
-            out.append((r.seq, r.AppointmentId, r.ProviderId, r.StartTime, r.EndTime, r.ServiceTypeId,
-                        match["Id"], "booked_existing"))
-            continue
-        clash = r.EndTime <= r.StartTime or any(s["s"] < r.EndTime and r.StartTime < s["e"] for s in live)
-        if clash:
-            out.append((r.seq, r.AppointmentId, r.ProviderId, r.StartTime, r.EndTime, r.ServiceTypeId, None,
-                        "rejected_overlap"))
+            out.append((r.seq, match["Id"], "booked_existing"))
+        elif r.end <= r.start or any(s["s"] < r.end and r.start < s["e"] for s in slots):
+            out.append((r.seq, None, "rejected_overlap"))
             continue
-        new_id = next_id + int(r.rank)
-        live.append(dict(Id=new_id, s=r.StartTime, e=r.EndTime, st="booked", svc=r.ServiceTypeId))
-        out.append((r.seq, r.AppointmentId, r.ProviderId, r.StartTime, r.EndTime, r.ServiceTypeId, new_id,
-                    "booked_new"))
-    return pd.DataFrame(out, columns=[f.name for f in RESULT.fields])
+        else:
+            new_id = int(r.next_id + r.rank)
+            slots.append(dict(Id=new_id, s=r.start, e=r.end, st="booked", svc=r.ServiceTypeId))
+            out.append((r.seq, new_id, "booked_new"))
+        placed.add(r.AppointmentId)
+    return pd.DataFrame(out, columns=["seq", "SlotId", "outcome"]).astype({"SlotId": "Int64"})
 
 
 def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,17 +90,18 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     EndTime, ServiceTypeId) against the slot table.
 
     Returns (outcomes, new slot snapshot).  Outcomes: booked_existing,
-    booked_new, rejected_overlap, rejected_has_slot.  Only an appointment's
-    first request in a batch is considered.  A new slot's id is the table's
-    largest id plus the request's rank by seq within the batch.
+    booked_new, rejected_overlap, rejected_has_slot: one for each request.  An
+    appointment may ask several times; once it has a slot, its later requests
+    are rejected.  A new slot's id is the table's largest id plus the request's
+    rank by seq within the batch.
     """
+    from carebeam.operators.components import connected_components
     from carebeam.operators.ids import assign_ids, max_id
     from carebeam.session import materialize, shared_dir
     live = slots.filter(F.col("DeletedAt").isNull())
     shared_dir(requests.sparkSession)
     requests = materialize(assign_ids(requests, 0, ["seq"], id_col="rank"), "reservation-requests")
-    first = requests.groupBy("AppointmentId").agg(F.min("seq").alias("seq"))
-    reqs = requests.join(first, ["AppointmentId", "seq"], "left_semi")
+    reqs = requests
     held = live.filter(F.col("AppointmentId").isNotNull()).select("AppointmentId").distinct()
     has_slot = reqs.join(held, "AppointmentId", "left_semi").select(
         "seq", "AppointmentId", "ProviderId", "StartTime", "EndTime", "ServiceTypeId",
@@ -122,7 +120,10 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     c1 = cand.join(shared, "SlotId", "left_semi").select("seq")
     ov = _overlap_pairs(ranked, ranked, "seq", "seq").filter(F.col("lk") != F.col("rk"))
     c2 = ov.select(F.col("lk").alias("seq"))
-    contended = c1.unionByName(c2).distinct().cache()
+    # Of an appointment that asks again, each request depends on those before it.
+    again = ranked.groupBy("AppointmentId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    c3 = ranked.join(again, "AppointmentId", "left_semi").select("seq")
+    contended = c1.unionByName(c2).unionByName(c3).distinct().cache()
     calm = ranked.join(contended, "seq", "left_anti")
     busy = ranked.join(contended, "seq", "left_semi")
 
@@ -149,20 +150,29 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     fresh = F.when(reach.isNull() | (F.col("StartTime") >= reach), 1).otherwise(0)
     busy = busy.withColumn("_new", fresh).withColumn(
         "cluster", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+    busy = busy.withColumn("cluster", F.min("rank").over(Window.partitionBy("ProviderId", "cluster")))
+    if again.limit(1).count():
+        # Clusters that share an appointment are settled together.
+        busy = materialize(busy, "contended-requests")
+        least = busy.groupBy("AppointmentId").agg(F.min("cluster").alias("b"))
+        joined = connected_components(busy.join(least, "AppointmentId").select(F.col("cluster").alias("a"), "b"))
+        busy = busy.join(joined, busy["cluster"] == joined["node"], "left").withColumn(
+            "cluster", F.coalesce("component", "cluster")).drop("node", "component")
     near = _overlap_pairs(busy, live, "seq", "Id").select(F.col("lk").alias("seq"), F.col("rk").alias("Id"))
     exact = busy.join(avail.withColumnRenamed("SlotId", "Id"), ["ProviderId", "StartTime", "EndTime"]).select(
         "seq", "Id")
     slot_cluster = near.unionByName(exact).join(busy.select("seq", "cluster"), "seq").select("Id", "cluster").distinct()
     ctx = live.join(slot_cluster, "Id")
-    both = (busy.select(F.lit("req").alias("kind"), "seq", "rank", "AppointmentId", "ProviderId", "StartTime",
-                        "EndTime", "ServiceTypeId", F.lit(None).cast("long").alias("SlotId"),
-                        F.lit(None).cast("string").alias("Status"), "cluster")
+    times = [F.unix_micros("StartTime").alias("start"), F.unix_micros("EndTime").alias("end")]
+    both = (busy.select(F.lit("req").alias("kind"), "seq", "rank", "AppointmentId", "ProviderId", *times, "ServiceTypeId",
+                        F.lit(None).cast("long").alias("SlotId"), F.lit(None).cast("string").alias("Status"), "cluster")
             .unionByName(ctx.select(F.lit("slot").alias("kind"), F.lit(None).cast("long").alias("seq"),
                                     F.lit(None).cast("long").alias("rank"),
-                                    F.lit(None).cast("long").alias("AppointmentId"), "ProviderId", "StartTime",
-                                    "EndTime", "ServiceTypeId", F.col("Id").alias("SlotId"), "Status", "cluster"))
+                                    F.lit(None).cast("long").alias("AppointmentId"), "ProviderId", *times,
+                                    "ServiceTypeId", F.col("Id").alias("SlotId"), "Status", "cluster"))
             .withColumn("next_id", F.lit(top).cast("long")))
-    replayed = both.groupBy("ProviderId", "cluster").applyInPandas(_replay, RESULT)
+    settled = both.groupBy("cluster").applyInPandas(_replay, "seq long, SlotId long, outcome string")
+    replayed = busy.join(settled, "seq")
 
     cols = [f.name for f in RESULT.fields]
     outcomes = (calm_b.select(*cols).unionByName(rej.select(*cols)).unionByName(new.select(*cols))

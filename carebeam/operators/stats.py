@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carebeam.session import materialize
+
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median",
                  partitions: int | None = None) -> DataFrame:
@@ -22,10 +24,11 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col:
     Null values are ignored; groups with no value are absent (join back for nulls).
     """
     spark = df.sparkSession
-    n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
-    ranged = (vals.repartitionByRange(n_parts, *group_cols, "_v")
-              .withColumn("_part", F.spark_partition_id()))
+    # Stored, as range bounds are sampled and a second computation could deal rows out differently.
+    ranged = materialize(vals.repartitionByRange(n_parts, *group_cols, "_v")
+                         .withColumn("_part", F.spark_partition_id()), "ranged")
     local_w = Window.partitionBy("_part", *group_cols).orderBy("_v")
     local = ranged.withColumn("_rn", F.row_number().over(local_w) - 1)
     counts = ranged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_c"))

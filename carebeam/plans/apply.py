@@ -15,7 +15,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carebeam.operators import billing, changes, claims, history, identity, keys, workflow, workitems
-from carebeam.sources.snapshots import append, write_version
+from carebeam.operators.ids import max_id
+from carebeam.sources.snapshots import append, exists, write_version
 from carebeam.sources.tables import read_table
 
 AS_OF = "2026-01-01T00:00:00Z"
@@ -110,7 +111,10 @@ def run_key_rotation(spark: SparkSession, base: str, key_table: DataFrame, activ
     backlog, rotated = keys.key_rotation_backlog(records, key_table, activate, as_of)
     out = {"encryption_keys": write_version(rotated, f"{out_root}/encryption_keys"),
            "backlog": write_version(backlog, f"{out_root}/reencrypt_backlog")}
-    batch, items = keys.plan_reencryption_batch(records, rotated, activate, limit, as_of=as_of)
+    last = {t: max_id(spark.read.parquet(f"{out_root}/{t}")) if exists(spark, f"{out_root}/{t}") else 0
+            for t in ("reencryption_batches", "reencryption_batch_items")}
+    batch, items = keys.plan_reencryption_batch(records, rotated, activate, limit, last["reencryption_batches"] + 1, as_of,
+                                                last["reencryption_batch_items"])
     if batch is not None:
         append(batch, f"{out_root}/reencryption_batches")
         append(items, f"{out_root}/reencryption_batch_items")

@@ -69,7 +69,7 @@ def refresh_marts(spark: SparkSession, base: str, out_root: str, builders=None)
             path = write_version(builders[name](spark, base), f"{out_root}/{name}")
             report.append((name, spark.read.parquet(path).count(), None))
         except Exception as exc:
-            report.append((name, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            report.append((name, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, REPORT)
 
 

@@ -62,21 +62,17 @@ def migrate_snapshot(old: DataFrame, table: str, as_of: str | datetime = AS_OF)
     """Rewrite an old-layout snapshot to the final layout.
 
     Legacy columns are dropped, added columns take their defaults, and
-    text columns that became enums keep only known labels; rows with an
-    unknown label are split off as (rows, `reason`).
+    text columns that became enums keep only known labels.  Returns the new
+    snapshot and the rejected rows in their old layout, each with its
+    `reason`: an unknown label, or a value that cannot take its type.
     """
     keep = old.drop(*[c for c in LEGACY_COLUMNS.get(table, []) if c in old.columns])
-    conformed, bad_types = typed_load(keep, table, as_of=as_of)
-    cond = None
+    unknown = F.lit(False)
     for (t, c), enum in ENUM_COLUMNS.items():
-        if t != table:
-            continue
-        e = F.col(c).isNull() | F.col(c).isin(ENUMS[enum])
-        cond = e if cond is None else cond & e
-    if cond is None:
-        return conformed, bad_types
-    rejected = conformed.filter(~cond).withColumn("reason", F.lit("unknown enum label"))
-    return conformed.filter(cond), rejected
+        if t == table and c in keep.columns:
+            unknown = unknown | (F.col(c).isNotNull() & ~F.col(c).cast("string").isin(ENUMS[enum]))
+    conformed, bad_types = typed_load(keep.filter(~unknown), table, as_of=as_of)
+    return conformed, bad_types.unionByName(keep.filter(unknown).withColumn("reason", F.lit("unknown enum label")))
 
 
 def load_typed(spark, path: str, table: str, fmt: str = "parquet", options: dict[str, str] | None = None,

@@ -56,12 +56,9 @@ def replay_all(slots, requests):
     """Brute force: every request in seq order against the whole slot table."""
     live = [dict(s) for s in slots]
     held = {s["AppointmentId"] for s in live if s["AppointmentId"] is not None}
-    seen, out, next_id = set(), {}, max(s["Id"] for s in slots)
+    out, next_id = {}, max(s["Id"] for s in slots)
     ranks = {r["seq"]: i + 1 for i, r in enumerate(sorted(requests, key=lambda r: r["seq"]))}
     for r in sorted(requests, key=lambda r: r["seq"]):
-        if r["AppointmentId"] in seen:
-            continue
-        seen.add(r["AppointmentId"])
         if r["AppointmentId"] in held:
             out[r["seq"]] = ("rejected_has_slot", None)
             continue
@@ -70,6 +67,7 @@ def replay_all(slots, requests):
                  and (s["ServiceTypeId"] is None or s["ServiceTypeId"] == r["ServiceTypeId"])]
         if match:
             match[0]["Status"] = "booked"
+            held.add(r["AppointmentId"])
             out[r["seq"]] = ("booked_existing", match[0]["Id"])
             continue
         clash = r["EndTime"] <= r["StartTime"] or any(
@@ -81,6 +79,7 @@ def replay_all(slots, requests):
         sid = next_id + ranks[r["seq"]]
         live.append(dict(Id=sid, ProviderId=r["ProviderId"], StartTime=r["StartTime"], EndTime=r["EndTime"],
                          Status="booked", ServiceTypeId=r["ServiceTypeId"], AppointmentId=r["AppointmentId"]))
+        held.add(r["AppointmentId"])
         out[r["seq"]] = ("booked_new", sid)
     return out
 
