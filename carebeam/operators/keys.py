@@ -102,16 +102,21 @@ def activate_key(keys: DataFrame, version: int, as_of: str | datetime = AS_OF) -
 
 
 def retire_key(keys: DataFrame, version: int, as_of: str | datetime = AS_OF) -> DataFrame:
-    """Retire a key that is active or retiring; any other status is an error."""
-    row = keys.filter(F.col("KeyVersion") == version).select("Status").first()
-    if row is None or row[0] not in ("active", "retiring"):
-        raise ValueError(f"key {version} cannot be retired from {None if row is None else row[0]}")
-    me = F.col("KeyVersion") == version
+    """Retire a key that is active or retiring; in any other status it stays as it is."""
+    me = (F.col("KeyVersion") == version) & F.col("Status").isin("active", "retiring")
     return (keys.withColumn("RetiredAt", F.when(me, F.coalesce(F.col("RetiredAt"), ts_lit(as_of)))
                             .otherwise(F.col("RetiredAt")))
             .withColumn("Status", F.when(me, F.lit("retired")).otherwise(F.col("Status"))))
 
 
+def records_on_key(records: DataFrame, keys: DataFrame, version: int) -> DataFrame:
+    """Live records encrypted under a key, with the key's status; unknown keys have none."""
+    key = keys.filter(F.col("KeyVersion") == version).select("KeyVersion", F.col("Status").alias("key_status"), "RetiredAt")
+    live = records.filter(F.col("DeletedAt").isNull() & (F.col("KeyVersion") == version))
+    return live.select("Id", "PatientId", "KeyVersion").join(key, "KeyVersion", "left").select(
+        "Id", "PatientId", "KeyVersion", "key_status", "RetiredAt")
+
+
 def key_rotation_backlog(records: DataFrame, keys: DataFrame, activate: int, as_of: str | datetime = AS_OF
                          ) -> tuple[DataFrame, DataFrame]:
     """(backlog against the rotated keys, rotated key table)."""

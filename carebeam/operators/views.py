@@ -127,3 +127,32 @@ SELECT 'open_appointments' AS set_name, Id FROM appointments WHERE Status IN ('s
 UNION ALL SELECT 'keyed_records', Id FROM medical_records WHERE KeyVersion IS NOT NULL
 UNION ALL SELECT 'coded_lines', Id FROM claim_line_items WHERE CodeId IS NOT NULL
 """
+
+
+def expired_licences(providers: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
+    """Providers, deleted ones too, whose licence expired before as_of; breaks_rule marks those still active."""
+    return providers.filter(F.col("LicenseExpiry") < F.lit(as_of).cast("date")).select(
+        "Id", "LicenseExpiry", "IsActive", F.coalesce("IsActive", F.lit(False)).alias("breaks_rule"))
+
+
+def provider_license_checks_job(spark: SparkSession, base: str) -> DataFrame:
+    return expired_licences(read_table(spark, base, "providers"))
+
+
+def given_consents(consents: DataFrame) -> DataFrame:
+    """Consents given and not revoked; an expired one stays."""
+    return consents.filter(F.col("ConsentGiven") & F.col("RevokedAt").isNull())
+
+
+def consent_working_set_job(spark: SparkSession, base: str) -> DataFrame:
+    return given_consents(read_table(spark, base, "consent_records")).select(
+        "Id", "PatientId", "ConsentType", "ConsentDate", "ExpiryDate")
+
+
+PROVIDER_LICENSE_CHECKS_SQL = """
+SELECT Id, LicenseExpiry, IsActive, coalesce(IsActive, false) AS breaks_rule
+FROM providers WHERE LicenseExpiry < DATE '2026-01-01'
+"""
+CONSENT_WORKING_SET_SQL = """
+SELECT Id, PatientId, ConsentType, ConsentDate, ExpiryDate FROM consent_records WHERE ConsentGiven AND RevokedAt IS NULL
+"""
