@@ -1,9 +1,8 @@
 """Billing refresh: reconcile ledgers, then rebuild and store the revenue mart.
 
-The whole job is one lazy plan: payments and adjustments are each
-aggregated per invoice, joined to the invoices, and the result is grouped
-by day.  Storing writes the reconciled invoice snapshot and the mart to
-fresh version folders; readers switch only when a version is committed.
+Payments and adjustments are each aggregated per invoice and joined to the
+invoices; the stored result is grouped by day.  The invoice snapshot and the
+mart share a version folder, and readers switch to both at once.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from carebeam.operators.billing import AS_OF, reconcile_invoices
 from carebeam.operators.marts import MARTS, revenue_by_day
 from carebeam.session import scratch_path
-from carebeam.sources.snapshots import write_version
+from carebeam.sources.snapshots import commit_version, new_version_path, write_version
 from carebeam.sources.tables import read_table
 
 
@@ -34,19 +33,25 @@ def revenue_mart_from_ledgers(invoices: DataFrame) -> DataFrame:
     return revenue_by_day(invoices, "AdjustmentsTotal", "PaidAmount")
 
 
-def revenue_mart_refresh_job(spark: SparkSession, base: str, as_of: str | datetime = AS_OF) -> DataFrame:
-    """The daily revenue mart computed from the payment and adjustment ledgers."""
-    return revenue_mart_from_ledgers(reconciled_invoices(spark, base, as_of))
-
-
 def run_revenue_refresh(spark: SparkSession, base: str, out_root: str,
                         as_of: str | datetime = AS_OF) -> dict[str, str]:
-    """Store the reconciled invoices, then the mart built from the stored
-    snapshot; each under a fresh version.  Returns both version paths."""
-    inv_path = write_version(reconciled_invoices(spark, base, as_of), f"{out_root}/invoices")
-    stored = spark.read.parquet(inv_path)
-    mart_path = write_version(revenue_mart_from_ledgers(stored), f"{out_root}/mv_daily_revenue")
-    return {"invoices": inv_path, "mv_daily_revenue": mart_path}
+    """Store the reconciled invoices and the mart built from them; returns both paths.
+
+    Both lie in one version folder under out_root, which becomes current only
+    once both are whole, so readers never see one without the other.
+    """
+    version = new_version_path(out_root)
+    paths = {name: f"{version}/{name}" for name in ("invoices", "mv_daily_revenue")}
+    reconciled_invoices(spark, base, as_of).write.parquet(paths["invoices"])
+    revenue_mart_from_ledgers(spark.read.parquet(paths["invoices"])).write.parquet(paths["mv_daily_revenue"])
+    commit_version(spark, version)
+    return paths
+
+
+def revenue_mart_refresh_job(spark: SparkSession, base: str, as_of: str | datetime = AS_OF) -> DataFrame:
+    """The daily revenue mart as a refresh into a new folder under the shared checkpoint folder stored it."""
+    stored = run_revenue_refresh(spark, base, scratch_path(spark, "revenue"), as_of)
+    return spark.read.parquet(stored["mv_daily_revenue"])
 
 
 REPORT = StructType([

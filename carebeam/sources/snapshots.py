@@ -40,6 +40,12 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return path
 
 
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Marks a version of several tables, each in a folder of its own, as whole."""
+    fs, marker = filesystem(spark, f"{path}/_SUCCESS")
+    fs.create(marker, True).close()
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Newest committed version folder under root, or None."""
     fs, p = filesystem(spark, root)

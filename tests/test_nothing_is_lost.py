@@ -1,7 +1,10 @@
 """Splits return every input row on one side or the other, also where a value is null."""
 
+import pytest
+
 from carebeam.operators import claims, identity, keys, outbox, views
-from carebeam.sources import typed_load
+from carebeam.plans import revenue
+from carebeam.sources import snapshots, typed_load
 
 from helpers import make
 
@@ -54,3 +57,15 @@ def test_batch_item_ids_continue(spark):
     batch, items = keys.plan_reencryption_batch(records, None, 4, batch_id=3, last_item=10)
     assert batch.first()["Id"] == 3
     assert sorted((r["Id"], r["BatchId"]) for r in items.collect()) == [(11, 3), (12, 3)]
+
+
+def test_a_failed_refresh_leaves_the_last_one_current(spark, sf001, tmp_path, monkeypatch):
+    first = revenue.run_revenue_refresh(spark, sf001, str(tmp_path))
+    assert f"{snapshots.current_version(spark, str(tmp_path))}/invoices" == first["invoices"]
+
+    def fail(invoices):
+        raise RuntimeError("between the two writes")
+    monkeypatch.setattr(revenue, "revenue_mart_from_ledgers", fail)
+    with pytest.raises(RuntimeError):
+        revenue.run_revenue_refresh(spark, sf001, str(tmp_path))
+    assert f"{snapshots.current_version(spark, str(tmp_path))}/invoices" == first["invoices"]
