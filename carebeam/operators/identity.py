@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carebeam.functions.timeutil import ts_lit
@@ -88,6 +88,54 @@ def repoint(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return j.withColumn(column, F.coalesce(F.col("_root"), F.col(column))).select(*df.columns)
 
 
+def accept_merges(patients: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected with reason) of merge requests (seq, LoserId, WinnerId) applied one after another.
+
+    A request fails if loser and winner are one, if either is not a live
+    patient, or if either lost an earlier accepted request.  Each round judges
+    all requests by the losses of the round before, until nothing changes.
+    """
+    live = patients.filter(F.col("DeletedAt").isNull()).select("Id").distinct()
+    known = (requests.join(live.select(F.col("Id").alias("LoserId"), F.lit(True).alias("_l")), "LoserId", "left")
+             .join(live.select(F.col("Id").alias("WinnerId"), F.lit(True).alias("_w")), "WinnerId", "left"))
+    reason = (F.when(F.col("LoserId") == F.col("WinnerId"), F.lit("loser is winner"))
+              .when(F.col("_l").isNull() | F.col("_w").isNull(), F.lit("patient not live")))
+    judged = materialize(known.select("seq", "LoserId", "WinnerId", reason.alias("_fixed"), reason.alias("reason")), "merge-requests")
+    before = None
+    while True:
+        lost = materialize(judged.filter(F.col("reason").isNull()).groupBy("LoserId").agg(F.min("seq").alias("at")), "losses")
+        now = lost.agg(F.count("*"), F.sum(F.xxhash64("LoserId", "at").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+        late = (judged.join(lost.withColumnRenamed("at", "_l"), "LoserId", "left")
+                .join(lost.select(F.col("LoserId").alias("WinnerId"), F.col("at").alias("_w")), "WinnerId", "left"))
+        gone = F.when((F.col("_l") < F.col("seq")) | (F.col("_w") < F.col("seq")), F.lit("patient already merged"))
+        judged = materialize(late.select("seq", "LoserId", "WinnerId", "_fixed", F.coalesce("_fixed", gone).alias("reason")),
+                             "merge-requests")
+    return (judged.filter(F.col("reason").isNull()).select("seq", "LoserId", "WinnerId"),
+            judged.filter(F.col("reason").isNotNull()).drop("_fixed"))
+
+
+def carry_over(rows: DataFrame, roots: DataFrame, same: list[str]) -> DataFrame:
+    """rows (Id, PatientId, ...) with _holder, the patient who holds each after the merges, and _dropped.
+
+    A moved row is dropped where its new holder has one that is equal in the
+    `same` columns: the holder's own, or one that moved from a patient nearer
+    to the holder, or merged earlier.  The holder's own rows all stay.
+    """
+    r = roots.select(F.col("PatientId").alias("_loser"), F.col("RootId").alias("_root"), F.col("hops").alias("_hops"))
+    moved = rows.join(r, rows["PatientId"] == r["_loser"], "left").withColumn("_holder", F.coalesce("_root", "PatientId"))
+    place = F.struct(F.coalesce("_hops", F.lit(0)).alias("h"), F.col("PatientId").alias("p"), F.col("Id").alias("i"))
+    first = F.min(place).over(Window.partitionBy("_holder", *same))
+    return (moved.withColumn("_dropped", F.col("_root").isNotNull() & (place != first))
+            .select(*rows.columns, "_holder", "_dropped"))
+
+
+#: What makes two rows of one patient the same policy or address.
+SAME_HOLDING = {"patient_insurance_policies": ["PolicyNumber"], "patient_addresses": ["AddressId", "Type"]}
+
+
 def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str = "system",
                    as_of: str | datetime = AS_OF, pairs: DataFrame | None = None) -> dict[str, DataFrame]:
     """Merge losers into winners across the patient's tables.
@@ -95,7 +143,8 @@ def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str =
     merges is (LoserId, WinnerId).  Chains resolve to their final winner.
     Both patients must be live and distinct, or the merge is rejected.
     Children (appointments, medical records, invoices and any other table
-    with PatientId) move to the winner and keep their ids; the loser is
+    with PatientId) move to the winner and keep their ids, but for policies
+    and addresses that the winner already has; the loser is
     soft-deleted; each accepted pair, where pairs are given, is marked merged,
     and other pairs keep their status; audit rows record
     merge_winner and merge_loser.  Returns new tables plus `audit`,
@@ -111,7 +160,11 @@ def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str =
     out: dict[str, DataFrame] = {}
     for name, df in tables.items():
         if name != "patients" and "PatientId" in df.columns:
-            out[name] = repoint(df, "PatientId", roots)
+            if name in SAME_HOLDING:
+                kept = carry_over(df, roots, SAME_HOLDING[name]).filter(~F.col("_dropped"))
+                out[name] = kept.withColumn("PatientId", F.col("_holder")).select(*df.columns)
+            else:
+                out[name] = repoint(df, "PatientId", roots)
     if "medical_records" in tables:
         out["record_audit"] = moved_record_audit(tables["medical_records"], roots, user, as_of)
     now = ts_lit(as_of)

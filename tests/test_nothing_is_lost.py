@@ -1,12 +1,14 @@
 """Splits return every input row on one side or the other, also where a value is null."""
 
+import random
+
 import pytest
 
 from carebeam.operators import claims, identity, keys, outbox, views
 from carebeam.plans import revenue
 from carebeam.sources import snapshots, typed_load
 
-from helpers import make
+from helpers import make, ts
 
 
 def test_dead_letter_route_keeps_events_without_status_or_count(spark):
@@ -69,3 +71,31 @@ def test_a_failed_refresh_leaves_the_last_one_current(spark, sf001, tmp_path, mo
     with pytest.raises(RuntimeError):
         revenue.run_revenue_refresh(spark, sf001, str(tmp_path))
     assert f"{snapshots.current_version(spark, str(tmp_path))}/invoices" == first["invoices"]
+
+
+def test_merged_holdings_equal_a_replay(spark):
+    pick = random.Random(12)
+    people = {i: pick.random() > 0.1 for i in range(1, 41)}
+    requests = [(s, pick.randint(1, 42), pick.randint(1, 40)) for s in range(40)]
+    rows = [(i, pick.randint(1, 40), pick.choice("abc")) for i in range(150)]
+    holder, lost, dropped, accepted = {i: p for i, p, _ in rows}, set(), set(), set()
+    for s, loser, winner in requests:
+        if loser == winner or not people.get(loser) or not people.get(winner) or {loser, winner} & lost:
+            continue
+        lost.add(loser)
+        accepted.add(s)
+        for i, _, key in rows:
+            if holder[i] == loser:
+                if any(holder[j] == winner and k == key for j, _, k in rows):
+                    holder[i] = None
+                    dropped.add(i)
+                else:
+                    holder[i] = winner
+    patients = make(spark, "patients", [{"Id": i, "DeletedAt": None if alive else ts("2024-01-01T00:00:00")} for i, alive in people.items()])
+    good, bad = identity.accept_merges(patients, spark.createDataFrame(requests, "seq long, LoserId long, WinnerId long"))
+    assert {r["seq"] for r in good.collect()} == accepted and good.count() + bad.count() == len(requests)
+    roots, _ = identity.resolve_merge_chains(good)
+    got = identity.carry_over(spark.createDataFrame(rows, "Id long, PatientId long, PolicyNumber string"), roots, ["PolicyNumber"]).collect()
+    finals = {r["Id"]: None if r["_dropped"] else r["_holder"] for r in got}
+    held = lambda where: sorted((p, key) for i, _, key in rows if (p := where[i]) is not None)
+    assert held(finals) == held(holder)
