@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", default=None, help="ISO instant used as 'now' (defaults per job)")
     parser.add_argument("--dry-run", action="store_true", help="retention: count only")
     parser.add_argument("--batch-limit", type=int, default=100_000, help="cutover: rows per backfill batch")
+    parser.add_argument("--run-id", default=None, help="cdc-batch, sla-refresh: repeat a failed run under its own id")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     args = parser.parse_args(argv)
 
@@ -53,10 +54,10 @@ def main(argv: list[str] | None = None) -> None:
         result = {"report": report.first().asDict(), "copied_per_batch": copied}
     elif args.command == "cdc-batch":
         from carebeam.plans.apply import run_change_feed_batch
-        result = run_change_feed_batch(spark, args.landed, args.out)
+        result = run_change_feed_batch(spark, args.landed, args.out, args.run_id)
     elif args.command == "sla-refresh":
         from carebeam.operators.workitems import run_sla_breach_refresh
-        result = {"expired": run_sla_breach_refresh(spark, args.landed, args.out, **extra)}
+        result = {"expired": run_sla_breach_refresh(spark, args.landed, args.out, run_id=args.run_id, **extra)}
     elif args.command == "hard-delete":
         from carebeam.plans.apply import run_hard_delete
         result = run_hard_delete(spark, args.landed, args.out)

@@ -59,10 +59,19 @@ def _area_cells(areas: DataFrame, size: float) -> DataFrame:
             .withColumn("cy", F.explode(F.sequence(cell(F.col("min_lat"), size), cell(F.col("max_lat"), size)))))
 
 
-def areas_for_locations(points: DataFrame, areas: DataFrame, cell_size: float = 1.0) -> DataFrame:
+def area_cell_size(areas: DataFrame) -> float:
+    """A cell edge (degrees) that fits the areas' extents: small areas get small
+    cells, yet all areas together touch a few times their own number of cells."""
+    wide, high = F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat")
+    mean = areas.agg(F.avg(wide).alias("w"), F.avg(high).alias("h"), F.avg(wide * high).alias("a")).first()
+    return max(1e-4, mean["w"] or 0.0, mean["h"] or 0.0, math.sqrt(mean["a"] or 0.0))
+
+
+def areas_for_locations(points: DataFrame, areas: DataFrame, cell_size: float | None = None) -> DataFrame:
     """(AddressId, ServiceAreaId, Name, Type) for every area strictly containing
     each point (Id, Longitude, Latitude); points without both coordinates
-    give no row."""
+    give no row.  Without a cell_size, the areas' extents decide it."""
+    cell_size = cell_size or area_cell_size(areas)
     pts = (points.filter(F.col("Longitude").isNotNull() & F.col("Latitude").isNotNull())
            .select(F.col("Id").alias("AddressId"), F.col("Longitude").cast("double").alias("x"),
                    F.col("Latitude").cast("double").alias("y"))
@@ -87,7 +96,7 @@ def facility_in_area(pairs: DataFrame, facilities: DataFrame, areas: DataFrame)
 
 
 def facility_coverage(facilities: DataFrame, areas: DataFrame, inside_only: bool = False,
-                      cell_size: float = 1.0) -> DataFrame:
+                      cell_size: float | None = None) -> DataFrame:
     """Every (facility, area) pair where both have geometry, with names and Inside.
 
     The full listing is facilities x areas by definition.  With

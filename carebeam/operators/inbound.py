@@ -53,8 +53,7 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: list[str] | No
 
 
 def inbound_dedup_job(spark: SparkSession, base: str) -> DataFrame:
-    return inbound_dedup(read_table(spark, base, "inbound_events")).select("Id", "SourceSystem", "DedupKey",
-                                                                           "ReceivedAt")
+    return inbound_dedup(read_table(spark, base, "inbound_events").select("Id", "SourceSystem", "DedupKey", "ReceivedAt"))
 
 
 # The deduplication stated in SQL (DuckDB dialect), used to test the job.

@@ -2,9 +2,7 @@
 
 Partitioned copies are plain Parquet datasets written with
 `partitionBy("month")`, where month is the UTC yyyyMM of the row's
-business time, so a `month = m` filter prunes to one folder.  Every
-backfill step reads the target back from storage, which also cuts the
-lineage between batches.
+business time, so a `month = m` filter prunes to one folder.
 """
 
 from __future__ import annotations
@@ -17,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from carebeam.functions.timeutil import parse_instant, ts_lit, utc_month
+from carebeam.operators.ids import assign_ids
+from carebeam.session import scratch_path
+from carebeam.sources.snapshots import exists, write_version
 
 RETENTION_AS_OF = "2026-02-15T00:00:00Z"
 AS_OF = "2026-01-01T00:00:00Z"
@@ -89,7 +90,6 @@ def enforce_retention(tables: dict[str, DataFrame], as_of: str | datetime = RETE
     if not dry_run:
         if out_root is None:
             raise ValueError("out_root is required unless dry_run")
-        from carebeam.sources.snapshots import write_version
         for name, days in policies or RETENTION_POLICIES:
             df = tables.get(name)
             if df is None or time_column(df) is None:
@@ -111,8 +111,11 @@ def with_month(df: DataFrame, ts_col: str) -> DataFrame:
 
 
 def write_month_partitioned(df: DataFrame, path: str, ts_col: str, mode: str = "append") -> None:
-    """Write rows under month=yyyyMM folders of their UTC business time."""
-    with_month(df, ts_col).write.mode(mode).partitionBy("month").parquet(path)
+    """Write rows under month=yyyyMM folders of their UTC business time.
+
+    Rows of a month are brought together first, in as many tasks as their size
+    needs, so a month gets few files."""
+    with_month(df, ts_col).hint("rebalance", F.col("month")).write.mode(mode).partitionBy("month").parquet(path)
 
 
 def read_month(spark: SparkSession, path: str, month: str, schema: StructType | None = None) -> DataFrame:
@@ -179,29 +182,29 @@ def partition_cutover(spark: SparkSession, source: DataFrame, target_path: str,
                       as_of: str | datetime = AS_OF) -> tuple[DataFrame, list[int]]:
     """Backfill in batches until none remain, copy the tail, verify counts.
 
-    Returns (one-row report source_count, parent_count, delta; rows copied
-    per batch).  Aborts with an error unless delta is 0.
+    The missing rows are numbered once, oldest first, and stored by batch, so a
+    batch reads its own rows only.  Returns (one-row report source_count,
+    parent_count, delta; rows copied per batch).  Aborts with an error unless
+    delta is 0.
     """
-    from carebeam.sources.snapshots import filesystem
-    copied = []
-
     schema = StructType(source.schema.fields + [StructField("month", StringType())])
 
     def target() -> DataFrame:
-        fs, p = filesystem(spark, target_path)
-        if fs.exists(p):
-            return spark.read.schema(schema).parquet(target_path)
-        return spark.createDataFrame([], schema)
-
-    while True:
-        batch = backfill_batch(source, target(), ts_col, batch_limit, max_age, as_of)
-        n = batch.count()
-        if n == 0:
-            break
+        return spark.read.schema(schema).parquet(target_path) if exists(spark, target_path) else spark.createDataFrame([], schema)
+
+    missing = tail_rows(source, target(), ts_col)
+    if max_age is not None:
+        missing = missing.filter(F.col(ts_col) < ts_lit(parse_instant(as_of) - max_age))
+    numbered = assign_ids(missing, -1, [F.col(ts_col).asc_nulls_last(), F.col("Id")], "_n")
+    staged = scratch_path(spark, "cutover")
+    numbered.withColumn("_batch", F.floor(F.col("_n") / batch_limit)).drop("_n").write.partitionBy("_batch").parquet(staged)
+    batches = spark.read.schema(StructType(schema.fields + [StructField("_batch", LongType())])).parquet(staged)
+    total = batches.count()
+    copied = []
+    for start in range(0, total, batch_limit):
+        batch = batches.filter(F.col("_batch") == start // batch_limit).drop("_batch")
+        copied.append(batch.count())
         batch.write.mode("append").partitionBy("month").parquet(target_path)
-        copied.append(n)
-        if max_age is None and n < batch_limit:
-            break
     tail = tail_sync(source, target(), ts_col)
     if tail.limit(1).count() > 0:
         tail.write.mode("append").partitionBy("month").parquet(target_path)
@@ -235,7 +238,6 @@ def append_backfill_batch(spark: SparkSession, source: DataFrame, target_path: s
                           as_of: str | datetime = AS_OF) -> int:
     """Append one backfill batch to the month-partitioned target; returns the
     number of rows really copied (rows already present are never counted)."""
-    from carebeam.sources.snapshots import exists
     schema = StructType(source.schema.fields + [StructField("month", StringType())])
     target = (spark.read.schema(schema).parquet(target_path) if exists(spark, target_path)
               else spark.createDataFrame([], schema))

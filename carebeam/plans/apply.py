@@ -4,8 +4,9 @@ Each runner computes its outputs lazily with the operators, then stores
 every new snapshot as a fresh version (readers switch only once it is
 committed) and appends derived rows (history, audit, outbox) to their
 append-only tables.  All outputs of one run go under one root, so a
-caller can switch over after the whole run succeeded.  Each returns a
-small dict of what it wrote.
+caller can switch over after the whole run succeeded.  A run that failed
+is repeated with the same run_id, which appends only what is missing.
+Each returns a small dict of what it wrote.
 """
 
 from __future__ import annotations
@@ -13,18 +14,21 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carebeam.operators import billing, changes, claims, history, identity, keys, workflow, workitems
 from carebeam.operators.ids import max_id
-from carebeam.sources.snapshots import append, exists, write_version
+from carebeam.sources.snapshots import append, exists, run_name, write_version
 from carebeam.sources.tables import read_table
 
 AS_OF = "2026-01-01T00:00:00Z"
 
 
-def run_change_feed_batch(spark: SparkSession, base: str, out_root: str) -> dict[str, str]:
+def run_change_feed_batch(spark: SparkSession, base: str, out_root: str,
+                          run_id: str | None = None) -> dict[str, str]:
     """Apply the captured feed: new appointment and work-item snapshots, the
     four status histories, audit rows and outbox events."""
+    run = run_name("changes", run_id)
     feed = read_table(spark, base, "change_feed")
     written = {
         "appointments": write_version(changes.apply_updates(read_table(spark, base, "appointments"), feed),
@@ -34,13 +38,13 @@ def run_change_feed_batch(spark: SparkSession, base: str, out_root: str) -> dict
     }
     for table in history.HISTORY_LAYOUT:
         path = f"{out_root}/{table}_status_history"
-        append(history.status_history(feed, table), path)
+        append(history.status_history(feed, table), path, run)
         written[f"{table}_status_history"] = path
     audit, rejected = history.audit_events(feed)
-    append(audit, f"{out_root}/audit_events")
-    append(rejected, f"{out_root}/rejected_changes")
-    append(history.patient_audit(feed), f"{out_root}/patient_audit")
-    append(history.outbox_enqueue(feed), f"{out_root}/outbox_events")
+    append(audit, f"{out_root}/audit_events", run)
+    append(rejected, f"{out_root}/rejected_changes", run)
+    append(history.patient_audit(feed), f"{out_root}/patient_audit", run)
+    append(history.outbox_enqueue(feed), f"{out_root}/outbox_events", run)
     written.update(audit_events=f"{out_root}/audit_events", patient_audit=f"{out_root}/patient_audit",
                    outbox_events=f"{out_root}/outbox_events")
     return written
@@ -55,12 +59,14 @@ def run_workitem_commands(spark: SparkSession, base: str, out_root: str) -> dict
 
 
 def run_soft_delete(spark: SparkSession, base: str, requests: DataFrame, out_root: str,
-                    tables: tuple[str, ...] = ("patients", "appointments")) -> dict[str, str]:
+                    tables: tuple[str, ...] = ("patients", "appointments"),
+                    run_id: str | None = None) -> dict[str, str]:
     """Stamp requested rows deleted in new snapshots; report rejected requests."""
+    run = run_name("soft-delete", run_id)
     snaps = {t: read_table(spark, base, t) for t in tables}
     deleted, rejected = changes.soft_delete(snaps, requests)
     out = {t: write_version(changes.apply_soft_deletes(df, t, deleted), f"{out_root}/{t}") for t, df in snaps.items()}
-    append(rejected, f"{out_root}/rejected_requests")
+    append(rejected, f"{out_root}/rejected_requests", run)
     return out
 
 
@@ -75,26 +81,29 @@ def run_hard_delete(spark: SparkSession, base: str, out_root: str) -> dict[str,
     return out
 
 
-def run_claim_denials(spark: SparkSession, base: str, commands: DataFrame, out_root: str) -> dict[str, str]:
+def run_claim_denials(spark: SparkSession, base: str, commands: DataFrame, out_root: str,
+                      run_id: str | None = None) -> dict[str, str]:
     """Deny claims: new claim snapshot, status history, denial audit, rejected commands."""
+    run = run_name("denials", run_id)
     claims_df = read_table(spark, base, "insurance_claims")
     changed, hist, audit, rejected = claims.record_denials(claims_df, commands, [r[0] for r in claims.DENIAL_REASONS])
     stored = spark.read.parquet(write_version(changed, f"{out_root}/denied_claims"))
     out = {"insurance_claims": write_version(claims.apply_denials(claims_df, stored), f"{out_root}/insurance_claims")}
-    append(hist, f"{out_root}/insurance_claims_status_history")
-    append(audit, f"{out_root}/audit_events")
-    append(rejected, f"{out_root}/rejected_commands")
+    append(hist, f"{out_root}/insurance_claims_status_history", run)
+    append(audit, f"{out_root}/audit_events", run)
+    append(rejected, f"{out_root}/rejected_commands", run)
     return out
 
 
-def run_workflows(spark: SparkSession, base: str, definitions: DataFrame, out_root: str) -> dict[str, str]:
+def run_workflows(spark: SparkSession, base: str, definitions: DataFrame, out_root: str,
+                  run_id: str | None = None) -> dict[str, str]:
     """Start instances for inserted appointments and advance them; append state history."""
+    run = run_name("workflows", run_id)
     feed = read_table(spark, base, "change_feed")
     started, first_rows = workflow.workflow_start(feed, definitions)
     path = write_version(started, f"{out_root}/workflow_instances_started")
     advanced, moves = workflow.workflow_advance(feed, spark.read.parquet(path))
-    append(first_rows, f"{out_root}/workflow_state_history")
-    append(moves.drop("seq"), f"{out_root}/workflow_state_history")
+    append(first_rows.unionByName(moves.drop("seq")), f"{out_root}/workflow_state_history", run)
     return {"workflow_instances": write_version(advanced, f"{out_root}/workflow_instances")}
 
 
@@ -105,31 +114,36 @@ def run_work_item_upsert(spark: SparkSession, base: str, commands: DataFrame, ou
 
 
 def run_key_rotation(spark: SparkSession, base: str, key_table: DataFrame, activate: int, out_root: str,
-                     limit: int = 500, as_of: str | datetime = AS_OF) -> dict[str, str]:
+                     limit: int = 500, as_of: str | datetime = AS_OF,
+                     run_id: str | None = None) -> dict[str, str]:
     """Activate a key, store the key table and the backlog, and plan one batch."""
+    run = run_name("key-rotation", run_id)
     records = read_table(spark, base, "medical_records")
     backlog, rotated = keys.key_rotation_backlog(records, key_table, activate, as_of)
     out = {"encryption_keys": write_version(rotated, f"{out_root}/encryption_keys"),
            "backlog": write_version(backlog, f"{out_root}/reencrypt_backlog")}
-    last = {t: max_id(spark.read.parquet(f"{out_root}/{t}")) if exists(spark, f"{out_root}/{t}") else 0
-            for t in ("reencryption_batches", "reencryption_batch_items")}
+    # Ids go on after those of other runs, so a repeated run gives its rows the same ones.
+    last = {t: max_id(spark.read.parquet(f"{out_root}/{t}").where(F.col("run") != run))
+            if exists(spark, f"{out_root}/{t}") else 0 for t in ("reencryption_batches", "reencryption_batch_items")}
     batch, items = keys.plan_reencryption_batch(records, rotated, activate, limit, last["reencryption_batches"] + 1, as_of,
                                                 last["reencryption_batch_items"])
     if batch is not None:
-        append(batch, f"{out_root}/reencryption_batches")
-        append(items, f"{out_root}/reencryption_batch_items")
+        append(batch, f"{out_root}/reencryption_batches", run)
+        append(items, f"{out_root}/reencryption_batch_items", run)
     return out
 
 
 def run_patient_merge(spark: SparkSession, base: str, merges: DataFrame, out_root: str, user: str,
-                      pairs: DataFrame | None = None, as_of: str | datetime = AS_OF) -> dict[str, str]:
+                      pairs: DataFrame | None = None, as_of: str | datetime = AS_OF,
+                      run_id: str | None = None) -> dict[str, str]:
     """Merge patients across their tables; every output goes under out_root."""
+    run = run_name("patient-merge", run_id)
     tables = {t: read_table(spark, base, t) for t in ("patients", "appointments", "invoices", "medical_records")}
     out = identity.merge_patients(tables, merges, user=user, as_of=as_of, pairs=pairs)
     written = {}
     for name, df in out.items():
         if name in ("audit", "record_audit", "rejected"):
-            append(df, f"{out_root}/{name}")
+            append(df, f"{out_root}/{name}", run)
             written[name] = f"{out_root}/{name}"
         else:
             written[name] = write_version(df, f"{out_root}/{name}")

@@ -76,9 +76,34 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to an append-only table (history, audit, outbox)."""
-    w = df.write.mode("append")
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Writes df as the folder at path, unless that is there already.
+
+    The rows are written beside it and moved into place in one step, so readers
+    never see half of them and a repeated run adds nothing twice.  Returns
+    whether this call stored them.
+    """
+    spark = df.sparkSession
+    fs, target = filesystem(spark, path)
+    if fs.exists(target):
+        return False
+    staged = f"{path.rstrip('/').rpartition('/')[0]}/_staged-{uuid.uuid4().hex}"
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(staged)
+    if not fs.rename(filesystem(spark, staged)[1], target):
+        raise OSError(f"could not move {staged} to {path}")
+    return True
+
+
+def run_name(job: str, run_id: str | None = None) -> str:
+    """Names one run of a job; without an id, a run that is never repeated."""
+    return f"{job}-{run_id or uuid.uuid4().hex}"
+
+
+def append(df: DataFrame, path: str, run: str) -> None:
+    """Add the rows of one run to an append-only table (history, audit, outbox).
+
+    A run that is repeated under the same name adds nothing."""
+    publish(df, f"{path}/run={run}")

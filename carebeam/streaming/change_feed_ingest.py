@@ -5,9 +5,10 @@ rows go to a quarantine with their reason.  Each micro-batch appends the
 status changes of appointments, invoices, claims and work items to the
 history table.  Repeated deliveries share a `seq`: they are dropped within
 the batch, and against earlier batches by an anti-join with the seqs the
-history table already holds.  No watermark is involved, so a row is never
-dropped for arriving late or out of order, and the history table itself
-is the de-duplication state.
+history table already holds.  The table is stored by range of seq, and a batch
+reads only the ranges that its own rows lie in.  No watermark is involved, so a
+row is never dropped for arriving late or out of order, and the history table
+itself is the de-duplication state.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from carebeam.operators.history import all_status_histories
 from carebeam.session import scratch_path
 from carebeam.sources.change_feed import OPS, valid_json
+from carebeam.sources.snapshots import exists
 from carebeam.sources.streams import stream_table
 from carebeam.streaming.common import read_batches, run_available, write_batch
 
@@ -28,6 +30,9 @@ HISTORY_SCHEMA = StructType([
     StructField("OldStatus", StringType()), StructField("NewStatus", StringType()),
     StructField("ChangedBy", StringType()), StructField("ChangedAt", TimestampType()),
 ])
+STORED_SCHEMA = StructType(HISTORY_SCHEMA.fields + [StructField("batch_id", StringType()), StructField("seq_range", LongType())])
+#: Changes that one folder of the history table spans.
+RANGE_SEQS = 10_000_000
 
 
 def invalid_reason():
@@ -36,15 +41,12 @@ def invalid_reason():
             .when(~valid_json(F.col("After")), F.lit("After is not JSON")))
 
 
-def earlier_seqs(spark: SparkSession, history_root: str, batch_id: int) -> DataFrame | None:
-    """The seqs written by batches before batch_id (a replayed batch ignores its own output)."""
-    from carebeam.sources.snapshots import filesystem
-    fs, p = filesystem(spark, history_root)
-    if not fs.exists(p):
+def earlier_seqs(spark: SparkSession, history_root: str, batch_id: int, ranges: list[int]) -> DataFrame | None:
+    """The seqs of some ranges written by batches before batch_id."""
+    if not exists(spark, history_root):
         return None
-    schema = StructType(HISTORY_SCHEMA.fields + [StructField("batch_id", StringType())])
-    done = spark.read.schema(schema).parquet(history_root)
-    return done.filter(F.col("batch_id") < f"{batch_id:012d}").select("seq")
+    done = read_batches(spark, history_root, STORED_SCHEMA)
+    return done.filter(F.col("seq_range").isin(ranges) & (F.col("batch_id") < f"{batch_id:012d}")).select("seq")
 
 
 def start(spark: SparkSession, base: str, out_root: str, checkpoint: str,
@@ -58,11 +60,12 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str,
         tagged = batch.withColumn("reason", invalid_reason()).cache()
         write_batch(tagged.filter(F.col("reason").isNotNull()), f"{out_root}/quarantine", batch_id)
         valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-        rows = all_status_histories(valid, HISTORY_TABLES)
-        earlier = earlier_seqs(spark, history_root, batch_id)
+        rows = all_status_histories(valid, HISTORY_TABLES).withColumn("seq_range", F.floor(F.col("seq") / RANGE_SEQS))
+        ranges = [r[0] for r in valid.select(F.floor(F.col("seq") / RANGE_SEQS)).distinct().collect()]
+        earlier = earlier_seqs(spark, history_root, batch_id, ranges)
         if earlier is not None:
             rows = rows.join(earlier, "seq", "left_anti")
-        write_batch(rows, history_root, batch_id)
+        write_batch(rows, history_root, batch_id, partition_by=["seq_range"])
         tagged.unpersist()
 
     w = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -72,7 +75,7 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str,
 
 def history_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """The history table: one row per status-changing update."""
-    return read_batches(spark, f"{out_root}/history").select(*[f.name for f in HISTORY_SCHEMA])
+    return read_batches(spark, f"{out_root}/history", STORED_SCHEMA).select(*[f.name for f in HISTORY_SCHEMA])
 
 
 def change_feed_ingest_job(spark: SparkSession, base: str) -> DataFrame:

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carebeam.sources.snapshots import publish
+
 
 def batch_path(root: str, batch_id: int) -> str:
-    """The folder one micro-batch writes under root; a replay overwrites it."""
+    """The folder one micro-batch writes under root."""
     return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(batch_path(root, batch_id))
+    """Store a micro-batch's rows; a replayed batch finds its folder and leaves it as it is."""
+    publish(df, batch_path(root, batch_id), partition_by)
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -1,105 +1,66 @@
 """Streaming ingest of partner events.
 
-Rows whose payload is not JSON are quarantined.  The first event per
-(SourceSystem, DedupKey), earliest ReceivedAt and then lowest Id, is kept
-exactly, even when a later copy arrives first: per-key state
-(`applyInPandasWithState`) holds only the current winner's time and id.
-When an earlier copy shows up, it is emitted and the previous winner's id
-is written to a tombstone list that readers subtract.  Rows without a key
-and quarantined rows pass through without state.  Kept rows are stored by
-month of receipt.
+Rows whose payload is not JSON are quarantined.  Of the others, the first
+event per (SourceSystem, DedupKey) is kept, earliest ReceivedAt and then
+lowest Id, even when a later copy arrives first.  Each micro-batch stores the
+first event of every key it holds, by month of receipt, so its cost depends on
+its own rows alone.  Readers leave out the events for which another batch has
+an earlier one; the key columns of the stored table are all they need for
+that.  Rows without a key never clash.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carebeam.functions.timeutil import utc_month
+from carebeam.operators.inbound import KEY
 from carebeam.schemas import TABLES
 from carebeam.session import scratch_path
 from carebeam.sources.streams import stream_table
 from carebeam.streaming.common import read_batches, run_available, write_batch
 
-# Functions here run inside pandas UDFs; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EVENT = TABLES["inbound_events"]
-OUT = StructType(EVENT.fields + [StructField("reason", StringType()), StructField("superseded_id", LongType())])
-STATE = StructType([StructField("received_us", LongType()), StructField("id", LongType())])
-NULL_LAST = 2**62
-
-
-def _rank(received, ident) -> tuple[int, int]:
-    us = NULL_LAST if pd.isna(received) else int(pd.Timestamp(received).value // 1000)
-    return us, int(ident)
-
-
-def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    if pd.isna(pdf["DedupKey"].iloc[0]) or pdf["reason"].notna().any():
-        pdf["superseded_id"] = None
-        yield pdf[[f.name for f in OUT.fields]]
-        return
-    ranks = [_rank(r, i) for r, i in zip(pdf["ReceivedAt"], pdf["Id"])]
-    best = min(range(len(ranks)), key=lambda i: ranks[i])
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) <= ranks[best]:
-        return
-    row = pdf.iloc[[best]].copy()
-    row["superseded_id"] = None if old is None else old[1]
-    state.update(ranks[best])
-    yield row[[f.name for f in OUT.fields]]
+KEPT_SCHEMA = StructType(EVENT.fields + [StructField("batch_id", StringType()), StructField("month", StringType())])
+
+
+def first_events(events: DataFrame) -> DataFrame:
+    """The earliest event of every key, and all events without a DedupKey."""
+    order = F.struct(F.col("ReceivedAt").isNull(), "ReceivedAt", "Id")
+    firsts = (events.filter(F.col("DedupKey").isNotNull()).groupBy(*KEY)
+              .agg(F.min_by(F.struct(*events.columns), order).alias("first")).select("first.*"))
+    return firsts.unionByName(events.filter(F.col("DedupKey").isNull()))
 
 
 def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigger_available_now: bool = True,
           max_files_per_trigger: int | None = None):
+    """Start the ingest; kept rows go to out_root/kept, rejects to out_root/quarantine."""
     events = stream_table(spark, base, "inbound_events", max_files_per_trigger)
-    tagged = events.withColumn(
-        "reason", F.when(F.try_parse_json(F.col("Payload")).isNull(), F.lit("Payload is not JSON")))
-    solo = F.when(F.col("reason").isNotNull() | F.col("DedupKey").isNull(), F.col("Id"))
-    grouped = tagged.withColumn("_solo", solo).groupBy("SourceSystem", "DedupKey", "_solo")
-    firsts = grouped.applyInPandasWithState(keep_first, OUT, STATE, "append", GroupStateTimeout.NoTimeout)
+    invalid = F.try_parse_json(F.col("Payload")).isNull()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch.cache()
-        write_batch(b.filter(F.col("reason").isNotNull()).drop("superseded_id"), f"{out_root}/quarantine", batch_id)
-        kept = b.filter(F.col("reason").isNull()).drop("reason", "superseded_id").withColumn(
-            "month", utc_month(F.col("ReceivedAt")))
+        write_batch(batch.filter(invalid).withColumn("reason", F.lit("Payload is not JSON")), f"{out_root}/quarantine", batch_id)
+        kept = first_events(batch.filter(~invalid)).withColumn("month", utc_month(F.col("ReceivedAt")))
         write_batch(kept, f"{out_root}/kept", batch_id, partition_by=["month"])
-        write_batch(b.filter(F.col("superseded_id").isNotNull()).select(F.col("superseded_id").alias("Id")),
-                    f"{out_root}/tombstones", batch_id)
-        b.unpersist()
 
-    w = firsts.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    w = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger_available_now else w
     return w.start()
 
 
-KEPT_SCHEMA = StructType(EVENT.fields + [StructField("batch_id", StringType()), StructField("month", StringType())])
-
-
 def kept_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Kept events minus superseded winners, with their month label."""
-    kept = read_batches(spark, f"{out_root}/kept", KEPT_SCHEMA).drop("batch_id")
-    try:
-        tomb = read_batches(spark, f"{out_root}/tombstones").select("Id")
-        kept = kept.join(tomb, "Id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    return kept
+    """The first event of every key over all batches, and those without a key, with their month."""
+    kept = read_batches(spark, f"{out_root}/kept", KEPT_SCHEMA)
+    # A batch stores a key once, so a key has no more rows here than there are batches.
+    by_age = Window.partitionBy(*KEY).orderBy(F.col("ReceivedAt").asc_nulls_last(), "Id", "batch_id")
+    later = (kept.filter(F.col("DedupKey").isNotNull()).select(*KEY, "ReceivedAt", "Id", "batch_id")
+             .withColumn("place", F.row_number().over(by_age)).filter("place > 1")
+             .select(*[F.col(c).alias(f"_{c}") for c in (*KEY, "batch_id")]))
+    same = (kept["DedupKey"] == F.col("_DedupKey")) & (kept["batch_id"] == F.col("_batch_id")) \
+        & kept["SourceSystem"].eqNullSafe(F.col("_SourceSystem"))
+    return kept.join(later, same, "left_anti").drop("batch_id")
 
 
 def inbound_event_ingest_job(spark: SparkSession, base: str) -> DataFrame:

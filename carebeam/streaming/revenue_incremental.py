@@ -1,30 +1,38 @@
 """Keeping the daily revenue mart current from a stream of payments.
 
 Spark's streaming aggregation keeps the running paid amount per invoice
-(state is one decimal per invoice, checkpointed).  Each micro-batch
-receives only the invoices whose amount changed; it appends their new
-amounts to a paid log, recomputes only the days those invoices belong to
-(a late payment updates its invoice's day, not its own), and appends the
-new day rows.  The current mart is the latest row of every day.  Batch
-outputs are keyed by batch id, so a replayed batch overwrites itself and
-nothing is counted twice.
+(state is one decimal per invoice, checkpointed).  Each micro-batch receives
+only the invoices whose amount changed.  It compares their new amounts with
+the ones logged before and appends, for the days of those invoices, by how
+much paid and outstanding money changed (a late payment updates its invoice's
+day, not its own).  The current mart is the sum of these rows and of the mart
+before any payment.
+
+Invoices and logged amounts are stored by range of invoice id, and a batch
+reads only the ranges it touches.  Batch outputs are keyed by batch id, so a
+replayed batch counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.timeutil import utc_date
 from carebeam.operators.billing import CHARGE_STATUSES, REFUND_STATUSES, adjustments_per_invoice
 from carebeam.session import scratch_path
-from carebeam.sources.snapshots import filesystem
+from carebeam.sources.snapshots import publish
 from carebeam.sources.streams import stream_table
 from carebeam.sources.tables import read_table
-from carebeam.streaming.common import batch_path, run_available
+from carebeam.streaming.common import read_batches, run_available, write_batch
 
 MONEY_SUM = "decimal(22,2)"
-INITIAL_BATCH = -1  # the mart before any payment, stored once per output folder
+MEASURES = ["total_invoiced", "total_adjustments", "total_net", "total_paid", "outstanding_amount"]
+MART_SCHEMA = "Day date, " + ", ".join(f"{m} {MONEY_SUM}" for m in MEASURES)
+BASE_SCHEMA = f"InvoiceId long, Day date, total decimal(12,2), adj {MONEY_SUM}, id_range long"
+PAID_SCHEMA = f"InvoiceId long, paid {MONEY_SUM}, batch_id string, id_range long"
+#: Invoices that one folder of the stored tables spans.
+RANGE_INVOICES = 10_000_000
 
 
 def invoice_base(invoices: DataFrame, adjustments: DataFrame) -> DataFrame:
@@ -37,31 +45,21 @@ def invoice_base(invoices: DataFrame, adjustments: DataFrame) -> DataFrame:
         "adj", F.coalesce(F.col("adjustments"), F.lit(0).cast("decimal(22,2)"))).drop("adjustments")
 
 
-def day_rows(base: DataFrame, paid: DataFrame) -> DataFrame:
-    """Mart rows for the days present in base, given (InvoiceId, paid)."""
-    j = base.join(paid, "InvoiceId", "left").withColumn("paid", F.coalesce(F.col("paid"), F.lit(0)))
-    net = F.col("total") + F.col("adj")
-    return j.groupBy("Day").agg(
-        F.sum("total").cast(MONEY_SUM).alias("total_invoiced"),
-        F.sum("adj").cast(MONEY_SUM).alias("total_adjustments"),
-        F.sum(net).cast(MONEY_SUM).alias("total_net"),
-        F.sum("paid").cast(MONEY_SUM).alias("total_paid"),
-        F.sum(F.greatest(net - F.col("paid"), F.lit(0))).cast(MONEY_SUM).alias("outstanding_amount"),
-    )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = filesystem(spark, path)
-    return fs.exists(p)
+def by_day(rows: DataFrame, invoiced: Column, adjustments: Column, paid: Column, outstanding: Column) -> DataFrame:
+    """Sums of the mart's measures per Day."""
+    values = [invoiced, adjustments, invoiced + adjustments, paid, outstanding]
+    return rows.groupBy("Day").agg(*[F.sum(v).cast(MONEY_SUM).alias(m) for m, v in zip(MEASURES, values)])
 
 
 def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigger_available_now: bool = True,
           max_files_per_trigger: int | None = None):
-    inv = invoice_base(read_table(spark, base, "invoices"), read_table(spark, base, "invoice_adjustments"))
-    first = f"{out_root}/mart/batch_id=initial"
-    if not _exists(spark, first + "/_SUCCESS"):
-        day_rows(inv, spark.createDataFrame([], "InvoiceId bigint, paid decimal(22,2)")).withColumn(
-            "batch", F.lit(INITIAL_BATCH).cast("long")).write.mode("overwrite").parquet(first)
+    id_range = F.floor(F.col("InvoiceId") / RANGE_INVOICES)
+    invoices = invoice_base(read_table(spark, base, "invoices"), read_table(spark, base, "invoice_adjustments"))
+    publish(invoices.withColumn("id_range", id_range), f"{out_root}/invoices", ["id_range"])
+    stored = spark.read.schema(BASE_SCHEMA).parquet(f"{out_root}/invoices")
+    none, net = F.lit(0).cast(MONEY_SUM), F.col("total") + F.col("adj")
+    owed = lambda paid: F.greatest(net - paid, none)
+    publish(by_day(stored, F.col("total"), F.col("adj"), none, owed(none)), f"{out_root}/mart/batch_id=initial")
 
     pays = stream_table(spark, base, "payment_transactions", max_files_per_trigger)
     signed = (F.when((F.col("Type") == "charge") & F.col("Status").isin(CHARGE_STATUSES), F.col("Amount"))
@@ -71,16 +69,18 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigge
                .agg(F.sum(signed).alias("paid")))
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select("InvoiceId", F.col("paid").cast("decimal(22,2)").alias("paid"),
-                                 F.lit(batch_id).cast("long").alias("batch"))
-        changed.write.mode("overwrite").parquet(batch_path(f"{out_root}/paid_log", batch_id))
-        log = spark.read.parquet(f"{out_root}/paid_log").filter(F.col("batch") <= batch_id)
-        days = inv.join(changed.select("InvoiceId"), "InvoiceId", "left_semi").select("Day").distinct()
-        affected = inv.join(days, inv["Day"].eqNullSafe(days["Day"]), "left_semi")
-        paid = (log.join(affected.select("InvoiceId"), "InvoiceId", "left_semi")
-                .groupBy("InvoiceId").agg(F.max_by("paid", "batch").alias("paid")))
-        day_rows(affected, paid).withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            batch_path(f"{out_root}/mart", batch_id))
+        write_batch(changed.select("InvoiceId", F.col("paid").cast(MONEY_SUM).alias("paid"), id_range.alias("id_range")),
+                    f"{out_root}/paid_log", batch_id, ["id_range"])
+        log = read_batches(spark, f"{out_root}/paid_log", PAID_SCHEMA)
+        this = f"{batch_id:012d}"
+        new = log.filter(F.col("batch_id") == this)
+        touched = F.col("id_range").isin([r[0] for r in new.select("id_range").distinct().collect()])
+        before = (log.filter(touched & (F.col("batch_id") < this)).join(new.select("InvoiceId"), "InvoiceId", "left_semi")
+                  .groupBy("InvoiceId").agg(F.max_by("paid", "batch_id").alias("before")))
+        rows = (stored.filter(touched).join(new.select("InvoiceId", "paid"), "InvoiceId").join(before, "InvoiceId", "left")
+                .withColumn("before", F.coalesce("before", none)))
+        paid, old = F.coalesce("paid", none), F.col("before")
+        write_batch(by_day(rows, none, none, paid - old, owed(paid) - owed(old)), f"{out_root}/mart", batch_id)
 
     w = running.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger_available_now else w
@@ -88,10 +88,9 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigge
 
 
 def current_mart(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest row of every day across all stored batches."""
-    rows = spark.read.parquet(f"{out_root}/mart").drop("batch_id")
-    w = Window.partitionBy("Day").orderBy(F.col("batch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")
+    """Every day's measures after all stored batches."""
+    rows = read_batches(spark, f"{out_root}/mart", MART_SCHEMA)
+    return rows.groupBy("Day").agg(*[F.sum(m).cast(MONEY_SUM).alias(m) for m in MEASURES])
 
 
 def revenue_mart_incremental_job(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from carebeam.plans import apply
 from carebeam.session import scratch_path
 from carebeam.sources.snapshots import current_version, read_current
 from carebeam.sources.tables import read_table
+from helpers import ts
 
 
 def test_change_feed_batch_writes_everything(spark, odd):
@@ -90,3 +91,19 @@ def test_remaining_runners_write_their_outputs(spark, odd):
     wi = apply.run_work_item_upsert(spark, odd, denied, f"{root}/wi")
     items = spark.read.parquet(wi["work_items"])
     assert items.select("Id").distinct().count() == items.count()
+
+
+def test_a_repeated_run_appends_once(spark, odd):
+    from carebeam.operators import keys
+    root = scratch_path(spark, "apply-twice")
+    first = apply.count_rows(spark, apply.run_change_feed_batch(spark, odd, root, run_id="monday"))
+    assert apply.count_rows(spark, apply.run_change_feed_batch(spark, odd, root, run_id="monday")) == first
+    later = apply.count_rows(spark, apply.run_change_feed_batch(spark, odd, root, run_id="tuesday"))
+    assert later["outbox_events"] == 2 * first["outbox_events"]
+
+    table = keys.key_table(spark, [(4, "b", "active", None, ts("2025-01-01T00:00:00"), None, None), (5, "c", "pending", None, None, None, None)])
+    for run in ("one", "one", "two"):
+        apply.run_key_rotation(spark, odd, table, 5, f"{root}/keys", limit=20, run_id=run)
+    assert sorted(r["Id"] for r in spark.read.parquet(f"{root}/keys/reencryption_batches").collect()) == [1, 2]
+    items = spark.read.parquet(f"{root}/keys/reencryption_batch_items")
+    assert items.count() == items.select("Id").distinct().count() == 40

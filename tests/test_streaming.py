@@ -135,3 +135,36 @@ def test_watermarked_dedup_keeps_one_per_key(spark, sf001):
     assert keyed.select("SourceSystem", "DedupKey").distinct().count() == ev.filter(
         "DedupKey IS NOT NULL").select("SourceSystem", "DedupKey").distinct().count()
     assert out.filter("DedupKey IS NULL").count() == ev.filter("DedupKey IS NULL").count()
+
+
+def test_inbound_ingest_keeps_times_in_any_session_zone(spark):
+    base, root = scratch_path(spark, "zone-src"), scratch_path(spark, "zone-out")
+    # The night that clocks in Los Angeles go back: 08:30 and 09:30 UTC both read 01:30 there.
+    make(spark, "inbound_events", [
+        {"Id": i, "SourceSystem": "s", "DedupKey": key, "Payload": "{}", "ReceivedAt": ts(f"2024-11-03T0{hour}:30:00")}
+        for i, key, hour in [(1, "a", 8), (2, "a", 9), (3, None, 9), (4, "b", 9)]]).write.parquet(f"{base}/inbound_events.parquet")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        run_available(inbound_ingest.start(spark, base, root, f"{root}/_checkpoint"))
+        kept = inbound_ingest.kept_rows(spark, root).selectExpr("Id", "unix_seconds(ReceivedAt) s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {r["Id"]: r["s"] - int(ts("2024-11-03T00:30:00").timestamp()) for r in kept} == {1: 8 * 3600, 3: 9 * 3600, 4: 9 * 3600}
+
+
+def test_inbound_ingest_counts_a_row_once_that_several_batches_deliver(spark):
+    base, root = scratch_path(spark, "twice-src"), scratch_path(spark, "twice-out")
+    row = {"Id": 1, "SourceSystem": None, "DedupKey": "k", "Payload": "{}", "ReceivedAt": ts("2025-01-01T00:00:00")}
+    for _ in range(3):
+        make(spark, "inbound_events", [row]).coalesce(1).write.mode("append").parquet(f"{base}/inbound_events.parquet")
+    run_available(inbound_ingest.start(spark, base, root, f"{root}/_checkpoint", max_files_per_trigger=1))
+    assert [r["Id"] for r in inbound_ingest.kept_rows(spark, root).collect()] == [1]
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    from carebeam.streaming.common import read_batches, write_batch
+    root = scratch_path(spark, "replay")
+    for _ in range(2):
+        write_batch(spark.range(5), root, 0)
+    write_batch(spark.range(5, 7), root, 1)
+    assert sorted(r["id"] for r in read_batches(spark, root).collect()) == list(range(7))
