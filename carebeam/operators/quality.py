@@ -9,12 +9,14 @@ that yields null passes.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.functions.timeutil import date_lit
 from carebeam.schemas import ENUM_COLUMNS, ENUMS, FOREIGN_KEYS, REQUIRED, UNIQUE_KEYS
+from carebeam.session import materialize
 from carebeam.sources.tables import read_table
 
 AS_OF_DATE = "2026-01-01"
@@ -45,6 +47,12 @@ def _broken(rules: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(~cond, F.lit(name)) for name, cond in rules]))
 
 
+def _union(tables: dict[str, DataFrame], parts: list[DataFrame], schema: str) -> DataFrame:
+    """All parts together; without any, no rows."""
+    spark = next(iter(tables.values())).sparkSession
+    return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], schema)])
+
+
 def check_violations(tables: dict[str, DataFrame], as_of: str | date = AS_OF_DATE) -> DataFrame:
     """(table, rule, Id) for every row that breaks a check rule; one pass per table."""
     out = None
@@ -106,22 +114,31 @@ def unique_violations(tables: dict[str, DataFrame], keys: list[tuple[str, list[s
     return out
 
 
+def references(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, column, Id, parent, missing) for every non-null reference; one pass per table."""
+    parts = []
+    for child, df in tables.items():
+        edges = [(column, parent) for t, column, parent, _ in FOREIGN_KEYS if t == child and parent in tables]
+        if edges:
+            refs = F.array_compact(F.array(*[
+                F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column"), F.lit(parent).alias("parent"), F.col(c).alias("missing")))
+                for c, parent in edges]))
+            parts.append(df.select(F.lit(child).alias("table"), "Id", F.explode(refs).alias("r")).select("table", "Id", "r.*"))
+    return _union(tables, parts, "table string, Id long, column string, parent string, missing long")
+
+
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, column, Id, missing) for non-null references without a parent row.
 
-    Soft-deleted parents count as present.  Each edge is one anti-join of
-    the child's non-null keys against the parent's ids.
+    Soft-deleted parents count as present.  The references of all tables meet
+    the ids of all parents in one join.
     """
-    out = None
-    for child, column, parent, _ in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        parent_ids = tables[parent].select(F.col("Id").alias("_pid"))
-        refs = tables[child].filter(F.col(column).isNotNull()).select("Id", F.col(column).alias("missing"))
-        v = refs.join(parent_ids, refs["missing"] == parent_ids["_pid"], "left_anti").select(
-            F.lit(child).alias("table"), F.lit(column).alias("column"), "Id", "missing")
-        out = v if out is None else out.unionByName(v)
-    return out
+    parents = sorted({parent for child, _, parent, _ in FOREIGN_KEYS if child in tables and parent in tables})
+    ids = _union(tables, [tables[t].select(F.lit(t).alias("parent"), F.col("Id").alias("missing")) for t in parents],
+                 "parent string, missing long")
+    # Spark would push an anti-join below the union and so repeat it for every table.
+    found = references(tables).join(ids.withColumn("found", F.lit(True)), ["parent", "missing"], "left")
+    return found.filter(F.col("found").isNull()).select("table", "column", "Id", "missing")
 
 
 SCAN_UNIQUE_KEYS = [
@@ -131,49 +148,41 @@ SCAN_UNIQUE_KEYS = [
 ]
 
 
-def table_violations(tables: dict[str, DataFrame], table: str, as_of: str | date = AS_OF_DATE) -> DataFrame:
-    """(Id, rule) for every violation of one table, from narrow key-only sets.
+def repeated_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table, rule, Id) for every row whose unique key another row has too."""
+    parts = []
+    for table, cols in SCAN_UNIQUE_KEYS:
+        if table in tables:
+            keyed = tables[table].dropna(subset=cols)
+            repeated = keyed.groupBy(*cols).count().filter("count > 1").drop("count")
+            parts.append(keyed.join(repeated, cols, "left_semi").select(
+                F.lit(table).alias("table"), F.lit("unique_" + "_".join(cols)).alias("rule"), "Id"))
+    return _union(tables, parts, "table string, rule string, Id long")
+
 
-    Row-local rules are one projection; repeated values are an aggregate
-    joined back on the key; orphans are an anti-join per foreign key.  Only
-    ids and keys are shuffled, never whole rows.
-    """
-    df = tables[table]
+def row_faults(tables: dict[str, DataFrame], as_of: str | date = AS_OF_DATE) -> DataFrame:
+    """(table, rule, Id) for every rule that a row breaks by itself; one pass per table."""
     parts = []
-    local = list(check_rules(as_of).get(table, []))
-    local += [(f"{kind}_{c}", cond) for c, kind, cond in domain_rules(table)]
-    if local:
-        parts.append(df.select("Id", F.explode(_broken(local)).alias("rule")))
-    for t, cols in SCAN_UNIQUE_KEYS:
-        if t != table:
-            continue
-        keyed = df.dropna(subset=cols)
-        dups = keyed.groupBy(*cols).count().filter(F.col("count") > 1).drop("count")
-        parts.append(keyed.join(dups, cols, "left_semi").select("Id", F.lit("unique_" + "_".join(cols)).alias("rule")))
-    for child, column, parent, _ in FOREIGN_KEYS:
-        if child != table or parent not in tables:
-            continue
-        pid = tables[parent].select(F.col("Id").alias("_pid"))
-        refs = df.filter(F.col(column).isNotNull())
-        parts.append(refs.join(pid, refs[column] == pid["_pid"], "left_anti").select(
-            "Id", F.lit(f"orphan_{column}").alias("rule")))
-    if not parts:
-        return df.select("Id", F.lit(None).cast("string").alias("rule")).filter(F.lit(False))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for table, df in tables.items():
+        rules = check_rules(as_of).get(table, []) + [(f"{kind}_{c}", cond) for c, kind, cond in domain_rules(table)]
+        if rules:
+            parts.append(df.select(F.lit(table).alias("table"), F.explode(_broken(rules)).alias("rule"), "Id"))
+    return _union(tables, parts, "table string, rule string, Id long")
+
+
+def violations(tables: dict[str, DataFrame], as_of: str | date = AS_OF_DATE) -> DataFrame:
+    """(table, rule, Id) for every violation; only ids and keys are shuffled, never whole rows."""
+    orphans = orphan_rows(tables).select("table", F.concat(F.lit("orphan_"), "column").alias("rule"), "Id")
+    return row_faults(tables, as_of).unionByName(repeated_rows(tables)).unionByName(orphans)
 
 
-def tag_table(tables: dict[str, DataFrame], table: str, as_of: str | date = AS_OF_DATE) -> DataFrame:
-    """The table with `rejected_rules`: names of every rule the row breaks.
+def tag_table(df: DataFrame, broken: DataFrame) -> DataFrame:
+    """df with `rejected_rules`: names of every rule the row breaks; broken is (rule, Id).
 
     The per-id rule lists are small (violating ids only); each table row is
     joined to them once.
     """
-    rules = table_violations(tables, table, as_of).groupBy(F.col("Id").alias("_vid")).agg(
-        F.array_sort(F.collect_set("rule")).alias("_rules"))
-    df = tables[table]
+    rules = broken.groupBy(F.col("Id").alias("_vid")).agg(F.array_sort(F.collect_set("rule")).alias("_rules"))
     j = df.join(rules, df["Id"] == rules["_vid"], "left")
     return j.withColumn("rejected_rules", F.coalesce(F.col("_rules"), F.array().cast("array<string>"))).drop(
         "_vid", "_rules")
@@ -187,24 +196,19 @@ def split_table(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def data_quality_scan(tables: dict[str, DataFrame], as_of: str | date = AS_OF_DATE) -> DataFrame:
     """(table, rule, key) for every violation across all tables; key is the row's Id as text."""
-    parts = [table_violations(tables, t, as_of).select(F.lit(t).alias("table"), "rule",
-                                                      F.col("Id").cast("string").alias("key"))
-             for t in QUALITY_TABLES if t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.dropDuplicates(["table", "rule", "key"])
+    return violations(tables, as_of).select("table", "rule", F.col("Id").cast("string").alias("key")).distinct()
 
 
 def run_quality_scan(spark: SparkSession, base: str, out_root: str, as_of: str | date = AS_OF_DATE) -> None:
-    """Write a clean and a rejected split of every table under out_root/<table>/."""
+    """Write every table under out_root/<table>/, split into state=clean and state=rejected.
+
+    Rejected rows name the rules they break in `rejected_rules`."""
     tables = load_quality_tables(spark, base)
-    for table in QUALITY_TABLES:
-        tagged = tag_table(tables, table, as_of).cache()
-        clean, rejected = split_table(tagged)
-        clean.write.mode("errorifexists").parquet(f"{out_root}/{table}/clean")
-        rejected.write.mode("errorifexists").parquet(f"{out_root}/{table}/rejected")
-        tagged.unpersist()
+    broken = materialize(violations(tables, as_of), "violations")
+    for table, df in tables.items():
+        state = F.when(F.size("rejected_rules") > 0, "rejected").otherwise("clean")
+        tagged = tag_table(df, broken.filter(F.col("table") == table)).withColumn("state", state)
+        tagged.write.mode("errorifexists").partitionBy("state").parquet(f"{out_root}/{table}")
 
 
 # ---- slot overlaps ------------------------------------------------------------------------------

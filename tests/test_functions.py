@@ -130,12 +130,12 @@ def test_strict_containment_edges_vertices_holes(spark):
 def test_quality_split_is_whole(spark, odd):
     from carebeam.operators import quality
     tables = quality.load_quality_tables(spark, odd)
+    broken = quality.violations(tables).cache()
+    scan = quality.data_quality_scan(tables).cache()
     for t in ("patients", "invoices", "inbound_events", "claim_line_items"):
-        tagged = quality.tag_table(tables, t)
-        clean, rejected = quality.split_table(tagged)
+        clean, rejected = quality.split_table(quality.tag_table(tables[t], broken.filter(F.col("table") == t)))
         assert clean.count() + rejected.count() == tables[t].count()
-        scan = quality.data_quality_scan({k: v for k, v in tables.items()}).filter(f"`table` = '{t}'")
-        assert rejected.select("Id").distinct().count() == scan.select("key").distinct().count()
+        assert rejected.select("Id").distinct().count() == scan.filter(F.col("table") == t).select("key").distinct().count()
 
 
 def test_exact_median_matches_numpy(spark):

@@ -43,7 +43,7 @@ def test_quality_scan_writer_splits_every_table(spark, odd):
     quality.run_quality_scan(spark, odd, root)
     tables = quality.load_quality_tables(spark, odd)
     for t in quality.QUALITY_TABLES:
-        clean = spark.read.parquet(os.path.join(root, t, "clean"))
-        rejected = spark.read.parquet(os.path.join(root, t, "rejected"))
+        clean = spark.read.parquet(os.path.join(root, t, "state=clean"))
+        rejected = spark.read.parquet(os.path.join(root, t)).filter("state = 'rejected'")
         assert clean.count() + rejected.count() == tables[t].count()
         assert rejected.filter(F.size("rejected_rules") == 0).count() == 0
