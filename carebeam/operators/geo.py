@@ -60,11 +60,11 @@ def _area_cells(areas: DataFrame, size: float) -> DataFrame:
 
 
 def area_cell_size(areas: DataFrame) -> float:
-    """A cell edge (degrees) that fits the areas' extents: small areas get small
-    cells, yet all areas together touch a few times their own number of cells."""
+    """A cell edge (degrees) of half the areas' usual extent: small areas get small
+    cells, yet all areas together touch only some ten times their own number of cells."""
     wide, high = F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat")
     mean = areas.agg(F.avg(wide).alias("w"), F.avg(high).alias("h"), F.avg(wide * high).alias("a")).first()
-    return max(1e-4, mean["w"] or 0.0, mean["h"] or 0.0, math.sqrt(mean["a"] or 0.0))
+    return max(1e-4, max(mean["w"] or 0.0, mean["h"] or 0.0, math.sqrt(mean["a"] or 0.0)) / 2)
 
 
 def areas_for_locations(points: DataFrame, areas: DataFrame, cell_size: float | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ rows go to a quarantine with their reason.  Each micro-batch appends the
 status changes of appointments, invoices, claims and work items to the
 history table.  Repeated deliveries share a `seq`: they are dropped within
 the batch, and against earlier batches by an anti-join with the seqs the
-history table already holds.  The table is stored by range of seq, and a batch
-reads only the ranges that its own rows lie in.  No watermark is involved, so a
+history table already holds.  The table is stored by month of change, and a batch
+reads only the months of its own rows.  No watermark is involved, so a
 row is never dropped for arriving late or out of order, and the history table
 itself is the de-duplication state.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from carebeam.functions.timeutil import utc_month
 from carebeam.operators.history import all_status_histories
 from carebeam.session import scratch_path
 from carebeam.sources.change_feed import OPS, valid_json
@@ -30,9 +31,7 @@ HISTORY_SCHEMA = StructType([
     StructField("OldStatus", StringType()), StructField("NewStatus", StringType()),
     StructField("ChangedBy", StringType()), StructField("ChangedAt", TimestampType()),
 ])
-STORED_SCHEMA = StructType(HISTORY_SCHEMA.fields + [StructField("batch_id", StringType()), StructField("seq_range", LongType())])
-#: Changes that one folder of the history table spans.
-RANGE_SEQS = 10_000_000
+STORED_SCHEMA = StructType(HISTORY_SCHEMA.fields + [StructField("batch_id", StringType()), StructField("month", StringType())])
 
 
 def invalid_reason():
@@ -41,12 +40,12 @@ def invalid_reason():
             .when(~valid_json(F.col("After")), F.lit("After is not JSON")))
 
 
-def earlier_seqs(spark: SparkSession, history_root: str, batch_id: int, ranges: list[int]) -> DataFrame | None:
-    """The seqs of some ranges written by batches before batch_id."""
+def earlier_seqs(spark: SparkSession, history_root: str, batch_id: int, months: list[str]) -> DataFrame | None:
+    """The seqs of changes of some months, written by batches before batch_id."""
     if not exists(spark, history_root):
         return None
     done = read_batches(spark, history_root, STORED_SCHEMA)
-    return done.filter(F.col("seq_range").isin(ranges) & (F.col("batch_id") < f"{batch_id:012d}")).select("seq")
+    return done.filter(F.col("month").isin(months) & (F.col("batch_id") < f"{batch_id:012d}")).select("seq")
 
 
 def start(spark: SparkSession, base: str, out_root: str, checkpoint: str,
@@ -60,12 +59,13 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str,
         tagged = batch.withColumn("reason", invalid_reason()).cache()
         write_batch(tagged.filter(F.col("reason").isNotNull()), f"{out_root}/quarantine", batch_id)
         valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-        rows = all_status_histories(valid, HISTORY_TABLES).withColumn("seq_range", F.floor(F.col("seq") / RANGE_SEQS))
-        ranges = [r[0] for r in valid.select(F.floor(F.col("seq") / RANGE_SEQS)).distinct().collect()]
-        earlier = earlier_seqs(spark, history_root, batch_id, ranges)
+        month = F.coalesce(utc_month(F.col("ChangedAt")), F.lit("none"))
+        rows = all_status_histories(valid, HISTORY_TABLES).withColumn("month", month)
+        months = [r[0] for r in valid.select(month).distinct().collect()]
+        earlier = earlier_seqs(spark, history_root, batch_id, months)
         if earlier is not None:
             rows = rows.join(earlier, "seq", "left_anti")
-        write_batch(rows, history_root, batch_id, partition_by=["seq_range"])
+        write_batch(rows, history_root, batch_id, partition_by=["month"])
         tagged.unpersist()
 
     w = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
