@@ -71,9 +71,11 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that foretell a verdict: token (the rarest), tokens, verdict, confidence, support.
 
-    labelled has tokens and verdict.  No labelled rows give no rules.
+    labelled has tokens and verdict.  Rows without a verdict speak for none: they
+    lower the confidence of the combinations they hold.  No verdicts give no rules.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(LABEL), "verdict"))).alias("items"))
+    label = F.array_compact(F.array(F.concat(F.lit(LABEL), "verdict")))
+    baskets = labelled.select(F.concat("tokens", label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = (model.associationRules.where(F.element_at("consequent", 1).startswith(LABEL))
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support",
@@ -100,8 +102,11 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: list[
     rule is the fixed rule that decided, else null; then the mined combinations
     decide, and a URL that none fits is allowed.  confidence is that of the
     mined rule.  labelled (url, verdict) are the URLs to learn from; without
-    it, those that the fixed rules decide.  A null URL, or one without ://, has
-    an empty host and path and is allowed.  Repeated rows stay repeated.
+    it, all pages, with the verdicts of the fixed rules.  Undecided pages count
+    there too, as the fixed rules pick whole sites and languages: among decided
+    pages alone, a language would foretell a verdict for every site.  A null URL,
+    or one without ://, has an empty host and path and is allowed.  Repeated rows
+    stay repeated.
     """
     def parts(frame: DataFrame, *more: Column) -> DataFrame:
         cut = frame.select(*more, "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -111,7 +116,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: list[
     cut = parts(pages, F.col("page_id"))
     fixed = materialize(cut.withColumn("rule", fixed_rule(host, path, rules))
                         .withColumn("fixed", fixed_rule(host, path, rules, verdict=True)).drop("url"), "urls")
-    known = (fixed.where("fixed is not null").select("tokens", F.col("fixed").alias("verdict")) if labelled is None
+    known = (fixed.select("tokens", F.col("fixed").alias("verdict")) if labelled is None
              else parts(labelled.where("verdict is not null"), F.col("verdict")).select("tokens", "verdict"))
     shapes = fixed.where("fixed is null").select("tokens").distinct()
     mined = materialize(match_rules(shapes, mine_rules(known)), "url-rules")
