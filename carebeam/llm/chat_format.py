@@ -44,9 +44,12 @@ def _fixed(*turns: tuple[str, str]) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.select("conv_id", F.array(*[_turn(r, t) for r, t in turns]).alias("turns"))
 
 
-def _listed(items: str, role: str, text: str) -> Callable[[DataFrame], DataFrame]:
-    """A list of messages."""
-    turns = lambda: F.transform(items, lambda m: _turn(m[role], m[text]))
+def _listed(items: str, role: str, text: str, roles: dict[str, str] | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A list of messages; roles has the usual names of roles that the layout calls otherwise."""
+    def usual(said: Column) -> Column:
+        return F.coalesce(*[F.when(said == own, F.lit(name)) for own, name in (roles or {}).items()], said)
+
+    turns = lambda: F.transform(items, lambda m: _turn(usual(m[role]), m[text]))
     return lambda rows: rows.select("conv_id", F.coalesce(turns(), F.array().cast("array<struct<role:string,text:string>>")).alias("turns"))
 
 
@@ -66,7 +69,7 @@ def _instruction(rows: DataFrame) -> DataFrame:
 LAYOUTS: list[tuple[list[str], Callable[[DataFrame], DataFrame]]] = [
     (["turn", "role", "text"], _by_row),
     (["messages[].role", "messages[].content"], _listed("messages", "role", "content")),
-    (["conversations[].from", "conversations[].value"], _listed("conversations", "from", "value")),
+    (["conversations[].from", "conversations[].value"], _listed("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
     (["prompt", "response"], _fixed(("user", "prompt"), ("assistant", "response"))),
     (["system", "prompt", "response"], _fixed(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
     (["instruction", "input", "output"], _instruction),

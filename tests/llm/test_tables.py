@@ -74,6 +74,8 @@ def test_layouts(spark):
     one = spark.range(1).select(F.lit(5).alias("conv_id"), F.lit("hi").alias("q"), F.lit("ho").alias("a"), F.lit("x").alias("extra"))
     messages = one.selectExpr("conv_id", "extra", "array(named_struct('role', 'user', 'content', q), named_struct('role', 'assistant', 'content', a)) messages")
     assert read_back(spark, messages) == {5: said}
+    named = one.selectExpr("conv_id", "array(named_struct('from', 'human', 'value', q), named_struct('from', 'gpt', 'value', a)) conversations")
+    assert read_back(spark, named) == {5: said}
     assert read_back(spark, one.selectExpr("conv_id", "q instruction", "'' input", "a output")) == {5: said}
     assert read_back(spark, one.selectExpr("conv_id", "q prompt", "a response")) == {5: said}
     with pytest.raises(ValueError, match="prompt"):
