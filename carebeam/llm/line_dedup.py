@@ -1,7 +1,7 @@
 """Boilerplate lines, judged by how much of their own site repeats them.
 
-A line that a large share of a site's pages carries is navigation, a licence
-note or a footer, however rare it is elsewhere.  Lines are counted once for
+A line that many of a site's pages carry is navigation, a licence note or a
+footer, however rare it is elsewhere.  Lines are counted once for
 each different page text, so a page that was stored many times does not turn
 its own content into boilerplate.
 """
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from carebeam.session import materialize
 
-#: Share of a site's different pages above which a line is boilerplate.
-MAX_PAGE_SHARE = 0.1
-#: Different pages that must hold a line before its share means anything.
-MIN_PAGES = 5
+#: Share of a site's different pages above which a line is boilerplate.  A licence note is mostly on 0.3 to 1.3 %
+#: of them, as a site has several; a line of ordinary text is seldom on more than 0.2 %.
+MAX_PAGE_SHARE = 0.003
+#: Different pages that must hold a line before its share means anything: two may be copies of each other.
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:
@@ -34,7 +35,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_page_share: flo
     """One row for each site that has boilerplate: _site and _drop, the keys of those lines.
 
     A site has at most (lines on an average page) / max_page_share of them, so
-    the arrays stay short however large the site is.
+    the arrays stay within a few thousand keys however large the site is.
     """
     pages = docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site"), F.xxhash64("text").alias("page"), "text")
     totals = pages.groupBy("_site", "page").count().groupBy("_site").agg(F.count("*").alias("pages"))

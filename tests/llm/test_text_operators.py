@@ -140,6 +140,13 @@ def test_boilerplate_is_judged_by_site(spark):
     assert line_dedup.drop_boilerplate(table.limit(0)).columns == table.columns
 
 
+def test_notes_on_few_pages_of_a_large_site_go(spark):
+    note = "All rights reserved."
+    texts = [f"page {i}" + (f"\n{note}" if i % 125 == 0 else "\nsaid twice" if i in (1, 2) else "") for i in range(1000)]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(docs(spark, texts)).collect()}
+    assert got == {i: t.replace(f"\n{note}", "") for i, t in enumerate(texts)}
+
+
 def held_out_accuracy(scored, truth, folds, fold):
     rows = [r for r in scored.collect() if zlib.crc32(str(r["doc_id"]).encode()) % folds == fold]
     return sum(r["predicted"] == truth[r["doc_id"]] for r in rows) / len(rows)
