@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebeam.operators.components import connected_components
-from carebeam.session import materialize
+from carebeam.session import materialize, number_rows
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -98,12 +98,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """docs with one row of each group of near duplicates: that with the smallest doc_id.  All columns stay."""
-    found = materialize(near_duplicates(docs, shingle_words, max_distance), "near-duplicates")
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """docs with one row of each group of near duplicates: that with the smallest doc_id.  All columns stay.
+
+    Only texts decide what is a duplicate: different texts stay, also where
+    their ids are null or equal.  A row without an id is kept if its group has
+    no row with one.
+    """
+    rows = number_rows(docs, "numbered-documents")
+    found = materialize(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_distance)
+                        .select(F.col("doc_id").alias("_row"), "component_id"), "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(order)["_row"].alias("first"), F.count("*").alias("n")).where("n > 1"))
+    dropped = found.join(first, "component_id").where("_row != first").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

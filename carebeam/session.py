@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(app: str = "carebeam", master: str | None = None, shuffle_partitions: int | None = None,
@@ -70,3 +71,8 @@ def materialize(df, name: str):
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def number_rows(df, name: str):
+    """df with _row, a number that no other row has, stored so that every later read sees the same numbers."""
+    return materialize(df.withColumn("_row", F.monotonically_increasing_id()), name)

@@ -94,6 +94,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicates(table.limit(0)).count() == 0
 
 
+# One list of words for each text, so that different texts are far apart.
+OWN = [" ".join(f"{w}{i}" for i in range(40)) for w in "abcdef"]
+
+
+def odd_ids(spark):
+    """Rows whose ids are null or stand on several texts."""
+    ids = [(None, 0), (None, 1), (None, 1), (7, 2), (7, 3), (8, 3), (3, 4), (None, 4), (7, 5)]
+    return spark.createDataFrame([(i, OWN[t]) for i, t in ids], "doc_id long, text string")
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    kept = sorted((r["text"], r["doc_id"]) for r in simhash.drop_near_duplicates(odd_ids(spark)).collect())
+    assert kept == list(zip(OWN, [None, None, 7, 7, 3, 7]))
+
+
 def test_contamination_equals_brute_force(spark):
     pick = random.Random(4)
     some = lambda n: [pick.choice("abcdefgh") + pick.choice("xyz") for _ in range(n)]
