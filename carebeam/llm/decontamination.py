@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebeam.session import materialize
+from carebeam.session import materialize, number_rows
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -212,6 +212,8 @@ def find_contamination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """docs without the rows whose doc_id is contaminated; all columns stay."""
-    found = materialize(find_contamination(docs, benchmark).where("contaminated").select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """docs without the contaminated rows, whether ids are null or repeated; all columns stay."""
+    rows = number_rows(docs, "numbered-documents")
+    found = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    dropped = materialize(found.where("contaminated").select(F.col("doc_id").alias("_row")), "contaminated")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

@@ -109,6 +109,12 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     assert kept == list(zip(OWN, [None, None, 7, 7, 3, 7]))
 
 
+def test_contamination_with_null_and_repeated_ids(spark):
+    table, benchmark = odd_ids(spark), spark.createDataFrame([(1, OWN[1]), (2, OWN[3])], "item_id long, text string")
+    clean = decontamination.drop_contaminated(table, benchmark).collect()
+    assert sorted(map(str, clean)) == sorted(str(r) for r in table.collect() if r["text"] not in (OWN[1], OWN[3]))
+
+
 def test_contamination_equals_brute_force(spark):
     pick = random.Random(4)
     some = lambda n: [pick.choice("abcdefgh") + pick.choice("xyz") for _ in range(n)]
