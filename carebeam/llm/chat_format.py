@@ -76,20 +76,21 @@ LAYOUTS: list[tuple[list[str], Callable[[DataFrame], DataFrame]]] = [
     (["instruction", "output"], _fixed(("user", "instruction"), ("assistant", "output"))),
 ]
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS}
-FIELDS = {path for paths, _ in LAYOUTS for path in paths}
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
     """conv_id and turns (an array of role and text) from a table of any known layout.
 
-    Fields that no layout has are ignored.  Null roles and texts count as
-    empty.  An unknown layout raises a ValueError that names its fields.
+    A layout fits if the table has all of its fields.  Of several, the one with
+    the most fields is taken, and the first of LAYOUTS if they have equally
+    many; all other fields are ignored.  Null roles and texts count as empty.
+    An unknown layout raises a ValueError that names the table's fields.
     """
-    paths = [p for p in field_paths(records.schema) if p in FIELDS]
-    mapping = MAPPINGS.get(fingerprint(paths))
-    if mapping is None:
-        raise ValueError(f"no known conversation layout has exactly the fields {sorted(paths)}")
-    return mapping(records)
+    present = field_paths(records.schema)
+    fitting = [paths for paths, _ in LAYOUTS if set(paths) <= set(present)]
+    if not fitting:
+        raise ValueError(f"no known conversation layout has its fields among {sorted(present)}")
+    return MAPPINGS[fingerprint(max(fitting, key=len))](records)
 
 
 def escape(text: Column) -> Column:

@@ -21,6 +21,8 @@ from carebeam.llm.tokens import TextEncoder, tokenizer_path, worker_encoder
 TOKEN_LIMIT = 512
 BLOCK_CHARS = 2_000_000
 KNOWN_PIECES = 1_000_000
+#: Longer pieces may hold more white space than the fast encoder takes at once; their texts are encoded whole.
+LONG_PIECE = 10_000
 
 
 def frequent_lengths(encoder: TextEncoder) -> dict[str, int]:
@@ -49,7 +51,7 @@ class PieceCounter:
         """Counts for new pieces, encoded as one text; None where a count depends on the neighbours."""
         plain = []
         for p in pieces:
-            if not p or p[0].isspace() or any(s in p for s in self.encoder.special):
+            if not p or p[0].isspace() or len(p) > LONG_PIECE or any(s in p for s in self.encoder.special):
                 self.known[p] = None
             else:
                 plain.append(p)

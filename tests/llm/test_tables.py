@@ -82,6 +82,14 @@ def test_layouts(spark):
         chat_format.canonical_turns(one.selectExpr("conv_id", "q prompt"))
 
 
+def test_layouts_with_further_known_fields(spark):
+    turns = spark.createDataFrame([(1, 1, "assistant", "ho", "x"), (1, 0, "user", "hi", "x")], "conv_id long, turn int, role string, text string, system string")
+    assert read_back(spark, turns) == {1: ([("user", "hi"), ("assistant", "ho")], "ho")}
+    assert read_back(spark, turns.limit(0)) == {}
+    asked = spark.createDataFrame([(1, "s", "p", "r", "x")], "conv_id long, system string, prompt string, response string, output string")
+    assert read_back(spark, asked) == {1: ([("system", "s"), ("user", "p"), ("assistant", "r")], "r")}
+
+
 def test_neighbours_against_brute_force(spark):
     random_ = np.random.default_rng(8)
     centres = random_.normal(size=(12, 24)) * 3

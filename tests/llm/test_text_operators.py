@@ -39,6 +39,12 @@ def test_token_counts_equal_the_library(spark, name):
     assert token_counts.count_tokens(docs(spark, texts).limit(0), path).count() == 0
 
 
+def test_token_counts_of_very_long_white_space(spark, tokenizer):
+    texts = ["word" + "\n" * 1_200_000 + "end", "a b" + "\n" * 20_000 + " c", " " * 1_200_000]
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs(spark, texts), tokenizer).collect()}
+    assert got == {i: len(TextEncoder(tokenizer).slow(t)) for i, t in enumerate(texts)}
+
+
 def test_packing_round_trip(spark, tokenizer):
     pick = random.Random(2)
     texts = ODD_TEXTS + [" ".join(pick.choices("one two three four".split(), k=pick.randint(0, 60))) for _ in range(200)]
