@@ -97,6 +97,27 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return True
 
 
+def publish_parts(df: DataFrame, root: str, column: str, name: str) -> None:
+    """Stores df under root by the values of a column, each value's rows in a folder called name inside the value's own.
+
+    Each value's rows are moved into place in one step, unless they are there
+    already: after a failure, a repeated run adds the values that are missing.
+    """
+    spark = df.sparkSession
+    staged = f"{root.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(staged)
+    fs, source = filesystem(spark, staged)
+    for status in fs.listStatus(source):
+        value = status.getPath().getName()
+        if not status.isDirectory():
+            continue
+        target = filesystem(spark, f"{root.rstrip('/')}/{value}/{name.strip('/')}")[1]
+        fs.mkdirs(target.getParent())
+        if not fs.exists(target) and not fs.rename(status.getPath(), target):
+            raise OSError(f"could not move {status.getPath()} to {target}")
+    fs.delete(source, True)
+
+
 def run_name(job: str, run_id: str | None = None) -> str:
     """Names one run of a job; without an id, a run that is never repeated."""
     return f"{job}-{run_id or uuid.uuid4().hex}"

@@ -65,7 +65,7 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str,
         earlier = earlier_seqs(spark, history_root, batch_id, months)
         if earlier is not None:
             rows = rows.join(earlier, "seq", "left_anti")
-        write_batch(rows, history_root, batch_id, partition_by=["month"])
+        write_batch(rows, history_root, batch_id, partition_by="month")
         tagged.unpersist()
 
     w = feed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebeam.sources.snapshots import publish
+from carebeam.sources.snapshots import publish, publish_parts
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -12,9 +12,16 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Store a micro-batch's rows; a replayed batch finds its folder and leaves it as it is."""
-    publish(df, batch_path(root, batch_id), partition_by)
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Store a micro-batch's rows; a replayed batch finds its folders and leaves them as they are.
+
+    With partition_by the folders of that column's values come first and hold
+    those of the batches, so reading one value lists only the batches that have it.
+    """
+    if partition_by is None:
+        publish(df, batch_path(root, batch_id))
+    else:
+        publish_parts(df, root, partition_by, batch_path("", batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -31,7 +31,7 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, flag:
         write_batch(b, f"{out_root}/base", batch_id)
         if flag == "on":
             write_batch(b.withColumn("month", utc_month(F.col("ReceivedAt"))), f"{out_root}/twin", batch_id,
-                        partition_by=["month"])
+                        partition_by="month")
         b.unpersist()
 
     w = inserts.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

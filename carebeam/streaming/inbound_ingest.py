@@ -43,7 +43,7 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigge
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.filter(invalid).withColumn("reason", F.lit("Payload is not JSON")), f"{out_root}/quarantine", batch_id)
         kept = first_events(batch.filter(~invalid)).withColumn("month", utc_month(F.col("ReceivedAt")))
-        write_batch(kept, f"{out_root}/kept", batch_id, partition_by=["month"])
+        write_batch(kept, f"{out_root}/kept", batch_id, partition_by="month")
 
     w = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger_available_now else w

@@ -70,7 +70,7 @@ def start(spark: SparkSession, base: str, out_root: str, checkpoint: str, trigge
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed.select("InvoiceId", F.col("paid").cast(MONEY_SUM).alias("paid"), id_range.alias("id_range")),
-                    f"{out_root}/paid_log", batch_id, ["id_range"])
+                    f"{out_root}/paid_log", batch_id, "id_range")
         log = read_batches(spark, f"{out_root}/paid_log", PAID_SCHEMA)
         this = f"{batch_id:012d}"
         new = log.filter(F.col("batch_id") == this)
