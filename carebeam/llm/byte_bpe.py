@@ -30,10 +30,12 @@ from pyspark.sql import functions as F
 from carebeam.llm.tokens import BYTE_LEVEL_SPLIT, tokenizer_path
 from carebeam.session import materialize
 
-#: Words in the table that workers hold, at most: about 200 MB in each.
-FREQUENT_WORDS = 1_000_000
+#: Words in the table that workers hold, at most: about 80 MB in each.
+FREQUENT_WORDS = 400_000
+#: Further pieces of text that a worker remembers.
+REMEMBERED = 200_000
 #: Words that a task counts before it hands them on.
-COUNTED_AT_ONCE = 1_000_000
+COUNTED_AT_ONCE = 500_000
 #: Longer words are merged with a heap: a fold takes time by the square of the length.
 FOLDED_BYTES = 200
 #: Buckets of the rank table; a power of two.
@@ -217,7 +219,7 @@ class Words:
         """The text's ids in order, with unknown words among them."""
         head, *rest = WORD_START.split(text)
         met = self.met
-        if len(met) > FREQUENT_WORDS // 2:
+        if len(met) > REMEMBERED:
             met.clear()
         out = self.look_up(head)
         for piece in rest:
