@@ -36,7 +36,7 @@ RESULT = StructType([
 ])
 
 
-def _overlap_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, bucket_seconds: int = 3600) -> DataFrame:
+def overlap_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, bucket_seconds: int = 3600) -> DataFrame:
     """(lk, rk): values of lkey and rkey for rows of one provider whose half-open ranges overlap,
     by an equi-join on (ProviderId, time bucket) keeping the overlap's first bucket."""
     us = F.lit(bucket_seconds * 1_000_000)
@@ -118,7 +118,7 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     # Contended: two requests want one slot, or two requests' ranges overlap.
     shared = cand.groupBy("SlotId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     c1 = cand.join(shared, "SlotId", "left_semi").select("seq")
-    ov = _overlap_pairs(ranked, ranked, "seq", "seq").filter(F.col("lk") != F.col("rk"))
+    ov = overlap_pairs(ranked, ranked, "seq", "seq").filter(F.col("lk") != F.col("rk"))
     c2 = ov.select(F.col("lk").alias("seq"))
     # Of an appointment that asks again, each request depends on those before it.
     again = ranked.groupBy("AppointmentId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -132,7 +132,7 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     booked = calm_cand.groupBy("seq").agg(F.min("SlotId").alias("SlotId"))
     calm_b = calm.join(booked, "seq", "inner").withColumn("outcome", F.lit("booked_existing"))
     unmatched = calm.join(booked, "seq", "left_anti")
-    clash = _overlap_pairs(unmatched, live, "seq", "Id").select(F.col("lk").alias("seq")).distinct()
+    clash = overlap_pairs(unmatched, live, "seq", "Id").select(F.col("lk").alias("seq")).distinct()
     bad_range = unmatched.filter(F.col("EndTime") <= F.col("StartTime")).select("seq")
     rej = unmatched.join(clash.unionByName(bad_range), "seq", "left_semi").withColumn(
         "SlotId", F.lit(None).cast("long")).withColumn("outcome", F.lit("rejected_overlap"))
@@ -158,7 +158,7 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
         joined = connected_components(busy.join(least, "AppointmentId").select(F.col("cluster").alias("a"), "b"))
         busy = busy.join(joined, busy["cluster"] == joined["node"], "left").withColumn(
             "cluster", F.coalesce("component", "cluster")).drop("node", "component")
-    near = _overlap_pairs(busy, live, "seq", "Id").select(F.col("lk").alias("seq"), F.col("rk").alias("Id"))
+    near = overlap_pairs(busy, live, "seq", "Id").select(F.col("lk").alias("seq"), F.col("rk").alias("Id"))
     exact = busy.join(avail.withColumnRenamed("SlotId", "Id"), ["ProviderId", "StartTime", "EndTime"]).select(
         "seq", "Id")
     slot_cluster = near.unionByName(exact).join(busy.select("seq", "cluster"), "seq").select("Id", "cluster").distinct()

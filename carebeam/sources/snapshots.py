@@ -105,7 +105,8 @@ def publish_parts(df: DataFrame, root: str, column: str, name: str) -> None:
     """
     spark = df.sparkSession
     staged = f"{root.rstrip('/')}/_staged-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(staged)
+    # Rebalanced: each task writes few values, and values with many rows are split over several tasks.
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(staged)
     fs, source = filesystem(spark, staged)
     for status in fs.listStatus(source):
         value = status.getPath().getName()
