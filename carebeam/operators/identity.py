@@ -48,7 +48,9 @@ def flag_duplicates(pairs: DataFrame, flags: DataFrame) -> tuple[DataFrame, Data
 def resolve_merge_chains(merges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(PatientId, RootId, hops) for every merging patient, and rejected merges.
 
-    merges is (LoserId, WinnerId).  A loser merged into two different
+    merges is (LoserId, WinnerId).  Where it also has seq, the order in which
+    the merges were made, the result has path: the seqs of the merges from the
+    final winner back to the patient.  A loser merged into two different
     winners, a self-merge, every member of a cycle and every patient whose
     chain runs into a cycle are rejected.  Pointer doubling settles a chain
     of length n in ceil(log2 n) + 1 rounds, so the loop is bounded by the
@@ -58,27 +60,28 @@ def resolve_merge_chains(merges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     spark = merges.sparkSession
     shared_dir(spark)
-    m = merges.select("LoserId", "WinnerId").distinct()
+    ordered = "seq" in merges.columns
+    m = merges.groupBy("LoserId", "WinnerId").agg(F.min("seq" if ordered else F.lit(0)).alias("seq"))
     twice = m.groupBy("LoserId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("LoserId")
     bad = m.filter(F.col("LoserId") == F.col("WinnerId")).select("LoserId").unionByName(twice).distinct()
     good = materialize(m.join(bad, "LoserId", "left_anti"), "merge-map")
     losers = good.select(F.col("LoserId").alias("_l"))
     rounds = math.ceil(math.log2(good.count() + 1)) + 1
     cur = good.select(F.col("LoserId").alias("PatientId"), F.col("WinnerId").alias("RootId"),
-                      F.lit(1).cast("long").alias("hops"))
+                      F.array("seq").alias("path"))
     for _ in range(rounds):
         if cur.join(losers, cur["RootId"] == losers["_l"], "left_semi").limit(1).count() == 0:
             break
-        nxt = cur.select(F.col("PatientId").alias("_p"), F.col("RootId").alias("_r"), F.col("hops").alias("_h"))
+        nxt = cur.select(F.col("PatientId").alias("_p"), F.col("RootId").alias("_r"), F.col("path").alias("_path"))
         j = cur.join(nxt, cur["RootId"] == nxt["_p"], "left")
         cur = j.select("PatientId", F.coalesce(F.col("_r"), F.col("RootId")).alias("RootId"),
-                       (F.col("hops") + F.coalesce(F.col("_h"), F.lit(0))).alias("hops"))
+                       F.coalesce(F.concat("_path", "path"), "path").alias("path"))
         cur = materialize(cur, "merge-chains")
     unsettled = cur.join(losers, cur["RootId"] == losers["_l"], "left_semi").select("PatientId")
     resolved = cur.join(unsettled, "PatientId", "left_anti")
     rejected = bad.select(F.col("LoserId").alias("PatientId"), F.lit("merged twice or into itself").alias("reason")) \
         .unionByName(unsettled.select("PatientId", F.lit("merge cycle").alias("reason")))
-    return resolved.select("PatientId", "RootId", F.col("hops").cast("int").alias("hops")), rejected
+    return resolved.select("PatientId", "RootId", F.size("path").alias("hops"), *(["path"] if ordered else [])), rejected
 
 
 def repoint(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -120,13 +123,17 @@ def accept_merges(patients: DataFrame, requests: DataFrame) -> tuple[DataFrame,
 def carry_over(rows: DataFrame, roots: DataFrame, same: list[str]) -> DataFrame:
     """rows (Id, PatientId, ...) with _holder, the patient who holds each after the merges, and _dropped.
 
-    A moved row is dropped where its new holder has one that is equal in the
-    `same` columns: the holder's own, or one that moved from a patient nearer
-    to the holder, or merged earlier.  The holder's own rows all stay.
+    A moved row is dropped where its new holder has one by then that is equal
+    in the `same` columns.  The row that stays is the holder's own, or else the
+    one whose patient, or a winner before, was merged into the holder first; if
+    roots has no order of merges, the one fewest merges away.  Of one patient's
+    equal rows the smallest id moves on.  The holder's own rows all stay.
     """
-    r = roots.select(F.col("PatientId").alias("_loser"), F.col("RootId").alias("_root"), F.col("hops").alias("_hops"))
+    path = F.col("path") if "path" in roots.columns else F.array_repeat(F.lit(0), F.col("hops"))
+    r = roots.select(F.col("PatientId").alias("_loser"), F.col("RootId").alias("_root"), path.alias("_path"))
     moved = rows.join(r, rows["PatientId"] == r["_loser"], "left").withColumn("_holder", F.coalesce("_root", "PatientId"))
-    place = F.struct(F.coalesce("_hops", F.lit(0)).alias("h"), F.col("PatientId").alias("p"), F.col("Id").alias("i"))
+    # Arrays compare item by item, and a patient's own rows come before those merged into it, as their path is shorter.
+    place = F.struct(F.coalesce(F.col("_path"), F.array().cast(r.schema["_path"].dataType)).alias("w"), F.col("PatientId").alias("p"), F.col("Id").alias("i"))
     first = F.min(place).over(Window.partitionBy("_holder", *same))
     return (moved.withColumn("_dropped", F.col("_root").isNotNull() & (place != first))
             .select(*rows.columns, "_holder", "_dropped"))
@@ -136,6 +143,17 @@ def carry_over(rows: DataFrame, roots: DataFrame, same: list[str]) -> DataFrame:
 SAME_HOLDING = {"patient_insurance_policies": ["PolicyNumber"], "patient_addresses": ["AddressId", "Type"]}
 
 
+def merge_holdings(tables: dict[str, DataFrame], requests: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Policies and addresses after merge requests (seq, LoserId, WinnerId) made one after another, and rejected requests.
+
+    tables has patients and the tables of SAME_HOLDING; each of these comes
+    back as carry_over has it.
+    """
+    accepted, rejected = accept_merges(tables["patients"], requests)
+    roots, _ = resolve_merge_chains(accepted)
+    return {t: carry_over(tables[t], roots, same) for t, same in SAME_HOLDING.items()}, rejected
+
+
 def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str = "system",
                    as_of: str | datetime = AS_OF, pairs: DataFrame | None = None) -> dict[str, DataFrame]:
     """Merge losers into winners across the patient's tables.

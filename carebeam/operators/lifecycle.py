@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from carebeam.functions.timeutil import parse_instant, ts_lit, utc_month
 from carebeam.operators.ids import assign_ids
-from carebeam.session import scratch_path
+from carebeam.operators.stats import nth_smallest
+from carebeam.session import materialize, scratch_path
 from carebeam.sources.snapshots import exists, write_version
 
 RETENTION_AS_OF = "2026-02-15T00:00:00Z"
@@ -130,12 +131,26 @@ def read_month(spark: SparkSession, path: str, month: str, schema: StructType |
 def backfill_batch(source: DataFrame, target: DataFrame, ts_col: str = "ReceivedAt", batch_limit: int = 100_000,
                    max_age: timedelta | None = None, as_of: str | datetime = AS_OF) -> DataFrame:
     """The next batch to copy: the oldest source rows (by time, then Id) whose
-    Id the target lacks, at most batch_limit, each with its month."""
+    Id the target lacks, at most batch_limit, each with its month.
+
+    Counts find the time and Id at which the batch ends, so its rows are
+    filtered where they lie, and no task gathers them.  Rows without a time
+    come last.  Repeats of the last row come along, so none is left behind.
+    """
     cand = source.join(target.select("Id"), "Id", "left_anti")
     if max_age is not None:
         cand = cand.filter(F.col(ts_col) < ts_lit(parse_instant(as_of) - max_age))
-    batch = cand.orderBy(F.col(ts_col).asc_nulls_last(), F.col("Id").asc()).limit(batch_limit)
-    return with_month(batch, ts_col)
+    # After all real times; far enough from the largest long to be counted on with.
+    time = F.coalesce(F.unix_micros(ts_col), F.lit(1 << 61))
+    keys = materialize(cand.select(time.alias("value"), "Id"), "backfill-keys")
+    last_time = nth_smallest(keys, batch_limit)
+    if last_time is not None:
+        tied = keys.filter(F.col("value") == last_time).select(F.col("Id").alias("value"))
+        last_id = nth_smallest(tied, batch_limit - keys.filter(F.col("value") < last_time).count())
+        cand = cand.filter((time < last_time) | ((time == last_time) & (F.col("Id") <= last_id)))
+    elif batch_limit < 1:
+        cand = cand.limit(0)
+    return with_month(cand.orderBy(F.col(ts_col).asc_nulls_last(), "Id"), ts_col)
 
 
 def _side_counts(**sides: DataFrame) -> DataFrame:

@@ -6,34 +6,25 @@ matches (or is unset); failing that it creates and books a new slot,
 unless the range overlaps any live slot of the provider.  A request for
 an appointment that already holds a slot is rejected.
 
-Requests interact only when they share a provider and their ranges meet
-(the same slot, or overlapping new slots).  Requests without such a
-neighbour are settled by joins; the rest are split into clusters of
-overlapping ranges per provider and each cluster is replayed in `seq` order
-with `applyInPandas`, which sees only that cluster's requests and the live
-slots that overlap them, never a provider's whole calendar.
+The result is that of going through all requests by `seq`, but requests only
+wait for earlier rivals: those for the same range, for an overlapping one, or for
+the same appointment.  Each round settles every request without an earlier
+rival, and rejects at once all those that can no longer succeed.  So of a
+thousand requests for one range, the first is booked in one round and the others
+fall in the next.  Ranges are compared instead of requests, as many requests
+may ask for one.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-
-# Functions here run inside pandas UDFs; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+from carebeam.operators.ids import assign_ids, max_id
+from carebeam.session import materialize
 
-RESULT = StructType([
-    StructField("seq", LongType()), StructField("AppointmentId", LongType()), StructField("ProviderId", LongType()),
-    StructField("StartTime", TimestampType()), StructField("EndTime", TimestampType()),
-    StructField("ServiceTypeId", LongType()), StructField("SlotId", LongType()), StructField("outcome", StringType()),
-])
+RANGE = ["ProviderId", "StartTime", "EndTime"]
+RESULT = ["seq", "AppointmentId", *RANGE, "ServiceTypeId", "SlotId", "outcome"]
 
 
 def overlap_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, bucket_seconds: int = 3600) -> DataFrame:
@@ -54,35 +45,29 @@ def overlap_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, bucke
     return j.filter(F.col("l_b") == first).select(F.col("l_k").alias("lk"), F.col("r_k").alias("rk"))
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Settles the contended requests of one group in order.
+def _settle_round(waiting: DataFrame, free: DataFrame, near: DataFrame) -> DataFrame:
+    """waiting with outcome and SlotId, both null for requests that have to wait on.
 
-    Rows with kind 'slot' are live slots; rows with kind 'req' are requests.
-    Times are microseconds, which no session time zone touches.
+    waiting has rank, AppointmentId, ServiceTypeId, range, full (the range overlaps
+    a slot) and placed (the appointment has one); free has range, FreeId and
+    service; near has the ranges (a, b) that overlap each other.
     """
-    live: dict[int, list[dict]] = {}
-    for r in pdf[pdf["kind"] == "slot"].sort_values("SlotId").itertuples():
-        live.setdefault(r.ProviderId, []).append(dict(Id=r.SlotId, s=r.start, e=r.end, st=r.Status, svc=r.ServiceTypeId))
-    placed, out = set(), []
-    for r in pdf[pdf["kind"] == "req"].sort_values("seq").itertuples():
-        slots = live.setdefault(r.ProviderId, [])
-        match = next((s for s in slots if s["st"] == "available" and s["s"] == r.start and s["e"] == r.end
-                      and (pd.isna(s["svc"]) or s["svc"] == r.ServiceTypeId)), None)
-        if r.AppointmentId in placed:
-            out.append((r.seq, None, "rejected_has_slot"))
-            continue
-        if match is not None:
-            match["st"] = "booked"
-            out.append((r.seq, match["Id"], "booked_existing"))
-        elif r.end <= r.start or any(s["s"] < r.end and r.start < s["e"] for s in slots):
-            out.append((r.seq, None, "rejected_overlap"))
-            continue
-        else:
-            new_id = int(r.next_id + r.rank)
-            slots.append(dict(Id=new_id, s=r.start, e=r.end, st="booked", svc=r.ServiceTypeId))
-            out.append((r.seq, new_id, "booked_new"))
-        placed.add(r.AppointmentId)
-    return pd.DataFrame(out, columns=["seq", "SlotId", "outcome"]).astype({"SlotId": "Int64"})
+    here = waiting.groupBy("range").agg(F.min("rank").alias("first_here"))
+    beside = near.join(here, near["b"] == here["range"]).groupBy(F.col("a").alias("range")).agg(F.min("first_here").alias("first_near"))
+    own = waiting.where(F.col("AppointmentId").isNotNull()).groupBy("AppointmentId").agg(F.min("rank").alias("first_own"))
+    wanted = waiting.select("range", F.col("ServiceTypeId").alias("wants")).distinct()
+    slot = (wanted.join(free, "range").where(F.col("service").isNull() | (F.col("service") == F.col("wants")))
+            .groupBy("range", "wants").agg(F.min("FreeId").alias("FreeId")).withColumnRenamed("range", "_range"))
+    rows = (waiting.join(here, "range").join(beside, "range", "left").join(own, "AppointmentId", "left")
+            .join(slot, (F.col("range") == F.col("_range")) & F.col("ServiceTypeId").eqNullSafe(F.col("wants")), "left"))
+    turn = F.coalesce(F.col("first_own") == F.col("rank"), F.lit(True))
+    first = F.col("first_here") == F.col("rank")
+    outcome = (F.when(F.col("placed"), F.lit("rejected_has_slot"))
+               .when(turn & F.col("FreeId").isNull() & F.col("full"), F.lit("rejected_overlap"))
+               .when(turn & first & F.col("FreeId").isNotNull(), F.lit("booked_existing"))
+               .when(turn & first & F.col("FreeId").isNull() & (F.coalesce("first_near", "rank") >= F.col("rank")), F.lit("booked_new")))
+    return (rows.withColumn("outcome", outcome).withColumn("SlotId", F.when(F.col("outcome") == "booked_existing", F.col("FreeId")))
+            .select(*waiting.columns, "outcome", "SlotId"))
 
 
 def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,94 +78,52 @@ def reserve_slots(slots: DataFrame, requests: DataFrame) -> tuple[DataFrame, Dat
     booked_new, rejected_overlap, rejected_has_slot: one for each request.  An
     appointment may ask several times; once it has a slot, its later requests
     are rejected.  A new slot's id is the table's largest id plus the request's
-    rank by seq within the batch.
+    rank by seq within the batch.  Empty, reversed and incomplete ranges never
+    get a new slot.
+
+    The number of rounds is that of the longest chain of requests that wait for
+    one another, which is short unless ranges overlap like tiles in the order of
+    their requests.
     """
-    from carebeam.operators.components import connected_components
-    from carebeam.operators.ids import assign_ids, max_id
-    from carebeam.session import materialize, shared_dir
     live = slots.filter(F.col("DeletedAt").isNull())
-    shared_dir(requests.sparkSession)
-    requests = materialize(assign_ids(requests, 0, ["seq"], id_col="rank"), "reservation-requests")
-    reqs = requests
-    held = live.filter(F.col("AppointmentId").isNotNull()).select("AppointmentId").distinct()
-    has_slot = reqs.join(held, "AppointmentId", "left_semi").select(
-        "seq", "AppointmentId", "ProviderId", "StartTime", "EndTime", "ServiceTypeId",
-        F.lit(None).cast("long").alias("SlotId"), F.lit("rejected_has_slot").alias("outcome"))
-    reqs = reqs.join(held, "AppointmentId", "left_anti")
-    top = max_id(slots)
-    ranked = reqs
-
-    # Candidate existing slots per request (same provider, start, end; service matches or unset).
-    avail = live.filter(F.col("Status") == "available").select(
-        F.col("Id").alias("SlotId"), "ProviderId", "StartTime", "EndTime", F.col("ServiceTypeId").alias("svc"))
-    cand = ranked.join(avail, ["ProviderId", "StartTime", "EndTime"]).filter(
-        F.col("svc").isNull() | (F.col("svc") == F.col("ServiceTypeId"))).cache()
-    # Contended: two requests want one slot, or two requests' ranges overlap.
-    shared = cand.groupBy("SlotId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    c1 = cand.join(shared, "SlotId", "left_semi").select("seq")
-    ov = overlap_pairs(ranked, ranked, "seq", "seq").filter(F.col("lk") != F.col("rk"))
-    c2 = ov.select(F.col("lk").alias("seq"))
-    # Of an appointment that asks again, each request depends on those before it.
-    again = ranked.groupBy("AppointmentId").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    c3 = ranked.join(again, "AppointmentId", "left_semi").select("seq")
-    contended = c1.unionByName(c2).unionByName(c3).distinct().cache()
-    calm = ranked.join(contended, "seq", "left_anti")
-    busy = ranked.join(contended, "seq", "left_semi")
-
-    # Calm requests: book the lowest matching slot, else create unless it overlaps a live slot.
-    calm_cand = cand.join(contended, "seq", "left_anti")
-    booked = calm_cand.groupBy("seq").agg(F.min("SlotId").alias("SlotId"))
-    calm_b = calm.join(booked, "seq", "inner").withColumn("outcome", F.lit("booked_existing"))
-    unmatched = calm.join(booked, "seq", "left_anti")
-    clash = overlap_pairs(unmatched, live, "seq", "Id").select(F.col("lk").alias("seq")).distinct()
-    bad_range = unmatched.filter(F.col("EndTime") <= F.col("StartTime")).select("seq")
-    rej = unmatched.join(clash.unionByName(bad_range), "seq", "left_semi").withColumn(
-        "SlotId", F.lit(None).cast("long")).withColumn("outcome", F.lit("rejected_overlap"))
-    new = unmatched.join(clash.unionByName(bad_range), "seq", "left_anti").withColumn(
-        "SlotId", (F.lit(top) + F.col("rank")).cast("long")).withColumn("outcome", F.lit("booked_new"))
-
-    # Contended requests: split each provider's into clusters of overlapping ranges
-    # (a sweep in start order; requests in different clusters cannot affect each
-    # other), then replay each cluster with the live slots that overlap it.
-    order = Window.partitionBy("ProviderId").orderBy("StartTime", "seq")
-    # An empty or reversed range still reaches one microsecond past its start, so
-    # requests naming the same malformed slot fall in one cluster.
-    end = F.greatest(F.col("EndTime"), F.timestamp_micros(F.unix_micros("StartTime") + 1))
-    reach = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = F.when(reach.isNull() | (F.col("StartTime") >= reach), 1).otherwise(0)
-    busy = busy.withColumn("_new", fresh).withColumn(
-        "cluster", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
-    busy = busy.withColumn("cluster", F.min("rank").over(Window.partitionBy("ProviderId", "cluster")))
-    if again.limit(1).count():
-        # Clusters that share an appointment are settled together.
-        busy = materialize(busy, "contended-requests")
-        least = busy.groupBy("AppointmentId").agg(F.min("cluster").alias("b"))
-        joined = connected_components(busy.join(least, "AppointmentId").select(F.col("cluster").alias("a"), "b"))
-        busy = busy.join(joined, busy["cluster"] == joined["node"], "left").withColumn(
-            "cluster", F.coalesce("component", "cluster")).drop("node", "component")
-    near = overlap_pairs(busy, live, "seq", "Id").select(F.col("lk").alias("seq"), F.col("rk").alias("Id"))
-    exact = busy.join(avail.withColumnRenamed("SlotId", "Id"), ["ProviderId", "StartTime", "EndTime"]).select(
-        "seq", "Id")
-    slot_cluster = near.unionByName(exact).join(busy.select("seq", "cluster"), "seq").select("Id", "cluster").distinct()
-    ctx = live.join(slot_cluster, "Id")
-    times = [F.unix_micros("StartTime").alias("start"), F.unix_micros("EndTime").alias("end")]
-    both = (busy.select(F.lit("req").alias("kind"), "seq", "rank", "AppointmentId", "ProviderId", *times, "ServiceTypeId",
-                        F.lit(None).cast("long").alias("SlotId"), F.lit(None).cast("string").alias("Status"), "cluster")
-            .unionByName(ctx.select(F.lit("slot").alias("kind"), F.lit(None).cast("long").alias("seq"),
-                                    F.lit(None).cast("long").alias("rank"),
-                                    F.lit(None).cast("long").alias("AppointmentId"), "ProviderId", *times,
-                                    "ServiceTypeId", F.col("Id").alias("SlotId"), "Status", "cluster"))
-            .withColumn("next_id", F.lit(top).cast("long")))
-    settled = both.groupBy("cluster").applyInPandas(_replay, "seq long, SlotId long, outcome string")
-    replayed = busy.join(settled, "seq")
-
-    cols = [f.name for f in RESULT.fields]
-    outcomes = (calm_b.select(*cols).unionByName(rej.select(*cols)).unionByName(new.select(*cols))
-                .unionByName(replayed.select(*cols)).unionByName(has_slot.select(*cols)))
-    # Store the outcomes once; every later use reads them instead of replaying the plan.
-    outcomes = materialize(outcomes, "reservation-outcomes")
-    cand.unpersist()
-    contended.unpersist()
+    requests = assign_ids(requests, 0, ["seq"], id_col="rank")
+    # A range is named by the first request for it.
+    ranges = requests.groupBy(*RANGE).agg(F.min("rank").alias("range"))
+    taken = overlap_pairs(ranges, live, "range", "Id").select(F.col("lk").alias("range"))
+    bad = ranges.where(~F.coalesce(F.col("EndTime") > F.col("StartTime"), F.lit(False)) | F.col("ProviderId").isNull()).select("range")
+    full = taken.unionByName(bad).distinct().withColumn("full", F.lit(True))
+    ranges = materialize(ranges.join(full, "range", "left").withColumn("full", F.coalesce("full", F.lit(False))), "ranges")
+    available = live.filter(F.col("Status") == "available").select(*RANGE, F.col("Id").alias("FreeId"), F.col("ServiceTypeId").alias("service"))
+    free = ranges.join(available, RANGE).select("range", "FreeId", "service")
+    open_ranges = ranges.where(~F.col("full"))
+    near = materialize(overlap_pairs(open_ranges, open_ranges, "range", "range").where("lk <> rk")
+                       .select(F.col("lk").alias("a"), F.col("rk").alias("b")), "overlapping-ranges")
+    held = live.select("AppointmentId").where(F.col("AppointmentId").isNotNull()).distinct().withColumn("placed", F.lit(True))
+    same = [requests[c].eqNullSafe(ranges[c]) for c in RANGE]
+    waiting = (requests.join(ranges, same[0] & same[1] & same[2]).join(held, "AppointmentId", "left")
+               .select("seq", "rank", "AppointmentId", "ServiceTypeId", "range", "full", F.coalesce("placed", F.lit(False)).alias("placed")))
+    rounds: list[DataFrame] = []
+    while True:
+        last = materialize(_settle_round(waiting, free, near), "settled-requests")
+        rounds.append(last.where(F.col("outcome").isNotNull()))
+        counts = last.agg(F.count_if(F.col("outcome").isNull()), F.count_if(F.col("outcome") == "booked_existing")).first()
+        if not counts[0]:
+            break
+        if counts[1]:
+            free = materialize(free.join(last.select(F.col("SlotId").alias("FreeId")), "FreeId", "left_anti"), "free-slots")
+        # Neighbours of a new slot's range are full from now on, and so is the range itself.
+        made = last.where("outcome = 'booked_new'").select("range")
+        closed = made.unionByName(near.join(made, near["a"] == made["range"]).select(F.col("b").alias("range"))).distinct()
+        placed = last.where("outcome like 'booked%'").select("AppointmentId").distinct()
+        waiting = (last.where(F.col("outcome").isNull()).drop("outcome", "SlotId", "placed")
+                   .join(closed.withColumn("closed", F.lit(True)), "range", "left").withColumn("full", F.col("full") | F.col("closed").isNotNull())
+                   .join(placed.withColumn("placed", F.lit(True)), "AppointmentId", "left").withColumn("placed", F.coalesce("placed", F.lit(False)))
+                   .drop("closed"))
+    settled = rounds[0]
+    for later in rounds[1:]:
+        settled = settled.unionByName(later)
+    number = F.when(F.col("outcome") == "booked_new", F.col("rank") + max_id(slots)).otherwise(F.col("SlotId"))
+    outcomes = materialize(settled.join(ranges.drop("full"), "range").withColumn("SlotId", number).select(*RESULT), "reservation-outcomes")
     booked_ids = outcomes.filter(F.col("outcome") == "booked_existing").select(
         F.col("SlotId").alias("_sid"), F.col("AppointmentId").alias("_aid"))
     upd = slots.join(booked_ids, slots["Id"] == booked_ids["_sid"], "left")

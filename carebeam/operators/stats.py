@@ -41,3 +41,27 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col:
     hi = F.ceil((F.col("_n") - 1) / 2)
     middle = ranks.filter((F.col("_rank") == lo) | (F.col("_rank") == hi))
     return middle.groupBy(*group_cols).agg(F.avg("_v").alias(out_col))
+
+
+def nth_smallest(values: DataFrame, n: int, few: int = 10_000, buckets: int = 1000) -> int | None:
+    """The n-th smallest value (from 1) of a column of whole numbers named value; None if there are fewer.
+
+    Counts in equal steps of the range tell in which step the value lies, and
+    that step is divided again until few rows are left in it.  So no task ever
+    sorts more than a few rows, whatever n is.
+    """
+    low, high, rows = values.agg(F.min("value"), F.max("value"), F.count("value")).first()
+    if n < 1 or rows < n:
+        return None
+    while low < high:
+        within = values.where(F.col("value").between(low, high))
+        if rows <= few:
+            return within.orderBy("value").limit(n).agg(F.max("value")).first()[0]
+        width = (high - low) // buckets + 1
+        counts = within.groupBy(F.expr(f"(value - {low}L) div {width}L").alias("step")).count().orderBy("step").collect()
+        for step, rows in counts:
+            if n <= rows:
+                break
+            n -= rows
+        low, high = low + step * width, min(high, low + (step + 1) * width - 1)
+    return low

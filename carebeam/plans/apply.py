@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carebeam.operators import billing, changes, claims, history, identity, keys, workflow, workitems
 from carebeam.operators.ids import max_id
-from carebeam.sources.snapshots import append, exists, run_name, write_version
+from carebeam.sources.snapshots import append, commit_version, exists, new_version_path, run_name, write_version
 from carebeam.sources.tables import read_table
 
 AS_OF = "2026-01-01T00:00:00Z"
@@ -150,6 +150,34 @@ def run_patient_merge(spark: SparkSession, base: str, merges: DataFrame, out_roo
     return written
 
 
+def run_holdings_merge(spark: SparkSession, base: str, requests: DataFrame, out_root: str, run_id: str | None = None) -> dict[str, str]:
+    """Carry policies and addresses over to the winners of merge requests.
+
+    Both tables are published in one version, so readers see neither without the
+    other; what was dropped is stored beside them, and rejected requests are
+    appended with their reason.
+    """
+    merged, rejected = identity.merge_holdings({t: read_table(spark, base, t) for t in ("patients", *identity.SAME_HOLDING)}, requests)
+    append(rejected, f"{out_root}/rejected_merges", run_name("holdings-merge", run_id))
+    version, written = new_version_path(f"{out_root}/holdings"), {"rejected_merges": f"{out_root}/rejected_merges"}
+    for table, rows in merged.items():
+        written[f"{table}_moves"] = f"{version}/{table}_moves"
+        rows.write.parquet(written[f"{table}_moves"])
+        stored = spark.read.parquet(written[f"{table}_moves"]).where(~F.col("_dropped")).withColumn("PatientId", F.col("_holder"))
+        written[table] = f"{version}/{table}"
+        stored.drop("_holder", "_dropped").write.parquet(written[table])
+    commit_version(spark, version)
+    return written
+
+
+def run_key_retirement(spark: SparkSession, base: str, key_table: DataFrame, version: int, out_root: str,
+                       as_of: str | datetime = AS_OF) -> dict[str, str]:
+    """Retire a key: stores the key table and the list of live records that are still encrypted under the key."""
+    path = write_version(keys.retire_key(key_table, version, as_of), f"{out_root}/encryption_keys")
+    left = keys.records_on_key(read_table(spark, base, "medical_records"), spark.read.parquet(path), version)
+    return {"encryption_keys": path, "records_on_key": write_version(left, f"{out_root}/records_on_key")}
+
+
 def count_rows(spark: SparkSession, written: dict[str, str]) -> dict[str, int]:
     """Row counts of what a runner wrote (for reports and tests)."""
     return {k: spark.read.parquet(v).count() for k, v in written.items()}

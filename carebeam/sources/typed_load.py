@@ -76,18 +76,21 @@ def migrate_snapshot(old: DataFrame, table: str, as_of: str | datetime = AS_OF)
 
 
 def load_typed(spark, path: str, table: str, fmt: str = "parquet", options: dict[str, str] | None = None,
-               as_of: str | datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+               as_of: str | datetime = AS_OF, declared: StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """Read a landed file and conform it to the table's declared layout.
 
     Text formats are read as text, never with inferred types, so every value
     reaches `typed_load` and a bad value is quarantined rather than silently
     nulled: JSON with a declared all-text schema of the table's columns
     (matched by name), CSV by its header's names with type inference off.
-    Parquet carries its own column types and is read as written.
+    `declared` is the file's own layout where that is known, such as that of an
+    older extract.  Without it, Parquet is read as its files describe it.
     """
     from pyspark.sql.types import StringType as _S, StructField as _F, StructType as _T
     reader = spark.read.options(**(options or {}))
-    if fmt == "parquet":
+    if declared is not None:
+        raw = reader.schema(declared).format(fmt).load(path)
+    elif fmt == "parquet":
         raw = reader.parquet(path)
     elif fmt == "csv":
         raw = reader.option("inferSchema", "false").csv(path)

@@ -7,6 +7,7 @@ import pytest
 from carebeam.operators import claims, identity, keys, outbox, views
 from carebeam.plans import revenue
 from carebeam.sources import snapshots, typed_load
+from carebeam.sources.tables import read_table
 
 from helpers import make, ts
 
@@ -97,5 +98,56 @@ def test_merged_holdings_equal_a_replay(spark):
     roots, _ = identity.resolve_merge_chains(good)
     got = identity.carry_over(spark.createDataFrame(rows, "Id long, PatientId long, PolicyNumber string"), roots, ["PolicyNumber"]).collect()
     finals = {r["Id"]: None if r["_dropped"] else r["_holder"] for r in got}
-    held = lambda where: sorted((p, key) for i, _, key in rows if (p := where[i]) is not None)
-    assert held(finals) == held(holder)
+    assert finals == holder
+
+
+def test_the_first_merge_decides_whose_policy_stays(spark):
+    merges = spark.createDataFrame([(1, 1, 10), (2, 10, 20), (3, 11, 20)], "seq long, LoserId long, WinnerId long")
+    policies = spark.createDataFrame([(100, 11, "a"), (200, 1, "a")], "Id long, PatientId long, PolicyNumber string")
+    roots, _ = identity.resolve_merge_chains(merges)
+    kept = identity.carry_over(policies, roots, ["PolicyNumber"]).where("not _dropped").collect()
+    assert [(r["Id"], r["_holder"]) for r in kept] == [(200, 20)]
+
+
+def test_holdings_are_published_together_and_rejects_reported(spark, odd):
+    from carebeam.plans.apply import run_holdings_merge
+    from carebeam.session import scratch_path
+    live = [r["Id"] for r in read_table(spark, odd, "patients").where("DeletedAt is null").select("Id").distinct().orderBy("Id").limit(3).collect()]
+    requests = spark.createDataFrame([(1, live[0], live[1]), (2, live[0], live[2]), (3, live[2], live[2])], "seq long, LoserId long, WinnerId long")
+    root = scratch_path(spark, "holdings")
+    for _ in range(2):
+        written = run_holdings_merge(spark, odd, requests, root, run_id="first")
+    version = snapshots.current_version(spark, f"{root}/holdings")
+    for table in identity.SAME_HOLDING:
+        assert written[table] == f"{version}/{table}"
+        after = spark.read.parquet(written[table])
+        assert after.columns == read_table(spark, odd, table).columns and after.where(f"PatientId = {live[0]}").count() == 0
+    rejected = {r["seq"]: r["reason"] for r in spark.read.parquet(written["rejected_merges"]).collect()}
+    assert rejected == {2: "patient already merged", 3: "loser is winner"}
+
+
+def test_key_retirement_is_stored(spark, odd):
+    from carebeam.plans.apply import run_key_retirement
+    from carebeam.session import scratch_path
+    table = keys.key_table(spark, [(3, "a", "retiring", None, None, None, None), (4, "b", "active", None, None, None, None)])
+    written = run_key_retirement(spark, odd, table, 3, scratch_path(spark, "retire"))
+    stored = {r["KeyVersion"]: (r["Status"], r["RetiredAt"] is not None) for r in spark.read.parquet(written["encryption_keys"]).collect()}
+    assert stored == {3: ("retired", True), 4: ("active", False)}
+    left = spark.read.parquet(written["records_on_key"])
+    assert left.count() == read_table(spark, odd, "medical_records").where("DeletedAt is null and KeyVersion = 3").count() > 0
+
+
+def test_batches_end_at_the_right_row(spark):
+    from carebeam.operators.lifecycle import backfill_batch
+    from carebeam.operators.stats import nth_smallest
+    pick = random.Random(3)
+    times = [None] * 20 + [ts("2025-01-01T00:00:00")] * 70 + [ts(f"2025-0{pick.randint(1, 9)}-11T0{pick.randint(0, 9)}:00:00") for _ in range(110)]
+    rows = [{"Id": i, "ReceivedAt": t} for i, t in enumerate(pick.sample(times, len(times)))]
+    order = [r["Id"] for r in sorted(rows, key=lambda r: (r["ReceivedAt"] is None, r["ReceivedAt"] or 0, r["Id"]))]
+    source = make(spark, "inbound_events", rows)
+    for limit in (0, 1, 35, 150, 190, 200, 500):
+        assert sorted(r["Id"] for r in backfill_batch(source, source.limit(0), batch_limit=limit).collect()) == sorted(order[:limit])
+    values = [pick.choice([-5, 0, 7, 10**15, pick.randrange(10**15)]) for _ in range(300)]
+    column = spark.createDataFrame([(v,) for v in values], "value long").cache()
+    for n in (1, 60, 150, 299, 300, 301):
+        assert nth_smallest(column, n, few=3, buckets=7) == (sorted(values)[n - 1] if n <= 300 else None)
