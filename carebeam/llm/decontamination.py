@@ -24,8 +24,8 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 #: A document is contaminated if at least one word in so many is hit.
 HIT_SHARE = 20
-#: Benchmark text that one pass over the documents looks for, at most.
-BLOCK_BYTES = 32_000_000
+#: Benchmark text that one pass over the documents looks for, at most; its index takes about a hundred times as much memory.
+BLOCK_BYTES = 6_000_000
 #: Words that are compared at once.
 CHUNK_WORDS = 400_000
 

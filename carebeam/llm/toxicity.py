@@ -45,7 +45,9 @@ WORD_CLASSES = {
     "speech": "said says say called wrote claimed sagte schrieb nannte dit disait dijo llamó escribió",
 }
 #: What a word of a clause can be once all transducers have read it.
-MARKS = ("insult", "aimed", "negated", "reported", "threat")
+MARKS = ("insult", "aimed", "negated", "reported", "threat", "threatened")
+#: Weights that hold where the labelled documents say nothing about a mark.
+ASSUMED = {"aimed": 2.0, "threatened": 15.0}
 
 
 class Transducer:
@@ -87,16 +89,24 @@ def _negated(state: int, symbol: str) -> tuple[int, str]:
     return max(0, state - 1), "negated" if state and symbol in ("insult", "threat") else symbol
 
 
-def _aimed(state: int, symbol: str) -> tuple[int, str]:
+#: What an attack becomes once somebody is addressed shortly before or after it.
+AIMED = {"insult": "aimed", "threat": "threatened"}
+
+
+def _aimed(state: tuple[int, int, str], symbol: str) -> tuple[tuple[int, int, str], str]:
+    """state: how long the last address counts, how long the last attack waits for one, and what that attack was."""
+    address, waits, attack = max(0, state[0] - 1), max(0, state[1] - 1), state[2]
     if symbol == "target":
-        return REACH, symbol
-    return max(0, state - 1), "aimed" if state and symbol == "insult" else symbol
+        return (REACH, 0, ""), AIMED[attack] if state[1] else symbol
+    if symbol in AIMED:
+        return ((address, 0, ""), AIMED[symbol]) if state[0] else ((0, REACH, symbol), symbol)
+    return (address, waits, attack if waits else ""), symbol
 
 
 @lru_cache(maxsize=1)
 def grammar() -> tuple[dict, tuple]:
     symbols = ("insult", "word", *WORD_CLASSES)
-    start = ((0, 0), 0)
+    start = ((0, 0), (0, 0, ""))
     return Transducer(_reported, symbols).then(Transducer(_negated, symbols)).then(Transducer(_aimed, symbols)).table(start), start
 
 
@@ -114,7 +124,7 @@ def clause_marks(text: str, classes: dict[str, str]) -> list[float]:
             state, mark = steps[state, classes.get(token, "word")]
             if mark in counts:
                 counts[mark] += 1
-    attacks = counts["insult"] + counts["aimed"]
+    attacks = counts["aimed"] + counts["threatened"]
     return [*(math.log1p(n) for n in counts.values()), float(attacks > 0), math.sqrt(attacks / (len(tokens) + 20))]
 
 
@@ -181,14 +191,15 @@ def learn_insults(sample: DataFrame) -> list[str]:
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, rounds: int = 30) -> np.ndarray:
-    """Logistic regression by Newton steps; the last weight is the constant."""
+    """Logistic regression by Newton steps, drawn towards the assumed weights; the last weight is the constant."""
     x = np.column_stack([x, np.ones(len(x))])
     penalty = ridge * np.eye(x.shape[1])
     penalty[-1, -1] = 1e-3
-    w = np.zeros(x.shape[1])
+    assumed = np.array([*(ASSUMED.get(m, 0.0) for m in MARKS), *np.zeros(x.shape[1] - len(MARKS))])
+    w = assumed.copy()
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, x.T @ (y - p) - penalty @ w)
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, x.T @ (y - p) - penalty @ (w - assumed))
         w += step
         if np.abs(step).max() < 1e-6:
             break

@@ -26,6 +26,8 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 MIN_SUPPORT = 0.002
+#: Pages that must hold a combination together with its verdict.
+MIN_PAGES = 10
 MIN_CONFIDENCE = 0.8
 LABEL = "verdict="
 
@@ -68,7 +70,8 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(found)))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
+               min_pages: int = MIN_PAGES) -> DataFrame:
     """Token combinations that foretell a verdict: token (the rarest), tokens, verdict, confidence, support.
 
     labelled has tokens and verdict.  Rows without a verdict speak for none: they
@@ -76,6 +79,8 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     """
     label = F.array_compact(F.array(F.concat(F.lit(LABEL), "verdict")))
     baskets = labelled.select(F.concat("tokens", label).alias("items"))
+    # A share alone would let a single page speak for all others where few are labelled.
+    min_support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = (model.associationRules.where(F.element_at("consequent", 1).startswith(LABEL))
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support",

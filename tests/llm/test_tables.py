@@ -40,6 +40,13 @@ def test_mined_url_rules(spark):
     assert got == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_a_single_page_makes_no_rule(spark):
+    labelled = spark.createDataFrame([(f"http://s{i}.org/news/{i}", "allow") for i in range(20)] + [("http://x.org/a/b.pdf", "block")] * 2,
+                                     "url string, verdict string")
+    pages = spark.createDataFrame([(1, "http://other.com/c/d.pdf"), (1, "http://other.com/c/d.pdf")], "page_id long, url string")
+    assert [r["verdict"] for r in url_filters.judge_urls(pages, labelled, rules=[]).collect()] == ["allow", "allow"]
+
+
 def test_fixed_rules_do_not_spread_to_other_sites(spark):
     urls = [f"http://a{i % 9}.example.com/en/{i}" for i in range(60)] + [f"http://b{i % 9}.net/fr/{i}" for i in range(30)]
     urls += [f"http://c{i % 9}.example.com/en/{i}.exe" for i in range(30)]

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carebeam.llm import decontamination, line_dedup, packing, quality, simhash, token_counts, toxicity
 from carebeam.llm.tokens import TextEncoder, tokenizer_path
@@ -207,6 +208,12 @@ def test_toxicity_on_held_out_rows(spark):
     labels = spark.createDataFrame([*truth.items()], "doc_id long, label int")
     scored = toxicity.score_toxicity(docs(spark, [text(truth[i]) for i in truth]), labels.where(~quality.held_out(3, 1)))
     assert held_out_accuracy(scored, truth, 3, 1) > 0.95
+    # Made up as well: no labelled text holds a threat, so these are judged by the grammar alone.
+    threats = ["word1 i will kill you word2", "word1 he said i will kill you", "word1 i will never kill you", "word3 word4", "word1 word2"]
+    learned = docs(spark, [text(truth[i]) for i in truth]).unionByName(docs(spark, threats).withColumn("doc_id", F.col("doc_id") + 1000))
+    judged = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(learned, labels).where("doc_id >= 1000").collect()}
+    assert (judged[1000], judged[1001], judged[1002], judged[1004]) == (1, 0, 0, 0)
+    assert toxicity.score_toxicity(docs(spark, []), labels).count() == 0
     odd = toxicity.score_toxicity(docs(spark, ODD_TEXTS), labels.limit(0)).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r["score"] <= 1 for r in odd)
 
@@ -220,6 +227,12 @@ def test_grammar_reads_clauses():
     assert marks("she said the man was a blorg") == {"reported"}
     assert marks("she said so. a blorg") == {"insult"}
     assert marks("nothing here") == set()
+    assert marks("a blorg, you") == {"insult", "aimed"}
+    assert marks("a blorg came by. you") == {"insult"}
+    assert marks("i will kill you") == {"threat", "threatened"}
+    assert marks("you i will hurt") == {"threatened"}
+    assert marks("i will never kill you") == {"negated"}
+    assert marks("he wrote i will kill you") == {"reported"}
 
 
 def test_fingerprint_hashes_shingles():
