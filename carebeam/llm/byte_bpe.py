@@ -54,7 +54,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 @lru_cache(maxsize=1)
 def split_pattern() -> str:
-    """The byte-level split with letters and numbers spelled out as tiktoken has them.
+    """The byte-level split with letters, numbers and white space spelled out as tiktoken has them.
 
     Each library follows its own version of Unicode, so classes such as \\p{L}
     differ in newer scripts.
@@ -69,9 +69,9 @@ def split_pattern() -> str:
         runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
         return "".join(f"\\U{r[0]:08x}-\\U{r[-1]:08x}" for r in runs)
 
-    letters, numbers = members(r"\p{L}"), members(r"\p{N}")
-    return (BYTE_LEVEL_SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{letters}{numbers}]")
-            .replace(r"\p{L}", f"[{letters}]").replace(r"\p{N}", f"[{numbers}]"))
+    letters, numbers, spaces = members(r"\p{L}"), members(r"\p{N}"), members(r"\s")
+    return (BYTE_LEVEL_SPLIT.replace(r"[^\s\p{L}\p{N}]", f"[^{spaces}{letters}{numbers}]").replace(r"\p{L}", f"[{letters}]")
+            .replace(r"\p{N}", f"[{numbers}]").replace(r"\S", f"[^{spaces}]").replace(r"\s", f"[{spaces}]"))
 
 
 def as_characters(word: bytes) -> str:
@@ -180,8 +180,7 @@ class Words:
 
     @cached_property
     def split(self) -> Callable[[str], list[str]]:
-        import regex
-        return regex.compile(self.pattern).findall
+        return re.compile(self.pattern).findall
 
     @cached_property
     def known(self) -> dict[str, bytes]:
@@ -238,13 +237,16 @@ class Words:
 
 
 def count_words(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """word and n for all words of the texts that are not tokens themselves; very long ones are left out."""
+    """word and n for all words of the texts that are not tokens themselves; very long ones are left out.
+
+    A text's first word counts as if a space stood before it, like all others.
+    """
     words = texts.sparkSession.sparkContext.broadcast(Words(ranks))
 
     def handed_on(pieces: Counter) -> pa.RecordBatch:
         split, known, total = words.value.split, words.value.known, Counter()
         for piece, n in pieces.items():
-            for word in split(piece):
+            for word in split(" " + piece):
                 if word not in known and len(word) <= FOLDED_BYTES // 4:  # a character has four bytes at most
                     total[word] += n
         return pa.RecordBatch.from_pydict({"word": pa.array(total.keys(), pa.string()), "n": pa.array(total.values(), pa.int64())})
@@ -253,9 +255,7 @@ def count_words(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         pieces: Counter = Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                head, *rest = WORD_START.split(text)
-                pieces[head] += 1
-                pieces.update([" " + p for p in rest])
+                pieces.update(WORD_START.split(text))
                 if len(pieces) > COUNTED_AT_ONCE:
                     yield handed_on(pieces)
                     pieces.clear()
