@@ -87,13 +87,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     Documents link where their fingerprints differ in at most max_distance
     bits.  Null, empty and blank texts share fingerprint 0.  Repeated rows stay
-    repeated; further columns of docs are ignored.
+    repeated; further columns of docs are ignored.  A row without an id links
+    like any other; component_id is null only where no row of the group has one.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    last = prints.agg(F.max("doc_id")).first()[0] or 0
+    # Fingerprints whose rows have no id get numbers above all ids, so that they never name a group that has one.
+    distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
+                           .withColumn("doc_id", F.coalesce("doc_id", F.lit(last + 1) + F.monotonically_increasing_id())), "distinct-fingerprints")
     components = connected_components(close_pairs(distinct, max_distance))
+    name = F.coalesce("component", "doc_id")
     groups = distinct.join(components, distinct["doc_id"] == components["node"], "left").select(
-        "fp", F.coalesce("component", "doc_id").alias("component_id"))
+        "fp", F.when(name <= last, name).alias("component_id"))
     return prints.join(materialize(groups, "groups"), "fp").select("doc_id", "fp", "component_id")
 
 

@@ -30,6 +30,8 @@ MIN_SUPPORT = 0.002
 MIN_PAGES = 10
 MIN_CONFIDENCE = 0.8
 LABEL = "verdict="
+#: Begins the tokens of inner host labels, of path steps after the second and of query names after the first.
+DEEPER = "deeper "
 
 
 def _part(url: Column, group: int) -> Column:
@@ -53,48 +55,75 @@ def fixed_rule(host: Column, path: Column, rules: list[tuple[str, str, str]], ve
     return F.coalesce(*fits) if fits else F.lit(None).cast("string")
 
 
+def _named(name: str, value: Column) -> Column:
+    return F.when(value != "", F.concat(F.lit(f"{name}="), value))
+
+
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """What a URL is made of, by place: at most eight tokens, so that combinations stay few."""
+    """What a URL is made of: eight tokens at most for its main places, and DEEPER ones for all other parts."""
     labels, steps = F.split(host, r"\."), F.split(path, "/")
-    named = lambda name, value: F.when(value != "", F.concat(F.lit(f"{name}="), value))
-    found = F.array(
-        named("top", F.try_element_at(labels, F.lit(-1))),
-        named("domain", F.substring_index(host, ".", -2)),
-        named("first", F.try_element_at(labels, F.lit(1))),
-        named("host", host),
-        named("step1", F.try_element_at(steps, F.lit(2))),
-        named("step2", F.regexp_replace(F.try_element_at(steps, F.lit(3)), r"\d+", "0")),
-        named("ending", F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})$", 1)),
-        named("query", F.regexp_extract(url, r"\?([^=&#]*)", 1)),
+    names = F.transform(F.split(F.regexp_extract(url, r"\?([^#]*)", 1), "&"), lambda pair: F.substring_index(pair, "=", 1))
+    plain = lambda step: F.regexp_replace(step, r"\d+", "0")
+    main = F.array(
+        _named("top", F.try_element_at(labels, F.lit(-1))),
+        _named("domain", F.substring_index(host, ".", -2)),
+        _named("first", F.try_element_at(labels, F.lit(1))),
+        _named("host", host),
+        _named("step1", F.try_element_at(steps, F.lit(2))),
+        _named("step2", plain(F.try_element_at(steps, F.lit(3)))),
+        _named("ending", F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})$", 1)),
+        _named("query", F.try_element_at(names, F.lit(1))),
+    )
+    deeper = F.concat(
+        F.transform(F.filter(labels, lambda _, i: (i > 0) & (i < F.size(labels) - 2)), lambda label: _named(DEEPER + "label", label)),
+        F.transform(F.filter(steps, lambda _, i: i > 2), lambda step: _named(DEEPER + "step", plain(step))),
+        F.transform(F.filter(names, lambda _, i: i > 0), lambda name: _named(DEEPER + "query", name)),
     )
-    return F.array_sort(F.array_distinct(F.array_compact(found)))
+    return F.array_sort(F.array_distinct(F.array_compact(F.concat(main, deeper))))
+
+
+def _associations(baskets: DataFrame, least: float, min_confidence: float) -> tuple[DataFrame, DataFrame]:
+    """Rules (tokens, verdict, confidence, pages) that at least so many baskets hold, and how often each token occurs."""
+    n = max(1, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / n), minConfidence=min_confidence).fit(baskets)
+    rules = (model.associationRules.where(F.element_at("consequent", 1).startswith(LABEL))
+             .select(F.array_sort("antecedent").alias("tokens"), "confidence", F.round(F.col("support") * n).alias("pages"),
+                     F.substring(F.element_at("consequent", 1), len(LABEL) + 1, 99).alias("verdict")))
+    return rules, model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
                min_pages: int = MIN_PAGES) -> DataFrame:
-    """Token combinations that foretell a verdict: token (the rarest), tokens, verdict, confidence, support.
+    """Token combinations that foretell a verdict: token (the rarest), tokens, verdict, confidence, pages.
 
     labelled has tokens and verdict.  Rows without a verdict speak for none: they
     lower the confidence of the combinations they hold.  No verdicts give no rules.
+
+    The combinations of a long URL's parts would be too many to list, so a
+    combination holds at most one deeper part: each of them gets a basket of its
+    own, with the main places beside it.
     """
-    label = F.array_compact(F.array(F.concat(F.lit(LABEL), "verdict")))
-    baskets = labelled.select(F.concat("tokens", label).alias("items"))
     # A share alone would let a single page speak for all others where few are labelled.
-    min_support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.element_at("consequent", 1).startswith(LABEL))
-             .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support",
-                     F.substring(F.element_at("consequent", 1), len(LABEL) + 1, 99).alias("verdict")))
-    often = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    least = max(min_support * labelled.count(), min_pages)
+    label = F.array_compact(F.array(F.concat(F.lit(LABEL), "verdict")))
+    is_deeper = lambda token: token.startswith(DEEPER)
+    main = labelled.select(F.filter("tokens", lambda t: ~is_deeper(t)).alias("main"), F.filter("tokens", is_deeper).alias("deeper"), label.alias("label"))
+    rules, often = _associations(main.select(F.concat("main", "label").alias("items")), least, min_confidence)
+    parts = main.select("main", "label", F.explode("deeper").alias("part"))
+    if not parts.isEmpty():
+        more, parts_often = _associations(parts.select(F.concat("main", F.array("part"), "label").alias("items")), least, min_confidence)
+        # Only combinations with a deeper part count each page once here.
+        rules = rules.union(more.where(F.exists("tokens", is_deeper)))
+        often = often.union(parts_often.where(is_deeper(F.col("token"))))
     return (rules.withColumn("token", F.explode("tokens")).join(often, "token")
-            .groupBy("tokens", "verdict", "confidence", "support")
+            .groupBy("tokens", "verdict", "confidence", "pages")
             .agg(F.min(F.struct("freq", "token"))["token"].alias("token")))
 
 
 def match_rules(shapes: DataFrame, rules: DataFrame) -> DataFrame:
     """The most confident rule for each row of shapes (distinct tokens): tokens, mined, confidence."""
     index = rules.withColumnRenamed("tokens", "needed")
-    best = F.max(F.struct("confidence", "support", "verdict"))
+    best = F.max(F.struct("confidence", "pages", "verdict"))
     return (shapes.withColumn("token", F.explode("tokens")).join(index, "token")
             .where(F.size(F.array_except("needed", "tokens")) == 0)
             .groupBy("tokens").agg(best.alias("best"))

@@ -120,3 +120,14 @@ def test_neighbours_against_brute_force(spark):
     few = vector_search.nearest_neighbours(table.where("vec_id < 4"), F.col("vec_id") == 0).collect()
     assert sorted(r["vec_id"] for r in few) == [1, 2, 3]
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_url_rules_use_all_parts(spark):
+    steps = "/".join(f"s{i}" for i in range(60))  # so many shared parts have more combinations than could be listed
+    urls = [(f"http://m{i}.ads-track.x{i}.com/a/{i}/{steps}", "block") for i in range(20)]
+    urls += [(f"http://m{i}.shop.x{i}.com/b/{i}?id={i}&offer=1", "block") for i in range(20)]
+    urls += [(f"http://m{i}.shop.x{i}.com/b/{i}?id={i}&page=1", "allow") for i in range(20)]
+    pages = spark.createDataFrame([(1, "http://q.ads-track.new.org/z"), (2, "http://q.new.org/z/y/x/s40"), (3, "http://q.org/z?k=1&offer=2"),
+                                   (4, "http://q.org/z?k=1&page=2"), (5, "http://q.org/offer/2/3")], "page_id long, url string")
+    judged = url_filters.judge_urls(pages, spark.createDataFrame(urls, "url string, verdict string"), rules=[])
+    assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow"}

@@ -111,6 +111,14 @@ def odd_ids(spark):
     return spark.createDataFrame([(i, OWN[t]) for i, t in ids], "doc_id long, text string")
 
 
+def test_near_duplicate_groups_of_rows_without_ids(spark):
+    same, alone = "one two three four five six", "red green blue black white grey"
+    table = spark.createDataFrame([(None, same), (5, same), (9, same), (None, alone), (0, "")], "doc_id long, text string")
+    found = simhash.near_duplicates(table).collect()
+    assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in found) == [
+        ("0", "0"), ("5", "5"), ("9", "5"), ("None", "5"), ("None", "None")]
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     kept = sorted((r["text"], r["doc_id"]) for r in simhash.drop_near_duplicates(odd_ids(spark)).collect())
     assert kept == list(zip(OWN, [None, None, 7, 7, 3, 7]))
