@@ -39,6 +39,15 @@ def check_rules(as_of: str | date = AS_OF_DATE) -> dict[str, list[tuple[str, Col
                       F.coalesce(F.col("SubTotal"), zero) + F.coalesce(F.col("Tax"), zero)
                       == F.coalesce(F.col("Total"), zero))],
         "medical_records": [("sensitivity_range", F.col("Sensitivity").between(0, 5))],
+        "providers": [("rating_range", F.col("Ratings").between(0, 5))],
+        "encryption_keys": [("lifecycle", F.when(F.col("Status") == "active", F.col("ActivatedAt").isNotNull())
+                             .when(F.col("Status") == "retired", F.col("RetiredAt").isNotNull())
+                             .when(F.col("Status") == "compromised", F.col("CompromisedAt").isNotNull()))],
+        "patient_duplicate_candidates": [("score_range", F.col("SimilarityScore").between(0, 1)),
+                                         ("pair_order", F.col("PatientId1") < F.col("PatientId2"))],
+        "reencryption_batches": [("keys_differ", F.col("FromKeyVersion") != F.col("ToKeyVersion"))],
+        "schedule_templates": [("day_range", F.col("DayOfWeek").between(0, 6))],
+        "availability_exceptions": [("end_after_start", F.col("EndsAt") > F.col("StartsAt"))],
     }
 
 
@@ -204,7 +213,11 @@ def run_quality_scan(spark: SparkSession, base: str, out_root: str, as_of: str |
 
     Rejected rows name the rules they break in `rejected_rules`."""
     tables = load_quality_tables(spark, base)
-    broken = materialize(violations(tables, as_of), "violations")
+    write_split(tables, materialize(violations(tables, as_of), "violations"), out_root)
+
+
+def write_split(tables: dict[str, DataFrame], broken: DataFrame, out_root: str) -> None:
+    """Write each table under out_root/<table>/, its clean rows apart from those that broken (table, rule, Id) names."""
     for table, df in tables.items():
         state = F.when(F.size("rejected_rules") > 0, "rejected").otherwise("clean")
         tagged = tag_table(df, broken.filter(F.col("table") == table)).withColumn("state", state)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebeam.functions.timeutil import ts_lit
+from carebeam.functions.timeutil import date_lit, ts_lit
 from carebeam.schemas import ENUMS
 from carebeam.sources.tables import read_table
 
@@ -62,16 +63,27 @@ def open_work_items(items: DataFrame, as_of: str | datetime = AS_OF) -> DataFram
 
 def working_sets(appointments: DataFrame, records: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """Named (set_name, Id) memberships of the filtered subsets kept indexed."""
-    sets = [
-        appointments.filter(F.col("Status").isin("scheduled", "in_progress"))
-        .select(F.lit("open_appointments").alias("set_name"), "Id"),
-        records.filter(F.col("KeyVersion").isNotNull()).select(F.lit("keyed_records").alias("set_name"), "Id"),
-        claim_lines.filter(F.col("CodeId").isNotNull()).select(F.lit("coded_lines").alias("set_name"), "Id"),
-    ]
-    out = sets[0]
-    for s in sets[1:]:
-        out = out.unionByName(s)
-    return out
+    return _memberships({
+        "open_appointments": appointments.filter(F.col("Status").isin("scheduled", "in_progress")),
+        "keyed_records": records.filter(F.col("KeyVersion").isNotNull()),
+        "coded_lines": claim_lines.filter(F.col("CodeId").isNotNull()),
+    })
+
+
+def _memberships(sets: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("set_name"), "Id") for name, rows in sets.items()])
+
+
+def daily_work_sets(outbox: DataFrame, audit: DataFrame, addresses: DataFrame, policies: DataFrame, providers: DataFrame,
+                    as_of: str | date = AS_OF) -> DataFrame:
+    """(set_name, Id) of the rows that daily work starts from; soft-deleted ones are among them."""
+    return _memberships({
+        "pending_events": outbox.filter(F.col("Status") == "pending"),
+        "failed_actions": audit.filter(F.col("Outcome") != "success"),
+        "primary_addresses": addresses.filter("IsPrimary"),
+        "current_policies": policies.filter(F.col("ExpiryDate").isNull() | (F.col("ExpiryDate") >= date_lit(as_of))),
+        "active_providers": providers.filter("IsActive"),
+    })
 
 
 # ---- jobs over a folder of landed tables -------------------------------------------------------

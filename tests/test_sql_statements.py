@@ -5,6 +5,7 @@ import pytest
 from carebeam.operators import (
     billing,
     changes,
+    claim_scrub,
     claims,
     governance,
     history,
@@ -13,7 +14,9 @@ from carebeam.operators import (
     marts,
     privacy,
     quality,
+    status_counts,
     views,
+    visits,
     workitems,
 )
 from carebeam.plans import cutover, retention, revenue
@@ -77,6 +80,11 @@ CASES = [
     (change_feed_ingest.change_feed_ingest_job, change_feed_ingest.CHANGE_FEED_INGEST_SQL),
     (inbound_ingest.inbound_event_ingest_job, inbound_ingest.INBOUND_EVENT_INGEST_SQL),
     (dual_write.dual_write_job, dual_write.DUAL_WRITE_SQL),
+    (visits.appointment_reminders_job, visits.APPOINTMENT_REMINDERS_SQL),
+    (visits.unbilled_visits_job, visits.UNBILLED_VISITS_SQL),
+    (visits.service_metrics_job, visits.SERVICE_METRICS_SQL),
+    (claim_scrub.claim_scrub_job, claim_scrub.CLAIM_SCRUB_SQL),
+    (status_counts.daily_status_counts_job, status_counts.DAILY_STATUS_COUNTS_SQL),
     (governance.sensitive_field_coverage_job, governance.SENSITIVE_FIELD_COVERAGE_SQL),
 ]
 
