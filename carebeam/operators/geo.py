@@ -143,14 +143,26 @@ def primary_address_points(patient_addresses: DataFrame, addresses: DataFrame) -
         "PatientId", "Longitude", "Latitude")
 
 
-def auto_cell_size(stats, k: int) -> float:
-    """A cell edge (degrees) about twice the expected distance to a probe's
-    k-th nearest facility, from the facilities' count and bounding box, so
-    that a 3x3 block usually proves the answer in the first round."""
-    n = stats["n"]
-    w = max((stats["max_lon"] - stats["min_lon"]) * (stats["max_lat"] - stats["min_lat"]), 1e-6)
-    size = 2.0 * math.sqrt(k * w / (math.pi * n))
-    return float(min(10.0, max(0.01, size)))
+#: Cell edges in degrees that are tried on the facilities.
+CELL_SIZES = [10.0 / 2 ** i for i in range(11)]
+
+
+def auto_cell_size(facilities: DataFrame, k: int) -> float:
+    """A cell edge (degrees) about twice the distance from a facility to its
+    k-th nearest, so that a 3x3 block usually proves the answer in the first
+    round.
+
+    It follows from how many others share a facility's cell, on average over
+    the facilities (flon, flat).  So crowded places decide, and empty land
+    between them doesn't matter.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), F.floor(F.col("flon") / size).alias("x"), F.floor(F.col("flat") / size).alias("y"))
+                                for size in CELL_SIZES]))
+    counts = facilities.select(cells.alias("cell")).groupBy("cell").agg(F.count("*").cast("double").alias("n"))
+    crowds = counts.groupBy("cell.size").agg((F.sum(F.col("n") * (F.col("n") - 1)) / F.sum("n")).alias("others")).collect()
+    wanted = 4 * k / math.pi
+    size, others = min(((r["size"], max(r["others"], 1e-3)) for r in crowds), key=lambda c: (abs(math.log(c[1] / wanted)), c[0]))
+    return float(min(CELL_SIZES[0], max(CELL_SIZES[-1], size * math.sqrt(wanted / others))))
 
 
 def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataFrame, k: int = 10,
@@ -169,13 +181,11 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
     shared_dir(spark)
     fac = (facilities.filter(F.col("IsActive") & F.col("Geom").isNotNull())
            .select(F.col("Id").alias("FacilityId"), F.col("Geom.lon").alias("flon"), F.col("Geom.lat").alias("flat")))
-    stats = fac.agg(F.count(F.lit(1)).alias("n"), F.min("flon").alias("min_lon"), F.max("flon").alias("max_lon"),
-                    F.min("flat").alias("min_lat"), F.max("flat").alias("max_lat")).first()
-    n_fac = stats["n"]
+    n_fac = fac.count()
     if n_fac == 0:
         return spark.createDataFrame([], "ProbeId bigint, rank int, FacilityId bigint, DistanceMeters double")
     if cell_size is None:
-        cell_size = auto_cell_size(stats, k)
+        cell_size = auto_cell_size(fac, k)
     pending = (probes.filter(F.col("Longitude").isNotNull() & F.col("Latitude").isNotNull())
                .select(F.col("Id").alias("ProbeId"), F.col("Longitude").cast("double").alias("plon"),
                        F.col("Latitude").cast("double").alias("plat")))

@@ -106,3 +106,11 @@ def test_nearest_facilities_across_the_antimeridian(spark):
         mine = sorted(got[pid])
         assert [m[1] for m in mine] == [t[1] for t in truth], (pid, mine, truth)
     assert sorted(got[1])[0][1] == 100
+
+
+def test_a_distant_facility_does_not_widen_the_cells(spark):
+    city = spark.range(2000).select((F.col("id") % 50 / 100).alias("flon"), (F.floor(F.col("id") / 50) / 100).alias("flat"))
+    far = spark.createDataFrame([(170.0, -60.0)], "flon double, flat double")
+    alone, both = geo.auto_cell_size(city, 10), geo.auto_cell_size(city.union(far), 10)
+    assert abs(alone - both) < 0.01 * alone and 0.01 < alone < 0.1
+    assert geo.auto_cell_size(far, 10) == 10
