@@ -113,9 +113,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     found = materialize(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_distance)
                         .select(F.col("doc_id").alias("_row"), "component_id"), "near-duplicates")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = (found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
-             .agg(F.min(order)["_row"].alias("first"), F.count("*").alias("n")).where("n > 1"))
-    dropped = found.join(first, "component_id").where("_row != first").select("_row")
+    kept = (found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+            .agg(F.min(order)["_row"].alias("_row")))
+    # Rows meet by their own number, not by group: a group can hold a third of them.
+    dropped = found.select("_row").join(kept, "_row", "left_anti")
     return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
