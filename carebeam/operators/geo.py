@@ -161,7 +161,7 @@ def auto_cell_size(facilities: DataFrame, k: int) -> float:
     counts = facilities.select(cells.alias("cell")).groupBy("cell").agg(F.count("*").cast("double").alias("n"))
     crowds = counts.groupBy("cell.size").agg((F.sum(F.col("n") * (F.col("n") - 1)) / F.sum("n")).alias("others")).collect()
     wanted = 4 * k / math.pi
-    size, others = min(((r["size"], max(r["others"], 1e-3)) for r in crowds), key=lambda c: (abs(math.log(c[1] / wanted)), c[0]))
+    size, others = min(((r["size"], max(r["others"], 1e-3)) for r in crowds), key=lambda c: (abs(math.log(c[1] / wanted)), -c[0]))
     return float(min(CELL_SIZES[0], max(CELL_SIZES[-1], size * math.sqrt(wanted / others))))
 
 
