@@ -39,7 +39,8 @@ def overlap_pairs(left: DataFrame, right: DataFrame, lkey: str, rkey: str, bucke
                 .withColumn(f"{p}b", F.explode(F.sequence(F.floor(F.unix_micros(f"{p}s") / us),
                                                           F.floor((F.unix_micros(f"{p}e") - 1) / us)))))
     a, b = bucketed(left, lkey, "l_"), bucketed(right, rkey, "r_")
-    j = a.join(b, (F.col("l_prov") == F.col("r_prov")) & (F.col("l_b") == F.col("r_b"))
+    # Spark takes exploded rows for as few as those they come from, so without the hint it may broadcast them.
+    j = a.join(b.hint("merge"), (F.col("l_prov") == F.col("r_prov")) & (F.col("l_b") == F.col("r_b"))
                & (F.col("l_s") < F.col("r_e")) & (F.col("r_s") < F.col("l_e")))
     first = F.floor(F.unix_micros(F.greatest("l_s", "r_s")) / us)
     return j.filter(F.col("l_b") == first).select(F.col("l_k").alias("lk"), F.col("r_k").alias("rk"))

@@ -2,7 +2,7 @@
 
 A template says on which weekday a provider works, from when to when, and how
 long a visit takes.  It yields candidates back to back.  Those that meet a
-blackout or a slot that the provider already has are left out by joins.  Of the
+blackout or a slot that the provider already has are left out by a join.  Of the
 rest, one provider's candidates of one day are gone through by start: each is
 opened unless it meets one opened before it.  Templates end on the day they
 begin, so days don't touch each other.
@@ -15,9 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebeam.functions.timeutil import MICROS_PER_DAY, date_lit
+from carebeam.functions.timeutil import MICROS_PER_DAY, date_lit, utc_date
 from carebeam.operators.ids import assign_ids, max_id
-from carebeam.operators.scheduling import overlap_pairs
 from carebeam.sources.snapshots import write_version
 
 MICROS_PER_MINUTE = 60_000_000
@@ -57,6 +56,14 @@ def _opened(candidates: Column) -> Column:
     return F.aggregate(candidates, none, add, lambda state: state["slots"])
 
 
+def _days_taken(ranges: DataFrame, from_date: str | date, to_date: str | date) -> DataFrame:
+    """Ranges (ProviderId, StartTime, EndTime) listed under each day of the period that they touch; empty and reversed ones under none."""
+    first = F.greatest(utc_date(F.col("StartTime")), date_lit(from_date))
+    last = F.least(utc_date(F.timestamp_micros(F.unix_micros("EndTime") - 1)), date_lit(to_date))
+    return (ranges.where((F.col("EndTime") > F.col("StartTime")) & (first <= last))
+            .select("ProviderId", F.explode(F.sequence(first, last)).alias("Day"), "StartTime", "EndTime"))
+
+
 def generate_slots(templates: DataFrame, blackouts: DataFrame, slots: DataFrame, from_date: str | date, to_date: str | date) -> DataFrame:
     """ProviderId, StartTime, EndTime, TemplateId and Status of the slots to open.
 
@@ -64,14 +71,17 @@ def generate_slots(templates: DataFrame, blackouts: DataFrame, slots: DataFrame,
     whatever their status, unless they are deleted.  Ranges are half-open, and
     empty or reversed ones block nothing.
     """
-    candidates = candidate_slots(templates, from_date, to_date).withColumn("key", F.struct("TemplateId", "StartTime"))
     times = ["ProviderId", "StartTime", "EndTime"]
-    taken = (slots.where(F.col("DeletedAt").isNull()).select(*times).unionByName(blackouts.select(*times)).withColumn("other", F.lit(0)))
-    blocked = overlap_pairs(candidates, taken, "key", "other").select(F.col("lk").alias("key")).distinct()
+    taken = slots.where(F.col("DeletedAt").isNull()).select(*times).unionByName(blackouts.select(*times))
+    c, t = candidate_slots(templates, from_date, to_date).alias("c"), _days_taken(taken, from_date, to_date).alias("t")
+    meets = ((F.col("c.ProviderId") == F.col("t.ProviderId")) & (F.col("c.Day") == F.col("t.Day"))
+             & (F.col("c.StartTime") < F.col("t.EndTime")) & (F.col("t.StartTime") < F.col("c.EndTime")))
+    # Spark takes exploded rows for as few as those they come from, so without the hint it may broadcast them.
+    free = c.join(t.hint("merge"), meets, "left_anti")
     # A day's templates bound how many candidates meet here.
-    free = (candidates.join(blocked, "key", "left_anti").groupBy("ProviderId", "Day")
+    days = (free.groupBy("ProviderId", "Day")
             .agg(F.sort_array(F.collect_list(F.struct("StartTime", "TemplateId", "EndTime"))).alias("candidates")))
-    return (free.select("ProviderId", F.explode(_opened(F.col("candidates"))).alias("slot"))
+    return (days.select("ProviderId", F.explode(_opened(F.col("candidates"))).alias("slot"))
             .select("ProviderId", "slot.StartTime", "slot.EndTime", "slot.TemplateId", F.lit("available").alias("Status")))
 
 

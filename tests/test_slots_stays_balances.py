@@ -60,6 +60,13 @@ def test_slots_equal_a_replay(spark):
     assert table.count() == table.select("Id").distinct().count() == 60 + len(wanted) and set(table.columns) == set(slots.columns)
 
 
+def test_candidate_slots_are_not_broadcast(spark):
+    templates = spark.createDataFrame([(1, 1, 1, "08:00", "16:00", 30)], TEMPLATE)
+    none, slots = spark.createDataFrame([], RANGE), make(spark, "provider_time_slots", [])
+    plan = slot_templates.generate_slots(templates, none, slots, "2026-01-01", "2026-12-31")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def replay_stays(changes):
     now, out = {}, defaultdict(list)
     for c in sorted({c["seq"]: c for c in changes}.values(), key=lambda c: c["seq"]):
