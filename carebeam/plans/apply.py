@@ -133,6 +133,13 @@ def run_key_rotation(spark: SparkSession, base: str, key_table: DataFrame, activ
     return out
 
 
+def run_flag_duplicates(pairs: DataFrame, flags: DataFrame, out_root: str, run_id: str | None = None) -> dict[str, str]:
+    """Store the pair table after an upsert of scored flags, and report rejected self-pairs."""
+    flagged, rejected = identity.flag_duplicates(pairs, flags)
+    append(rejected, f"{out_root}/rejected_flags", run_name("duplicate-flags", run_id))
+    return {"duplicate_candidates": write_version(flagged, f"{out_root}/duplicate_candidates"), "rejected_flags": f"{out_root}/rejected_flags"}
+
+
 def run_patient_merge(spark: SparkSession, base: str, merges: DataFrame, out_root: str, user: str,
                       pairs: DataFrame | None = None, as_of: str | datetime = AS_OF,
                       run_id: str | None = None) -> dict[str, str]:

@@ -107,3 +107,10 @@ def test_a_repeated_run_appends_once(spark, odd):
     assert sorted(r["Id"] for r in spark.read.parquet(f"{root}/keys/reencryption_batches").collect()) == [1, 2]
     items = spark.read.parquet(f"{root}/keys/reencryption_batch_items")
     assert items.count() == items.select("Id").distinct().count() == 40
+
+
+def test_flag_runner_reports_self_pairs(spark):
+    pairs = spark.createDataFrame([], "PatientId1 long, PatientId2 long, SimilarityScore decimal(5,4), Reason string, Status string")
+    flags = spark.createDataFrame([(1, 8, 8, 0.9, "self"), (2, 9, 8, 0.9, "name")], "seq long, PatientIdA long, PatientIdB long, SimilarityScore double, Reason string")
+    written = apply.run_flag_duplicates(pairs, flags, scratch_path(spark, "flags"))
+    assert apply.count_rows(spark, written) == {"duplicate_candidates": 1, "rejected_flags": 1}
