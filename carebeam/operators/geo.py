@@ -165,6 +165,11 @@ def auto_cell_size(facilities: DataFrame, k: int) -> float:
     return float(min(CELL_SIZES[0], max(CELL_SIZES[-1], size * math.sqrt(wanted / others))))
 
 
+#: Pairs of probe and facility that one task ranks, on average, and the facilities that may be broadcast.
+PAIRS_PER_TASK = 500_000
+BROADCAST_FACILITIES = 1_000_000
+
+
 def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataFrame, k: int = 10,
                        cell_size: float | None = None) -> DataFrame:
     """(ProbeId, rank, FacilityId, DistanceMeters): each probe's k nearest
@@ -176,7 +181,9 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
     k-th distance is within the lower bound for any facility outside those
     cells; the rest go to the next round with cells twice as wide, at last so
     wide that they hold every facility.  Each round's ranking is written to the
-    shared folder, cutting the lineage.
+    shared folder, cutting the lineage.  A round first counts the pairs that it
+    has to rank, and has as many tasks as that takes: so the memory of a task
+    doesn't grow with the tables.
     """
     shared_dir(spark)
     fac = (facilities.filter(F.col("IsActive") & F.col("Geom").isNotNull())
@@ -201,10 +208,18 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
         around = F.sequence(F.lit(-1), F.lit(1))
         lon_cells = (F.sequence(F.lit(0), F.lit(n_lon - 1)) if all_lon
                      else F.transform(around, lambda o: F.pmod(F.col("pcx") + o, F.lit(n_lon))))
-        cells = (pending.withColumn("pcx", lon_cell(F.col("plon"))).withColumn("pcy", lat_cell(F.col("plat")))
-                 .withColumn("cx", F.explode(lon_cells))
-                 .withColumn("cy", F.explode(F.transform(around, lambda o: F.col("pcy") + o))))
-        cand = cells.join(fac.withColumn("cx", lon_cell(F.col("flon"))).withColumn("cy", lat_cell(F.col("flat"))), ["cx", "cy"])
+        located = pending.withColumn("pcx", lon_cell(F.col("plon"))).withColumn("pcy", lat_cell(F.col("plat")))
+        with_cells = lambda rows: (rows.withColumn("cx", F.explode(lon_cells))
+                                   .withColumn("cy", F.explode(F.transform(around, lambda o: F.col("pcy") + o))))
+        targets = fac.withColumn("cx", lon_cell(F.col("flon"))).withColumn("cy", lat_cell(F.col("flat")))
+        pairs = (with_cells(located.groupBy("pcx", "pcy").agg(F.count("*").alias("from")))
+                 .join(targets.groupBy("cx", "cy").agg(F.count("*").alias("to")), ["cx", "cy"])
+                 .agg(F.sum(F.col("from") * F.col("to"))).first()[0])
+        tasks = min(10_000, 1 + (pairs or 0) // PAIRS_PER_TASK)
+        few = n_fac <= BROADCAST_FACILITIES
+        if few:
+            located, targets = located.repartition(tasks, "ProbeId"), F.broadcast(targets)
+        cand = with_cells(located).join(targets, ["cx", "cy"])
         d = with_spheroid_m(cand, "plat", "plon", "flat", "flon", "DistanceMeters")
         # Lower bound for anything outside the searched square, from the probe's
         # distance (degrees) to the square's edges; computed before the shuffle so
@@ -220,6 +235,8 @@ def nearest_facilities(spark: SparkSession, probes: DataFrame, facilities: DataF
             dlon = F.least(into, F.lit(lon_w) - into) + F.lit(lon_w)
             lb = meters_lower_bound(F.col("plat"), dlat, dlon)
         narrow = d.select("ProbeId", "FacilityId", "DistanceMeters", lb.alias("lb"))
+        if not few:
+            narrow = narrow.repartition(tasks, "ProbeId")
         w = Window.partitionBy("ProbeId").orderBy(F.col("DistanceMeters"), F.col("FacilityId"))
         ranked = narrow.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
         whole = Window.partitionBy("ProbeId")

@@ -114,3 +114,19 @@ def test_a_distant_facility_does_not_widen_the_cells(spark):
     alone, both = geo.auto_cell_size(city, 10), geo.auto_cell_size(city.union(far), 10)
     assert abs(alone - both) < 0.01 * alone and 0.01 < alone < 0.1
     assert geo.auto_cell_size(far, 10) == 10
+
+
+def test_pairs_of_one_input_task_are_ranked_by_many(spark, monkeypatch):
+    rounds, store = [], geo.materialize
+    monkeypatch.setattr(geo, "materialize", lambda df, name: rounds.append(store(df, name)) or rounds[-1])
+    monkeypatch.setattr(geo, "PAIRS_PER_TASK", 1000, raising=False)
+    probes = spark.range(0, 300, 1, 1).select(F.col("id").alias("Id"), (F.col("id") % 20 / 10).alias("Longitude"), (F.col("id") / 200).alias("Latitude"))
+    facilities = spark.range(0, 400, 1, 1).select(F.col("id").alias("Id"), F.lit(True).alias("IsActive"), F.struct(
+        (F.col("id") % 20 / 10).alias("lon"), (F.col("id") / 300).alias("lat")).alias("Geom"))
+    found = []
+    for most in (1000, 0):
+        monkeypatch.setattr(geo, "BROADCAST_FACILITIES", most, raising=False)
+        rounds.clear()
+        found.append(sorted(map(tuple, geo.nearest_facilities(spark, probes, facilities, k=3).collect())))
+        assert rounds[0].select(F.input_file_name()).distinct().count() > 4
+    assert found[0] == found[1] and len(found[0]) == 900
