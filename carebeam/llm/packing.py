@@ -210,10 +210,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """sequence_id and the ids of its pieces in place, ready for training."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return placed.groupBy("sequence_id").agg(
-        F.aggregate(parts, F.lit(b""), lambda whole, part: F.concat(whole, part["ids"])).alias("ids"))
+    """One row for each sequence, ready for training: sequence_id, length, ids and pieces.
+
+    ids has the token ids of all its pieces in place, as little-endian unsigned
+    32-bit numbers.  pieces says from which document each part comes: offset,
+    doc_id, piece, start and length, in order of offset.
+    """
+    place = ["offset", "doc_id", "piece", "start", "length"]
+    parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct(*place, "ids"))).alias("parts"))
+    return parts.select("sequence_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + part["length"]).alias("length"),
+                        F.aggregate("parts", F.lit(b""), lambda whole, part: F.concat(whole, part["ids"])).alias("ids"),
+                        F.transform("parts", lambda part: F.struct(*[part[c].alias(c) for c in place])).alias("pieces"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -223,5 +230,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     return pack_pieces(materialize(pieces, "pieces"), capacity)
 
 
+def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The training sequences of all documents, with their token ids (see assemble_sequences)."""
+    return assemble_sequences(pack_pieces(materialize(cut_documents(docs, tokenizer, capacity), "pieces"), capacity))
+
+
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_path("byte_bpe_50k.json"))

@@ -73,6 +73,19 @@ def test_packing_round_trip(spark, tokenizer):
     assert packing.pack_pieces(pieces.limit(0), 64).count() == 0
 
 
+def test_packed_sequences_hold_every_token(spark, tokenizer):
+    texts = ODD_TEXTS + ["one two three " * n for n in range(40)]
+    found = defaultdict(dict)
+    for r in packing.pack_sequences(docs(spark, texts), tokenizer, 64).collect():
+        ids = np.frombuffer(bytes(r["ids"]), "<u4").tolist()
+        assert len(ids) == r["length"] == sum(p["length"] for p in r["pieces"]) <= 64
+        for p in r["pieces"]:
+            found[p["doc_id"]][p["start"]] = ids[p["offset"]:p["offset"] + p["length"]]
+    library = TextEncoder(tokenizer).slow
+    assert {i: sum((part for _, part in sorted(parts.items())), []) for i, parts in found.items()} == {
+        i: [*library(t or ""), 0] for i, t in enumerate(texts)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(3)
     words = [f"w{i}" for i in range(400)]
