@@ -8,7 +8,7 @@ table in the plan.
 A fold costs far more than a look-up, and most words of a corpus are repeats.
 So the distinct words are counted first, and the frequent ones are folded once
 and sent to the workers as a table of bounded size.  The workers put a text
-together from it, and only the words that it lacks are folded where they stand.
+together from it, and merge the words that it lacks with a heap.
 """
 
 from __future__ import annotations
@@ -30,13 +30,15 @@ from pyspark.sql import functions as F
 from carebeam.llm.tokens import BYTE_LEVEL_SPLIT, tokenizer_path
 from carebeam.session import materialize
 
-#: Words in the table that workers hold, at most: about 80 MB in each.
-FREQUENT_WORDS = 400_000
+#: Words in the table that workers hold, at most: about 40 MB in each.
+FREQUENT_WORDS = 200_000
 #: Further pieces of text that a worker remembers.
 REMEMBERED = 200_000
+#: Texts that a worker encodes before it hands them on.
+ROWS_AT_ONCE = 1000
 #: Words that a task counts before it hands them on.
 COUNTED_AT_ONCE = 500_000
-#: Longer words are merged with a heap: a fold takes time by the square of the length.
+#: Longer words are neither folded, which takes time by the square of the length, nor remembered.
 FOLDED_BYTES = 200
 #: Buckets of the rank table; a power of two.
 BUCKETS = 65_536
@@ -135,7 +137,7 @@ def encode_word(word: Column, table: Column) -> Column:
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same ids for a long word, with a heap of possible merges."""
+    """The same ids for a rare or long word, with a heap of possible merges."""
     size = len(word)
     end, before = list(range(1, size + 1)), list(range(-1, size - 1))
     heap: list[tuple[int, int, int]] = []
@@ -198,42 +200,30 @@ class Words:
         return table
 
     @cached_property
-    def met(self) -> dict[str, bytes | list[bytes | str]]:
-        """What the worker has met between two word starts, by its text without the leading space."""
+    def met(self) -> dict[str, bytes]:
+        """Ids of what the worker has met between two word starts, by its text without the leading space."""
         return {}
 
-    def look_up(self, text: str) -> list[bytes | str]:
-        """For each word its ids, or the word itself where they aren't known."""
-        out: list[bytes | str] = []
-        for word in self.split(text):
-            ids = self.known.get(word)
-            if ids is None:
-                raw = word.encode()
-                ids = as_characters(raw) if len(raw) <= FOLDED_BYTES else _packed(
-                    [self.ranks[raw]] if raw in self.ranks else merge_long(raw, self.ranks))
-            out.append(ids)
-        return out
+    def look_up(self, text: str) -> bytes:
+        """The ids of the text's words, four bytes each."""
+        known = self.known
+        return b"".join([known.get(word) or _packed(merge_long(word.encode(), self.ranks)) for word in self.split(text)])
 
-    def parts(self, text: str) -> list[bytes | str]:
-        """The text's ids in order, with unknown words among them."""
+    def encode(self, text: str) -> bytes:
+        """The same for a whole text, remembering what stands between two word starts."""
         head, *rest = WORD_START.split(text)
         met = self.met
         if len(met) > REMEMBERED:
             met.clear()
-        out = self.look_up(head)
+        out = [self.look_up(head)]
         for piece in rest:
             ids = met.get(piece)
             if ids is None:
                 ids = self.look_up(" " + piece)
-                if all(type(i) is bytes for i in ids):
-                    ids = b"".join(ids)
                 if len(piece) <= FOLDED_BYTES:
                     met[piece] = ids
-            if type(ids) is bytes:
-                out.append(ids)
-            else:
-                out += ids
-        return out
+            out.append(ids)
+        return b"".join(out)
 
 
 def count_words(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -288,33 +278,16 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], limit: int = FREQUENT
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     words = texts.sparkSession.sparkContext.broadcast(Words(ranks, frequent_words(texts, ranks, limit)))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Each text is a list of unknown words and of the known ids before, between and after them.
-            known, ends, unknown, text_ends = [], [0], [], [0]
-            size = 0
-            for text in batch.column("text").to_pylist():
-                for part in words.value.parts(text):
-                    if type(part) is bytes:
-                        known.append(part)
-                        size += len(part) // 4
-                    else:
-                        unknown.append(part)
-                        ends.append(size)
-                unknown.append(None)
-                ends.append(size)
-                text_ends.append(len(unknown))
-            runs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(known), dtype="<i4")))
-            parts = pa.StructArray.from_arrays([runs, pa.array(unknown, pa.string())], ["known", "word"])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), parts)],
-                                             names=["doc_id", "parts"])
-
-    def whole(table: Column) -> Column:
-        return F.flatten(F.transform("parts", lambda p: F.when(p["word"].isNull(), p["known"]).otherwise(
-            F.concat(p["known"], encode_word(p["word"], table)))))
-
-    return (texts.mapInArrow(look_up, "doc_id long, parts array<struct<known:array<int>,word:string>>")
-            .select("doc_id", _with(rank_table(ranks), whole).alias("ids")))
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(at, ROWS_AT_ONCE)
+                packed = [words.value.encode(text) for text in some.column("text").to_pylist()]
+                ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids], names=["doc_id", "ids"])
+
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
