@@ -149,11 +149,11 @@ def _best_fit(plan: _Plan) -> None:
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, id_bytes: int = 4) -> DataFrame:
     """Token ids of each whole document, closed by id 0, in pieces of at most `capacity` ids.
 
     Only a document that is longer gets more than one piece; its first one may
-    be shorter than the rest.  ids holds little-endian unsigned 32-bit numbers.
+    be shorter than the rest.  ids holds little-endian unsigned numbers of id_bytes.
     A null text counts as empty and gives the closing id alone.  Repeated rows
     give repeated pieces; further columns of docs are ignored.
     """
@@ -164,11 +164,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKE
             for at in range(0, len(batch), 500):
                 out = []
                 for doc_id, text in zip(batch.doc_id[at:at + 500], batch.text[at:at + 500]):
-                    data = encoder.ids(text).astype("<u4").tobytes() + b"\0\0\0\0"
-                    n = len(data) // 4
+                    ids = encoder.ids(text)
+                    if id_bytes < 4 and ids.max(initial=0) >= 256 ** id_bytes:
+                        raise ValueError(f"token ids need more than {id_bytes} bytes")
+                    data = ids.astype(f"<u{id_bytes}").tobytes() + bytes(id_bytes)
+                    n = len(data) // id_bytes
                     start, end = 0, n % capacity or min(n, capacity)
                     for piece in range(-(-n // capacity)):
-                        out.append((doc_id, piece, start, end - start, data[4 * start:4 * end]))
+                        out.append((doc_id, piece, start, end - start, data[id_bytes * start:id_bytes * end]))
                         start, end = end, end + capacity
                 yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
 
@@ -212,8 +215,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row for each sequence, ready for training: sequence_id, length, ids and pieces.
 
-    ids has the token ids of all its pieces in place, as little-endian unsigned
-    32-bit numbers.  pieces says from which document each part comes: offset,
+    ids has the token ids of all its pieces in place, as cut_documents wrote
+    them.  pieces says from which document each part comes: offset,
     doc_id, piece, start and length, in order of offset.
     """
     place = ["offset", "doc_id", "piece", "start", "length"]
@@ -230,9 +233,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     return pack_pieces(materialize(pieces, "pieces"), capacity)
 
 
-def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, id_bytes: int = 4) -> DataFrame:
     """The training sequences of all documents, with their token ids (see assemble_sequences)."""
-    return assemble_sequences(pack_pieces(materialize(cut_documents(docs, tokenizer, capacity), "pieces"), capacity))
+    return assemble_sequences(pack_pieces(materialize(cut_documents(docs, tokenizer, capacity, id_bytes), "pieces"), capacity))
 
 
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,8 +35,8 @@ def benchmark_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences: the token ids of all remaining documents, and where each document lies."""
-    return packing.pack_sequences(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Training sequences: the token ids of all remaining documents, two bytes each, and where each document lies."""
+    return packing.pack_sequences(docs, tokenizer_path("byte_bpe_50k.json"), id_bytes=2)
 
 
 STAGES = [

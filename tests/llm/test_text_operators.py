@@ -76,8 +76,8 @@ def test_packing_round_trip(spark, tokenizer):
 def test_packed_sequences_hold_every_token(spark, tokenizer):
     texts = ODD_TEXTS + ["one two three " * n for n in range(40)]
     found = defaultdict(dict)
-    for r in packing.pack_sequences(docs(spark, texts), tokenizer, 64).collect():
-        ids = np.frombuffer(bytes(r["ids"]), "<u4").tolist()
+    for r in packing.pack_sequences(docs(spark, texts), tokenizer, 64, id_bytes=2).collect():
+        ids = np.frombuffer(bytes(r["ids"]), "<u2").tolist()
         assert len(ids) == r["length"] == sum(p["length"] for p in r["pieces"]) <= 64
         for p in r["pieces"]:
             found[p["doc_id"]][p["start"]] = ids[p["offset"]:p["offset"] + p["length"]]
