@@ -117,7 +117,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
             .agg(F.min(order)["_row"].alias("_row")))
     # Rows meet by their own number, not by group: a group can hold a third of them.
     dropped = found.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    # They grow with the corpus, but are stored so small that Spark may broadcast them without the hint.
+    return rows.join(dropped.hint("merge"), "_row", "left_anti").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

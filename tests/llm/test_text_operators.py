@@ -132,6 +132,13 @@ def test_near_duplicate_groups_of_rows_without_ids(spark):
         ("0", "0"), ("5", "5"), ("9", "5"), ("None", "5"), ("None", "None")]
 
 
+def test_dropped_duplicates_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (3, "quite another")], "doc_id long, text string")
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    top = next(line for line in plan.splitlines() if "Join" in line)
+    assert "SortMergeJoin" in top and "LeftAnti" in top
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     kept = sorted((r["text"], r["doc_id"]) for r in simhash.drop_near_duplicates(odd_ids(spark)).collect())
     assert kept == list(zip(OWN, [None, None, 7, 7, 3, 7]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from carebeam.operators import marts, quality
 from carebeam.plans.revenue import refresh_marts
-from carebeam.session import scratch_path
+from carebeam.session import materialize, scratch_path
 from carebeam.sources.snapshots import current_version, read_current, write_version
 
 
@@ -47,3 +47,12 @@ def test_quality_scan_writer_splits_every_table(spark, odd):
         rejected = spark.read.parquet(os.path.join(root, t)).filter("state = 'rejected'")
         assert clean.count() + rejected.count() == tables[t].count()
         assert rejected.filter(F.size("rejected_rules") == 0).count() == 0
+
+
+def test_stored_intermediates_take_less_room_than_by_default(spark):
+    size = lambda df: sum(os.path.getsize(f.removeprefix("file:")) for f in df.inputFiles())
+    texts = spark.range(20_000, numPartitions=2).select(F.concat_ws(" ", *[F.conv(F.xxhash64("id", F.lit(i)) % 5000, 10, 26) for i in range(20)]).alias("text"))
+    plain = spark.read.parquet(write_version(texts, scratch_path(spark, "plain")))
+    stored = materialize(texts, "compact")
+    assert size(stored) < 0.85 * size(plain)
+    assert stored.exceptAll(plain).count() == 0 and stored.count() == 20_000
