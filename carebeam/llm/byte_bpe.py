@@ -8,7 +8,8 @@ table in the plan.
 A fold costs far more than a look-up, and most words of a corpus are repeats.
 So the distinct words are counted first, and the frequent ones are folded once
 and sent to the workers as a table of bounded size.  The workers put a text
-together from it, and merge the words that it lacks with a heap.
+together from it.  Words that it lacks are merged by tiktoken, and long ones with
+a heap.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import base64
 import heapq
 import json
 import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -30,15 +32,15 @@ from pyspark.sql import functions as F
 from carebeam.llm.tokens import BYTE_LEVEL_SPLIT, tokenizer_path
 from carebeam.session import materialize
 
-#: Words in the table that workers hold, at most: about 40 MB in each.
-FREQUENT_WORDS = 200_000
+#: Words in the table that workers hold, at most: about 20 MB in each.
+FREQUENT_WORDS = 100_000
 #: Further pieces of text that a worker remembers.
-REMEMBERED = 200_000
-#: Texts that a worker encodes before it hands them on.
-ROWS_AT_ONCE = 1000
+REMEMBERED = 100_000
+#: Texts that a worker encodes or decodes before it hands them on.
+ROWS_AT_ONCE = 500
 #: Words that a task counts before it hands them on.
-COUNTED_AT_ONCE = 500_000
-#: Longer words are neither folded, which takes time by the square of the length, nor remembered.
+COUNTED_AT_ONCE = 100_000
+#: Longer words are neither folded nor given to tiktoken, which both take time by the square of the length, nor remembered.
 FOLDED_BYTES = 200
 #: Buckets of the rank table; a power of two.
 BUCKETS = 65_536
@@ -137,7 +139,7 @@ def encode_word(word: Column, table: Column) -> Column:
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same ids for a rare or long word, with a heap of possible merges."""
+    """The same ids for a long word, with a heap of possible merges."""
     size = len(word)
     end, before = list(range(1, size + 1)), list(range(-1, size - 1))
     heap: list[tuple[int, int, int]] = []
@@ -168,7 +170,7 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<i4").tobytes()
+    return struct.pack(f"<{len(ids)}i", *ids)
 
 
 class Words:
@@ -184,6 +186,12 @@ class Words:
     def split(self) -> Callable[[str], list[str]]:
         return re.compile(self.pattern).findall
 
+    @cached_property
+    def whole(self) -> Callable[[str], list[int]]:
+        """Token ids of a text that is one word, whatever is in it."""
+        import tiktoken
+        return tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+
     @cached_property
     def known(self) -> dict[str, bytes]:
         """Ids of words, four bytes each: those that are tokens themselves, and the frequent ones."""
@@ -204,10 +212,14 @@ class Words:
         """Ids of what the worker has met between two word starts, by its text without the leading space."""
         return {}
 
+    def merge(self, word: str) -> bytes:
+        """The ids of a word that the table lacks, four bytes each."""
+        return _packed(self.whole(word) if len(word) <= FOLDED_BYTES else merge_long(word.encode(), self.ranks))
+
     def look_up(self, text: str) -> bytes:
         """The ids of the text's words, four bytes each."""
         known = self.known
-        return b"".join([known.get(word) or _packed(merge_long(word.encode(), self.ranks)) for word in self.split(text)])
+        return b"".join([known.get(word) or self.merge(word) for word in self.split(text)])
 
     def encode(self, text: str) -> bytes:
         """The same for a whole text, remembering what stands between two word starts."""
@@ -290,22 +302,25 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], limit: int = FREQUENT
     return texts.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def decode_batches(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """doc_id, packed and decoded from doc_id and ids, few rows at a time, as a worker holds each text several times over."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            some = batch.slice(at, ROWS_AT_ONCE)
+            ids = [row.values.to_numpy() for row in some.column("ids")]
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
+                                              pa.array([b"".join(map(pieces.__getitem__, i.tolist())) for i in ids], pa.binary())],
+                                             names=["doc_id", "packed", "decoded"])
+
+
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id, packed (the ids as little-endian 32-bit numbers) and decoded (the text's bytes) from doc_id and ids."""
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         pieces[rank] = piece
     shared = encoded.sparkSession.sparkContext.broadcast(pieces)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = shared.value.__getitem__
-        for batch in batches:
-            ids = [batch.column("ids")[i].values.to_numpy() for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
-                                              pa.array([b"".join(map(piece, i.tolist())) for i in ids], pa.binary())],
-                                             names=["doc_id", "packed", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, packed binary, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: decode_batches(batches, shared.value),
+                                                      "doc_id long, packed binary, decoded binary")
 
 
 def round_trip_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -46,6 +48,22 @@ def test_long_words(ranks, library):
                 assert byte_bpe.merge_long(word.encode(), ranks) == library.encode_ordinary(word)
 
 
+def test_words_on_both_sides_of_the_length_limit(ranks, library):
+    words = byte_bpe.Words(ranks)
+    for size in (2, 9, byte_bpe.FOLDED_BYTES, byte_bpe.FOLDED_BYTES + 1):
+        for letters in ("thinezq", "漢字é"):
+            word = "".join(random.Random(size).choices(letters, k=size))
+            assert np.frombuffer(words.merge(word), "<i4").tolist() == library.encode_ordinary(word)
+
+
+def test_decoding_hands_on_few_rows_at_a_time():
+    rows = 2 * byte_bpe.ROWS_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(rows), "ids": pa.array([[i % 2, 1] for i in range(rows)], pa.list_(pa.int32()))})
+    parts = list(byte_bpe.decode_batches(iter([batch]), [b"a", b"b"]))
+    assert [part.num_rows for part in parts] == [byte_bpe.ROWS_AT_ONCE, byte_bpe.ROWS_AT_ONCE, 1]
+    assert [text for part in parts for text in part.column("decoded").to_pylist()] == [b"bb" if i % 2 else b"ab" for i in range(rows)]
+
+
 def test_very_long_white_space(spark, ranks):
     text = "a" + "\n" * 1_200_000 + "b"  # more than the library's own split can take
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
