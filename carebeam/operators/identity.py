@@ -175,6 +175,7 @@ def merge_patients(tables: dict[str, DataFrame], merges: DataFrame, user: str =
     not_live = merges.join(ok, ["LoserId", "WinnerId"], "left_anti").select(
         F.col("LoserId").alias("PatientId"), F.lit("patient not live").alias("reason"))
     roots, rejected = resolve_merge_chains(ok)
+    roots = materialize(roots, "merge-roots")
     out: dict[str, DataFrame] = {}
     for name, df in tables.items():
         if name != "patients" and "PatientId" in df.columns:

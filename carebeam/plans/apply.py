@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carebeam.operators import billing, changes, claims, history, identity, keys, workflow, workitems
 from carebeam.operators.ids import max_id
+from carebeam.session import materialize
 from carebeam.sources.snapshots import append, commit_version, exists, new_version_path, run_name, write_version
 from carebeam.sources.tables import read_table
 
@@ -146,7 +147,8 @@ def run_patient_merge(spark: SparkSession, base: str, merges: DataFrame, out_roo
     """Merge patients across their tables; every output goes under out_root."""
     run = run_name("patient-merge", run_id)
     tables = {t: read_table(spark, base, t) for t in ("patients", "appointments", "invoices", "medical_records")}
-    out = identity.merge_patients(tables, merges, user=user, as_of=as_of, pairs=pairs)
+    # Several outputs need the merges, which may come from a large table of pairs: they are worked out once.
+    out = identity.merge_patients(tables, materialize(merges, "merges"), user=user, as_of=as_of, pairs=pairs)
     written = {}
     for name, df in out.items():
         if name in ("audit", "record_audit", "rejected"):

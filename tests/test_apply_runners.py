@@ -51,6 +51,18 @@ def test_patient_merge_runner(spark, odd):
     assert spark.read.parquet(written["audit"]).count() == 4
 
 
+def test_patient_merge_works_out_its_merges_once(spark, odd):
+    seen = spark.sparkContext.accumulator(0)
+
+    def winner(loser):
+        seen.add(1)
+        return loser + 1
+
+    merges = spark.range(1, 9, 2).select(F.col("id").alias("LoserId"), F.udf(winner, "long").asNondeterministic()("id").alias("WinnerId"))
+    apply.run_patient_merge(spark, odd, merges, scratch_path(spark, "merge-once"), user="merge-test")
+    assert seen.value == 4
+
+
 def test_remaining_runners_write_their_outputs(spark, odd):
     import datetime as dt
 
